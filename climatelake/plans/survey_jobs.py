@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climatelake.operators import metrics, survey
+from climatelake.operators import history, metrics, survey
 from climatelake.plans.inputs import Inputs, new_store
 from climatelake.schemas import SURVEY_TOPIC
 from climatelake.sinks.layers import LayerStore, write_partitioned_by_date
@@ -154,3 +154,21 @@ def district_rate_quantiles(spark: SparkSession, data_dir: str, rate: str = "stu
 def approx_school_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct schools reporting per district and month."""
     return metrics.approx_school_counts(Inputs(spark, data_dir).silver())
+
+
+def school_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type-2 history of school name, district and borough, written as a table."""
+    store = new_store(spark, "school_history")
+    return store.write(history.attribute_history(Inputs(spark, data_dir).silver()),
+                       "gold", "school_history")
+
+
+def late_record_report(spark: SparkSession, data_dir: str, delay_minutes: int = 10
+                       ) -> DataFrame:
+    """How late records arrive per topic partition, against a deduplication delay."""
+    return history.late_records(Inputs(spark, data_dir).records(), delay_minutes * 60)
+
+
+def republish_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republication and double landing per topic."""
+    return history.republication(Inputs(spark, data_dir).records())
