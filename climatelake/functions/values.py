@@ -82,12 +82,33 @@ def band(rate: Column | str, cuts: Sequence[float] = BAND_CUTS,
 
 def score_text(score: Column | str, decimals: int = 4, missing: str = "n/a") -> Column:
     """A number with exactly ``decimals`` decimals for use in a sentence; NULL as ``n/a``."""
-    return F.coalesce(F.format_string(f"%.{decimals}f", _col(score)), F.lit(missing))
+    c = _col(score)
+    # format_string renders a NULL argument as the text "null", so test it first.
+    return F.when(c.isNull(), F.lit(missing)).otherwise(F.format_string(f"%.{decimals}f", c))
 
 
 def decimal_text(value: Column | str, scale: int) -> Column:
-    """A number as plain decimal text with a fixed scale (no exponent)."""
-    return _col(value).cast(f"decimal(38,{scale})").cast("string")
+    """A number as plain decimal text with a fixed scale (no exponent); NULL when it
+    does not fit a DECIMAL(38, scale)."""
+    return _col(value).try_cast(f"decimal(38,{scale})").cast("string")
+
+
+def _plain_from_scientific(value: Column) -> Column:
+    """Rewrite the JVM's scientific text of a double ('-1.25E-10') without exponent."""
+    text = value.cast("string")
+    pattern = r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    whole = F.regexp_extract(text, pattern, 2)
+    digits = F.regexp_replace(F.concat(whole, F.regexp_extract(text, pattern, 3)), "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    point = F.length(whole) + F.regexp_extract(text, pattern, 4).cast("int")
+    size = F.length(digits)
+    plain = (F.when(point <= 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= size, F.concat(sign, digits, F.repeat(F.lit("0"), point - size),
+                                            F.lit(".0")))
+             .otherwise(F.concat(sign, F.substr(digits, F.lit(1), point), F.lit("."),
+                                 F.substr(digits, point + 1, size - point))))
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def shortest_decimal_text(value: Column | str, max_scale: int = 24) -> Column:
@@ -100,7 +121,8 @@ def shortest_decimal_text(value: Column | str, max_scale: int = 24) -> Column:
     options = [F.when(F.round(c, s) == c, decimal_text(c, s)) for s in range(1, max_scale + 1)]
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(c), F.lit("nan"))
-            .otherwise(F.coalesce(*options, c.cast("string"))))
+            .when(c.cast("string") == "-0.0", F.lit("-0.0"))
+            .otherwise(F.coalesce(*options, _plain_from_scientific(c))))
 
 
 def response_rate(responses: Column | str, eligible: Column | str) -> Column:
