@@ -142,3 +142,12 @@ def answer_requests(spark: SparkSession, data_dir: str,
         "gold", "generated_answers")
     return answers.assemble_answers(requests, generated, sides,
                                     answers.request_citations(hits))
+
+
+def approx_nearest_documents(spark: SparkSession, data_dir: str, k: int = vectors.DEFAULT_K,
+                             candidates: int = 4 * vectors.DEFAULT_K) -> DataFrame:
+    """Approximate k nearest documents per request: a float32 candidate pass per index
+    partition, then exact re-scoring of the candidates."""
+    inputs = Inputs(spark, data_dir)
+    return vectors.nearest_documents(inputs.table("doc_vectors"), inputs.table("rag_requests"),
+                                     k, candidates=candidates)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -173,3 +174,22 @@ def test_index_refresh_job(spark, data_root):
     assert set(ids) == {r.id for r in old.select("id").collect()} | {
         r.id for r in docs.select("id").collect()}
     assert dict(out.dtypes)["embedding"] == "array<double>"
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_approximate_search_recall(spark, data_root, folder):
+    index = spark.read.parquet(f"{data_root}/{folder}/doc_vectors.parquet").repartition(4)
+    requests = spark.read.parquet(f"{data_root}/{folder}/rag_requests.parquet")
+    exact = vectors.nearest_documents(index, requests, 8).collect()
+    approx = vectors.nearest_documents(index, requests, 8, candidates=32).collect()
+    truth = {(r.request_id, r.id) for r in exact}
+    found = {(r.request_id, r.id) for r in approx}
+    assert len(found & truth) >= 0.9 * len(truth)
+    per_request = defaultdict(list)
+    for r in approx:
+        per_request[r.request_id].append(r)
+    size = index.count()
+    for rows in per_request.values():
+        assert len({r.id for r in rows}) == len(rows) == min(8, size)
+        ordered = sorted(rows, key=lambda r: r.rank)
+        assert [(r.distance, r.id) for r in ordered] == sorted((r.distance, r.id) for r in rows)
