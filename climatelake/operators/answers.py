@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from climatelake.functions import shortest_decimal_text
 from climatelake.operators.metrics import SCHOOL_COUNT_METRIC, district_metrics_long
+from climatelake.session import ship_package
 
 DEFAULT_SOURCE = "school_snapshot"
 
@@ -218,6 +219,8 @@ def generate_answers(prompts: DataFrame, generator_factory: Callable[[], Callabl
     No content becomes an empty string. Retries and repeated actions call the generator
     again, so write the result before reusing it.
     """
+    ship_package(prompts.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         generate = generator_factory()
         for batch in batches:

@@ -183,11 +183,18 @@ def engagement_bands(snapshot: DataFrame) -> DataFrame:
                        band(F.col("g.rate")).alias("band"))
 
 
+def distinct_values(df: DataFrame, columns: Sequence[str], order: Sequence[Column]
+                    ) -> DataFrame:
+    """Distinct combinations of ``columns`` numbered from 1 in ``order`` (a load check;
+    the combinations of a dimension-like column set are few)."""
+    out = numbered(df.select(*columns).distinct(), order)
+    return out.select("position", *columns)
+
+
 def score_year_inventory(yearly_scores: DataFrame) -> DataFrame:
     """Distinct (year, borough) pairs, newest year first, numbered from 1."""
-    pairs = yearly_scores.select("year", "borough").distinct()
-    out = numbered(pairs, [F.desc("year"), F.asc_nulls_last("borough")])
-    return out.select("position", "year", "borough")
+    return distinct_values(yearly_scores, ["year", "borough"],
+                           [F.desc("year"), F.asc_nulls_last("borough")])
 
 
 def top_districts_by_rate(summary: DataFrame, metric: str = "avg_student_response_rate",

@@ -23,9 +23,9 @@ from climatelake.functions import (
 from climatelake.schemas import (
     RESPONDENT_GROUPS,
     SCORE_PAYLOAD,
+    SILVER_PAYLOAD,
     SNAPSHOT_COLUMNS,
     SURVEY_PAYLOAD,
-    SURVEY_PAYLOAD_FULL,
 )
 
 ENVELOPE_COLUMNS = ("topic", "partition", "offset", "timestamp", "timestampType")
@@ -91,10 +91,13 @@ SILVER_COLUMNS = (
 def silver_survey(bronze: DataFrame, clock=None, value_col: str = "value") -> DataFrame:
     """One typed silver row per bronze row: no filter and no deduplication.
 
+    The value is read against the declared payload, of which only the seven fields
+    silver keeps are materialized.
+
     ``value`` may be bytes or text. Without an ``ingest_ts`` column (records read
     straight from the broker) the load time stands in for it.
     """
-    parsed = parse_payload(bronze, SURVEY_PAYLOAD_FULL, value_col)
+    parsed = parse_payload(bronze, SILVER_PAYLOAD, value_col)
     ingest = F.col("ingest_ts") if "ingest_ts" in bronze.columns else audit_timestamp(clock)
     dbn = F.col("payload.dbn")
     return parsed.select(
@@ -119,26 +122,36 @@ def silver_survey(bronze: DataFrame, clock=None, value_col: str = "value") -> Da
 SNAPSHOT_ORDER = ("updated_at", "event_ts", "kafka_partition", "kafka_offset")
 
 
-def latest_by(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:
+def latest_by(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
+              drop_null_keys: bool = True) -> DataFrame:
     """Keep the latest row per key by ``order`` (descending, NULL lowest).
 
     Expressed as ``max(struct(order..., carry...))``: a partial aggregate that reduces
     each input partition to one row per key before the shuffle, so hot keys cost one
     row per partition rather than all their records in one task. Rows equal in every
     order column are copies; among those the payload columns break the tie
-    deterministically.
+    deterministically. Rows with a NULL key are dropped through the aggregate itself
+    (they contribute NULL), so no filter on parsed fields is pushed below the scan's
+    repartitioning and evaluated twice.
     """
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                       *[F.col(c) for c in carry])
+    if drop_null_keys:
+        has_keys = None
+        for k in keys:
+            cond = F.col(k).isNotNull()
+            has_keys = cond if has_keys is None else (has_keys & cond)
+        packed = F.when(has_keys, packed)
     best = df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
+    if drop_null_keys:
+        best = best.where(F.col("_latest").isNotNull())
     return best.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in carry])
 
 
 def school_snapshot(silver: DataFrame) -> DataFrame:
     """One current row per school code (exact text): the latest silver record."""
     carry = [c for c in SNAPSHOT_COLUMNS if c != "dbn"]
-    latest = latest_by(silver.where(F.col("dbn").isNotNull()), ["dbn"],
-                       list(SNAPSHOT_ORDER), carry)
+    latest = latest_by(silver, ["dbn"], list(SNAPSHOT_ORDER), carry)
     return latest.select(*SNAPSHOT_COLUMNS)
 
 
@@ -172,7 +185,6 @@ def latest_yearly_scores(scores: DataFrame) -> DataFrame:
     ``scores`` must carry ``timestamp``, ``partition`` and ``offset`` next to the
     payload columns. Rows with NULL dbn or year are dropped.
     """
-    keep = scores.where(F.col("dbn").isNotNull() & F.col("year").isNotNull())
     carry = [c for c in SCORE_COLUMNS if c not in ("dbn", "year")]
-    latest = latest_by(keep, ["dbn", "year"], ["timestamp", "partition", "offset"], carry)
+    latest = latest_by(scores, ["dbn", "year"], ["timestamp", "partition", "offset"], carry)
     return latest.select(*SCORE_COLUMNS)

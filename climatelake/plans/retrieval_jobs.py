@@ -129,15 +129,22 @@ def split_answer(spark: SparkSession, data_dir: str,
 
 def answer_requests(spark: SparkSession, data_dir: str,
                     generator_factory: Callable | None = None) -> DataFrame:
-    """One answer row per request: answer, bullets, district metrics and citations."""
+    """One answer row per request: answer, bullets, district metrics and citations.
+
+    Hits, district metric rows and generated text are each written once and read back,
+    so the snapshot and the search run once and the generator is called once per
+    request even though several steps use their results.
+    """
     inputs = Inputs(spark, data_dir)
+    store = new_store(spark, "answer_requests")
     requests = inputs.table("rag_requests")
-    hits = new_store(spark, "answer_requests").write(_hits(inputs), "gold", "request_hits")
-    sides = answers.compare_districts(requests, _district_metrics(inputs))
+    hits = store.write(_hits(inputs), "gold", "request_hits")
+    sides = store.write(answers.compare_districts(requests, _district_metrics(inputs)),
+                        "gold", "request_metric_rows")
     prompts = answers.request_prompts(
         requests, answers.request_context(requests, hits),
         answers.request_metrics_text(requests, sides))
-    generated = new_store(spark, "answer_requests").write(
+    generated = store.write(
         answers.generate_answers(prompts, generator_factory or answers.extractive_generator),
         "gold", "generated_answers")
     return answers.assemble_answers(requests, generated, sides,

@@ -68,6 +68,14 @@ SURVEY_PAYLOAD_FULL = _fields(
     "total_teacher_response_rate STRING",
     "total_student_response_rate STRING")
 
+# The payload fields silver rows use: parsing only these gives the same values, since
+# fields outside a schema are ignored and a mistyped field nulls only itself.
+SILVER_PAYLOAD = StructType([f for f in SURVEY_PAYLOAD_FULL.fields
+                             if f.name in (":created_at", ":updated_at", "dbn", "school_name",
+                                           "total_parent_response_rate",
+                                           "total_teacher_response_rate",
+                                           "total_student_response_rate")])
+
 # Fields a survey record must carry, in the order missing ones are listed.
 REQUIRED_SURVEY_FIELDS = (
     "dbn", "school_name", "total_parent_response_rate",

@@ -73,3 +73,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, so runs never overwrite each other's inputs."""
     return f"{lake_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python on executors (Pandas UDFs, ``mapInPandas``) pickle references
+    to functions of this package. A local session zips the package once and adds it
+    with ``addPyFile``; on a cluster the package is expected to be installed on the
+    executors (a wheel, or ``--py-files`` at submit time), as for any library.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED or not _is_local(spark):
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="climatelake-py-"), "climatelake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

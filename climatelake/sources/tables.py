@@ -12,3 +12,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the named input table from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """Read a catalog table or view by (optionally qualified) name."""
+    return spark.table(name)

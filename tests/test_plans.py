@@ -51,8 +51,8 @@ def test_silver_keeps_every_record_and_one_load_time(spark, data_root):
 
 
 def test_silver_transform_is_narrow_and_jvm_only(spark, data_root):
-    silver = Inputs(spark, f"{data_root}/sf0.001").silver()
-    plan = _plan(silver)
+    records = spark.read.parquet(f"{data_root}/sf0.001/survey_messages.parquet")
+    plan = _plan(survey.silver_survey(records))
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 

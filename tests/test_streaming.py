@@ -118,3 +118,13 @@ def test_dedup_stream_drops_copies_within_delay(spark, scratch_dir):
                                        delay="10 minutes"))
     kept = spark.read.parquet(layer_path(root, "silver", "survey_deduplicated")).collect()
     assert len(kept) == 1
+
+
+def test_stream_to_catalog_table(spark, data_root, scratch_dir):
+    records, pieces = _split_records(spark, data_root, "sf0.001", scratch_dir + "/pieces", parts=2)
+    incoming = scratch_dir + "/incoming"
+    _land(pieces, incoming)
+    scores = survey.parse_scores(message_stream_source(spark, incoming, topic="climate-scores"))
+    jobs.drain(jobs.append_to_table(scores, "landed_scores_test", scratch_dir + "/ckpt"))
+    assert spark.table("landed_scores_test").count() == records.where(
+        F.col("topic") == "climate-scores").count()
