@@ -193,3 +193,9 @@ def test_approximate_search_recall(spark, data_root, folder):
         assert len({r.id for r in rows}) == len(rows) == min(8, size)
         ordered = sorted(rows, key=lambda r: r.rank)
         assert [(r.distance, r.id) for r in ordered] == sorted((r.distance, r.id) for r in rows)
+
+
+def test_search_without_questions(spark, data_root):
+    index = spark.read.parquet(f"{data_root}/sf0.001/doc_vectors.parquet")
+    requests = spark.createDataFrame([(1, None)], "request_id bigint, question string")
+    assert vectors.nearest_documents(index, requests).count() == 0
