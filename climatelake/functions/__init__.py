@@ -12,6 +12,7 @@ from climatelake.functions.values import (
     band,
     decimal_text,
     epoch_to_timestamp,
+    exact_mean,
     mask_suppressed,
     parse_rate,
     response_rate,
@@ -22,7 +23,7 @@ from climatelake.functions.values import (
 
 __all__ = [
     "BOROUGH_BY_LETTER", "audit_timestamp", "band", "borough_from_code", "clean_code",
-    "decimal_text", "district_from_code", "epoch_to_timestamp", "mask_suppressed",
+    "decimal_text", "district_from_code", "epoch_to_timestamp", "exact_mean", "mask_suppressed",
     "pad_tract_code", "parse_rate", "response_rate", "score_bucket", "score_text",
     "shortest_decimal_text",
 ]

@@ -128,3 +128,24 @@ def shortest_decimal_text(value: Column | str, max_scale: int = 24) -> Column:
 def response_rate(responses: Column | str, eligible: Column | str) -> Column:
     """Responses divided by the eligible population; NULL when the population is 0."""
     return F.try_divide(_col(responses).cast("double"), _col(eligible).cast("double"))
+
+
+MEAN_SCALE = 12
+
+
+def exact_mean(value: Column | str, scale: int = MEAN_SCALE) -> Column:
+    """Mean of the non-NULL values, independent of summation order.
+
+    Values are summed as DECIMAL(38, ``scale``), which is exact and so the same for any
+    partitioning, and the sum is divided once as a double. Equal means therefore compare
+    equal, which ranks and tie-breaks rely on. NaN in the group gives NaN; no value
+    gives NULL; a group with a value too large for the decimal falls back to the plain
+    floating mean.
+    """
+    c = _col(value).cast("double")
+    finite = F.when(~F.isnan(c), c)
+    exact = finite.try_cast(f"decimal(38,{scale})")
+    mean = F.try_divide(F.sum(exact).cast("double"), F.count(exact).cast("double"))
+    return (F.when(F.max(F.isnan(c).cast("int")) == 1, F.lit(float("nan")))
+            .when(F.count(exact) != F.count(finite), F.avg(c))
+            .otherwise(mean))

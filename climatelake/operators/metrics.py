@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climatelake.functions import band, district_from_code
+from climatelake.functions import band, district_from_code, exact_mean
 from climatelake.schemas import RESPONDENT_GROUPS
 
 RATE_GROUPS_SUMMARY = ("student", "teacher", "parent")
@@ -25,7 +25,7 @@ def _rate(group: str) -> str:
 
 
 def _avg_rates(groups: Sequence[str] = RATE_GROUPS_SUMMARY) -> list[Column]:
-    return [F.avg(_rate(g)).alias(f"avg_{g}_response_rate") for g in groups]
+    return [exact_mean(_rate(g)).alias(f"avg_{g}_response_rate") for g in groups]
 
 
 def slice_rows(df: DataFrame, **equals) -> DataFrame:
@@ -53,7 +53,7 @@ def metric_by_dimension(df: DataFrame, dimension: str, metric: str, metric_alias
     """Filter, group by a dimension, average a metric and count rows (NULL metrics
     included); highest mean first, NULL means last, ties by the dimension."""
     grouped = (slice_rows(df, **filters).groupBy(dimension)
-               .agg(F.avg(metric).alias(metric_alias), F.count("*").alias("record_count")))
+               .agg(exact_mean(metric).alias(metric_alias), F.count("*").alias("record_count")))
     return top_rows(grouped, [F.desc_nulls_last(metric_alias), F.asc(dimension)], limit)
 
 
@@ -221,7 +221,7 @@ def district_climate_trend(yearly_scores: DataFrame) -> DataFrame:
     rows = yearly_scores.withColumn("district_number", district_from_code("dbn")).where(
         F.col("district_number").isNotNull())
     grouped = rows.groupBy("district_number", "year").agg(
-        F.count("*").alias("school_count"), F.avg("climate_score").alias("avg_climate_score"))
+        F.count("*").alias("school_count"), exact_mean("climate_score").alias("avg_climate_score"))
     w = Window.partitionBy("district_number").orderBy("year")
     return grouped.select(
         "district_number", "year", "school_count", "avg_climate_score",

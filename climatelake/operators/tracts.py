@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from climatelake.functions import mask_suppressed, pad_tract_code, score_bucket
+from climatelake.functions import exact_mean, mask_suppressed, pad_tract_code, score_bucket
 
 # Score columns of the tract file (upper case) and of the bronze table (lower case).
 SCORE_SOURCE_COLUMNS = ("RPL_THEME1", "RPL_THEME2", "RPL_THEME3", "RPL_THEME4", "RPL_THEMES")
@@ -107,7 +107,7 @@ def area_vulnerability(tracts: DataFrame, crosswalk: DataFrame, level: str = "di
     key = {"district": "district_number", "borough": "borough"}[level]
     return (_area_join(tracts, crosswalk).groupBy(key)
             .agg(F.count("*").alias("tract_count"),
-                 F.avg("svi_overall_score").alias("avg_svi_overall_score")))
+                 exact_mean("svi_overall_score").alias("avg_svi_overall_score")))
 
 
 def equity_gap(district_metrics: DataFrame, district_vulnerability: DataFrame,

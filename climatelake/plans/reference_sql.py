@@ -33,6 +33,13 @@ def _rate(text: str) -> str:
             f"THEN TRY_CAST({stripped} AS DOUBLE) WHEN {stripped} = 'NaN' THEN 'NaN'::DOUBLE END")
 
 
+def _mean(x: str) -> str:
+    """Order-independent mean: exact decimal sum, one double division; NaN wins."""
+    return (f"CASE WHEN bool_or(isnan({x})) THEN 'NaN'::DOUBLE "
+            f"ELSE CAST(sum(CAST(CASE WHEN NOT isnan({x}) THEN {x} END AS DECIMAL(38,12))) AS DOUBLE)"
+            f" / NULLIF(count(CASE WHEN NOT isnan({x}) THEN {x} END), 0) END")
+
+
 def _district(code: str) -> str:
     return (f"CASE WHEN regexp_matches(substr({code}, 1, 2), '^[0-9]{{2}}$') "
             f"THEN CAST(substr({code}, 1, 2) AS INTEGER) END")
@@ -68,12 +75,12 @@ SELECT svi_overall_bucket, count(DISTINCT tract_fips) AS tract_count
 FROM tract_vulnerability GROUP BY svi_overall_bucket"""
 
 AREA_VULNERABILITY_DISTRICT_SQL = f"""WITH {TRACT_VULNERABILITY_CTE}
-SELECT d.district_number, count(*) AS tract_count, avg(t.svi_overall_score) AS avg_svi_overall_score
+SELECT d.district_number, count(*) AS tract_count, {_mean("t.svi_overall_score")} AS avg_svi_overall_score
 FROM tract_vulnerability t JOIN tract_districts d ON t.tract_fips = d.tract_fips
 GROUP BY d.district_number"""
 
 AREA_VULNERABILITY_BOROUGH_SQL = f"""WITH {TRACT_VULNERABILITY_CTE}
-SELECT d.borough, count(*) AS tract_count, avg(t.svi_overall_score) AS avg_svi_overall_score
+SELECT d.borough, count(*) AS tract_count, {_mean("t.svi_overall_score")} AS avg_svi_overall_score
 FROM tract_vulnerability t JOIN tract_districts d ON t.tract_fips = d.tract_fips
 GROUP BY d.borough"""
 
@@ -114,13 +121,13 @@ school_vulnerability AS (
 )"""
 
 CLIMATE_BY_BUCKET_SQL = f"""WITH {SCHOOL_VULNERABILITY_CTE}
-SELECT svi_overall_bucket, avg(climate_score) AS avg_climate_score, count(*) AS record_count
+SELECT svi_overall_bucket, {_mean("climate_score")} AS avg_climate_score, count(*) AS record_count
 FROM school_vulnerability WHERE year = 2024
 GROUP BY svi_overall_bucket
 ORDER BY avg_climate_score DESC NULLS LAST, svi_overall_bucket NULLS FIRST LIMIT 50"""
 
 CLIMATE_BY_BOROUGH_SQL = f"""WITH {SCHOOL_VULNERABILITY_CTE}
-SELECT borough, avg(climate_score) AS avg_climate_score, count(*) AS record_count
+SELECT borough, {_mean("climate_score")} AS avg_climate_score, count(*) AS record_count
 FROM school_vulnerability WHERE year = 2024
 GROUP BY borough
 ORDER BY avg_climate_score DESC NULLS LAST, borough NULLS FIRST LIMIT 50"""
@@ -132,7 +139,7 @@ SELECT CAST(row_number() OVER (ORDER BY year DESC, borough ASC NULLS LAST) AS IN
 
 DISTRICT_CLIMATE_TREND_SQL = f"""WITH {YEARLY_SCORES_CTE}, g AS (
   SELECT {_district('dbn')} AS district_number, year, count(*) AS school_count,
-         avg(climate_score) AS avg_climate_score
+         {_mean("climate_score")} AS avg_climate_score
   FROM yearly_scores WHERE {_district('dbn')} IS NOT NULL GROUP BY 1, 2)
 SELECT district_number, year, school_count, avg_climate_score,
        avg_climate_score - lag(avg_climate_score) OVER (PARTITION BY district_number ORDER BY year)
@@ -170,30 +177,30 @@ survey_records AS (
 SCHOOL_SNAPSHOT_SQL = f"WITH {SILVER_CTE} SELECT * FROM snapshot"
 
 DISTRICT_METRICS_SQL = f"""WITH {SILVER_CTE}
-SELECT district_number, avg(parent_response_rate) AS avg_parent_response_rate,
-       avg(teacher_response_rate) AS avg_teacher_response_rate,
-       avg(student_response_rate) AS avg_student_response_rate,
+SELECT district_number, {_mean("parent_response_rate")} AS avg_parent_response_rate,
+       {_mean("teacher_response_rate")} AS avg_teacher_response_rate,
+       {_mean("student_response_rate")} AS avg_student_response_rate,
        count(DISTINCT dbn) AS school_count
 FROM snapshot WHERE district_number IS NOT NULL GROUP BY district_number"""
 
 DISTRICT_SUMMARY_SQL = f"""WITH {SILVER_CTE}
 SELECT borough, district_number, count(*) AS schools_count,
-       avg(student_response_rate) AS avg_student_response_rate,
-       avg(teacher_response_rate) AS avg_teacher_response_rate,
-       avg(parent_response_rate) AS avg_parent_response_rate
+       {_mean("student_response_rate")} AS avg_student_response_rate,
+       {_mean("teacher_response_rate")} AS avg_teacher_response_rate,
+       {_mean("parent_response_rate")} AS avg_parent_response_rate
 FROM snapshot GROUP BY borough, district_number"""
 
 BOROUGH_SUMMARY_SQL = f"""WITH {SILVER_CTE}
 SELECT borough, count(*) AS schools_count,
-       avg(student_response_rate) AS avg_student_response_rate,
-       avg(teacher_response_rate) AS avg_teacher_response_rate,
-       avg(parent_response_rate) AS avg_parent_response_rate
+       {_mean("student_response_rate")} AS avg_student_response_rate,
+       {_mean("teacher_response_rate")} AS avg_teacher_response_rate,
+       {_mean("parent_response_rate")} AS avg_parent_response_rate
 FROM snapshot GROUP BY borough"""
 
 OVERALL_KPIS_SQL = f"""WITH {SILVER_CTE}
-SELECT count(*) AS school_count, avg(student_response_rate) AS avg_student_response_rate,
-       avg(teacher_response_rate) AS avg_teacher_response_rate,
-       avg(parent_response_rate) AS avg_parent_response_rate
+SELECT count(*) AS school_count, {_mean("student_response_rate")} AS avg_student_response_rate,
+       {_mean("teacher_response_rate")} AS avg_teacher_response_rate,
+       {_mean("parent_response_rate")} AS avg_parent_response_rate
 FROM snapshot"""
 
 CLEAN_SCHOOL_CODES_SQL = f"""WITH {SILVER_CTE}, codes AS (
@@ -278,6 +285,188 @@ SELECT topic, "partition", count(*) AS record_count,
 FROM l GROUP BY topic, "partition"
 """
 
+DISTRICT_METRICS_CTE = f"""{SILVER_CTE}, district_metrics AS (
+  SELECT district_number, {_mean("parent_response_rate")} AS avg_parent_response_rate,
+         {_mean("teacher_response_rate")} AS avg_teacher_response_rate,
+         {_mean("student_response_rate")} AS avg_student_response_rate,
+         count(DISTINCT dbn) AS school_count
+  FROM snapshot WHERE district_number IS NOT NULL GROUP BY district_number
+), district_summary AS (
+  SELECT borough, district_number, count(*) AS schools_count,
+         {_mean("student_response_rate")} AS avg_student_response_rate,
+         {_mean("teacher_response_rate")} AS avg_teacher_response_rate,
+         {_mean("parent_response_rate")} AS avg_parent_response_rate
+  FROM snapshot GROUP BY borough, district_number
+), metric_long AS (
+  SELECT district_number, 1 AS ordinal, 'Average Parent Response Rate' AS metric_name,
+         avg_parent_response_rate AS value FROM district_metrics
+  UNION ALL SELECT district_number, 2, 'Average Teacher Response Rate', avg_teacher_response_rate
+  FROM district_metrics
+  UNION ALL SELECT district_number, 3, 'Average Student Response Rate', avg_student_response_rate
+  FROM district_metrics
+  UNION ALL SELECT district_number, 4, 'Number of Schools in Snapshot', school_count::DOUBLE
+  FROM district_metrics
+)"""
+
+TOP_DISTRICTS_BY_RATE_SQL = f"""WITH {DISTRICT_METRICS_CTE}, top AS (
+  SELECT borough, district_number, avg_student_response_rate AS metric_value FROM district_summary
+  ORDER BY metric_value DESC NULLS LAST, borough ASC NULLS LAST, district_number ASC NULLS LAST
+  LIMIT 50)
+SELECT CAST(row_number() OVER (ORDER BY metric_value DESC NULLS LAST, borough ASC NULLS LAST,
+                               district_number ASC NULLS LAST) AS INTEGER) AS position,
+       borough, district_number, metric_value
+FROM top"""
+
+RATE_HISTOGRAM_SQL = f"""WITH {SILVER_CTE}, v AS (
+  SELECT student_response_rate AS r FROM snapshot
+  WHERE student_response_rate IS NOT NULL AND NOT isnan(student_response_rate)
+    AND student_response_rate >= 0 AND student_response_rate <= 1
+), bins AS (
+  SELECT CAST(b AS INTEGER) AS bin, (b - 1)::DOUBLE / 10 AS lower, b::DOUBLE / 10 AS upper
+  FROM range(1, 11) t(b))
+SELECT bins.bin, bins.lower, bins.upper, count(v.r) AS school_count
+FROM bins LEFT JOIN v ON (v.r >= bins.lower AND v.r < bins.upper) OR (bins.bin = 10 AND v.r = 1.0)
+GROUP BY bins.bin, bins.lower, bins.upper"""
+
+DISTRICT_RANK_SQL = f"""WITH {DISTRICT_METRICS_CTE}
+SELECT metric_name, district_number, value,
+       CAST(rank() OVER (PARTITION BY metric_name ORDER BY value DESC) AS INTEGER) AS district_rank
+FROM metric_long WHERE value IS NOT NULL AND NOT isnan(value)"""
+
+SCHOOL_LEADERBOARD_SQL = f"""WITH {SILVER_CTE}, v AS (
+  SELECT district_number, dbn, school_name, student_response_rate AS rate FROM snapshot
+  WHERE district_number IS NOT NULL AND student_response_rate IS NOT NULL
+    AND NOT isnan(student_response_rate)
+), ranked AS (
+  SELECT district_number, 'top' AS direction,
+         CAST(row_number() OVER (PARTITION BY district_number ORDER BY rate DESC, dbn) AS INTEGER)
+           AS position, dbn, school_name, rate FROM v
+  UNION ALL
+  SELECT district_number, 'bottom',
+         CAST(row_number() OVER (PARTITION BY district_number ORDER BY rate ASC, dbn) AS INTEGER),
+         dbn, school_name, rate FROM v)
+SELECT * FROM ranked WHERE position <= 10"""
+
+EQUITY_GAP_SQL = f"""WITH {DISTRICT_METRICS_CTE}, {TRACT_VULNERABILITY_CTE}, area AS (
+  SELECT d.district_number, {_mean("t.svi_overall_score")} AS avg_svi_overall_score
+  FROM tract_vulnerability t JOIN tract_districts d ON t.tract_fips = d.tract_fips
+  GROUP BY d.district_number)
+SELECT m.district_number, m.avg_student_response_rate AS response_rate, a.avg_svi_overall_score,
+       m.avg_student_response_rate - a.avg_svi_overall_score AS equity_gap
+FROM district_metrics m LEFT JOIN area a ON m.district_number = a.district_number"""
+
+ORPHAN_TRACT_CHECK_SQL = f"""WITH {SCHOOL_VULNERABILITY_CTE}, children AS (
+  SELECT 'yearly_scores.tract_fips' AS check_name, tract_fips AS value FROM yearly_scores
+  UNION ALL SELECT 'tract_districts.tract_fips', tract_fips FROM tract_districts)
+SELECT check_name, value, count(*) AS occurrences FROM children
+WHERE value IS NOT NULL AND value NOT IN (SELECT tract_fips FROM tract_vulnerability
+                                          WHERE tract_fips IS NOT NULL)
+GROUP BY check_name, value"""
+
+DIMENSION_NULL_CHECK_SQL = f"""WITH {TRACT_VULNERABILITY_CTE}, checks AS (
+  SELECT 'climate_metrics' AS check_table, 'metric_name' AS check_column, metric_name::VARCHAR AS row_key
+  FROM climate_metrics WHERE metric_name IS NULL
+  UNION ALL SELECT 'climate_metrics', 'metric_label', metric_name FROM climate_metrics WHERE metric_label IS NULL
+  UNION ALL SELECT 'climate_metrics', 'is_active', metric_name FROM climate_metrics WHERE is_active IS NULL
+  UNION ALL SELECT 'climate_questions', 'question_id', question_id FROM climate_questions WHERE question_id IS NULL
+  UNION ALL SELECT 'climate_questions', 'short_question_text', question_id FROM climate_questions WHERE short_question_text IS NULL
+  UNION ALL SELECT 'climate_questions', 'survey_group', question_id FROM climate_questions WHERE survey_group IS NULL
+  UNION ALL SELECT 'climate_questions', 'response_scale', question_id FROM climate_questions WHERE response_scale IS NULL
+  UNION ALL SELECT 'climate_questions', 'is_active', question_id FROM climate_questions WHERE is_active IS NULL
+  UNION ALL SELECT 'svi_definitions', 'theme_id', theme_id FROM svi_definitions WHERE theme_id IS NULL
+  UNION ALL SELECT 'svi_definitions', 'theme_name', theme_id FROM svi_definitions WHERE theme_name IS NULL
+  UNION ALL SELECT 'svi_definitions', 'metric_name', theme_id FROM svi_definitions WHERE metric_name IS NULL
+  UNION ALL SELECT 'svi_definitions', 'is_active', theme_id FROM svi_definitions WHERE is_active IS NULL
+  UNION ALL SELECT 'bronze_tracts', 'tract_fips', tract_fips FROM tract_vulnerability WHERE tract_fips IS NULL
+  UNION ALL SELECT 'silver_tracts', 'tract_fips', tract_fips FROM tract_vulnerability WHERE tract_fips IS NULL
+  UNION ALL SELECT 'silver_tracts', 'svi_overall_bucket', tract_fips FROM tract_vulnerability WHERE svi_overall_bucket IS NULL)
+SELECT * FROM checks"""
+
+DIMENSION_UNIQUE_CHECK_SQL = f"""WITH {TRACT_VULNERABILITY_CTE}, vals AS (
+  SELECT 'climate_metrics' AS check_table, 'metric_name' AS check_column, metric_name AS value FROM climate_metrics
+  UNION ALL SELECT 'climate_questions', 'question_id', question_id FROM climate_questions
+  UNION ALL SELECT 'svi_definitions', 'theme_id', theme_id FROM svi_definitions
+  UNION ALL SELECT 'bronze_tracts', 'tract_fips', tract_fips FROM tract_vulnerability)
+SELECT check_table, check_column, value, count(*) AS occurrences FROM vals
+WHERE value IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+ACCEPTED_VALUES_CHECK_SQL = """WITH vals AS (
+  SELECT 'climate_questions' AS check_table, 'survey_group' AS check_column, survey_group AS value
+  FROM climate_questions WHERE survey_group NOT IN ('Student', 'Teacher', 'Parent')
+  UNION ALL SELECT 'climate_questions', 'is_active', is_active::VARCHAR FROM climate_questions
+  WHERE is_active NOT IN (true, false)
+  UNION ALL SELECT 'climate_metrics', 'is_active', is_active::VARCHAR FROM climate_metrics
+  WHERE is_active NOT IN (true, false)
+  UNION ALL SELECT 'svi_definitions', 'is_active', is_active::VARCHAR FROM svi_definitions
+  WHERE is_active NOT IN (true, false))
+SELECT check_table, check_column, value, count(*) AS occurrences FROM vals
+WHERE value IS NOT NULL GROUP BY ALL"""
+
+BUCKET_RESPONSE_RATES_SQL = f"""WITH {SCHOOL_VULNERABILITY_CTE}, {SILVER_CTE.strip()},
+latest_tract AS (
+  SELECT dbn, arg_max(tract_fips, year) AS tract_fips FROM yearly_scores
+  WHERE tract_fips IS NOT NULL GROUP BY dbn
+), school_bucket AS (
+  SELECT DISTINCT s.dbn, b.svi_overall_bucket
+  FROM snapshot s LEFT JOIN latest_tract l ON s.dbn = l.dbn
+  LEFT JOIN (SELECT DISTINCT tract_fips, svi_overall_bucket FROM tract_vulnerability) b
+    ON l.tract_fips = b.tract_fips)
+SELECT sb.svi_overall_bucket, count(DISTINCT sb.dbn) AS school_count,
+       {_mean("s.student_response_rate")} AS avg_student_response_rate,
+       {_mean("s.teacher_response_rate")} AS avg_teacher_response_rate,
+       {_mean("s.parent_response_rate")} AS avg_parent_response_rate
+FROM school_bucket sb JOIN snapshot s ON s.dbn = sb.dbn
+GROUP BY sb.svi_overall_bucket"""
+
+CORPUS_DOCUMENTS_SQL = f"""WITH {TRACT_VULNERABILITY_CTE}, docs AS (
+  SELECT 'climate_question::' || question_id AS id, 'climate_question' AS source_type,
+         question_id AS source_id,
+         '[' || survey_group || ' / ' || domain || '] ' || short_question_text || ' (scale: '
+           || response_scale || ')' AS text
+  FROM climate_questions WHERE is_active
+  UNION ALL
+  SELECT 'climate_metric::' || metric_name, 'climate_metric', metric_name,
+         metric_label || ' – ' || definition_text || ' Formula: ' || formula_text
+  FROM climate_metrics WHERE is_active
+  UNION ALL
+  SELECT 'svi_definition::' || theme_id, 'svi_definition', theme_id,
+         '[SVI ' || theme_id || '] ' || theme_name || ': ' || theme_description || ' Metric: '
+           || metric_name || ' – ' || metric_description
+           || CASE WHEN bucket_definition IS NULL OR bucket_definition = '' THEN ''
+                   ELSE ' Buckets: ' || bucket_definition END
+  FROM svi_definitions WHERE is_active
+  UNION ALL
+  SELECT 'svi_tract::' || tract_fips, 'svi_tract', tract_fips,
+         'Census tract ' || tract_fips || ' has SVI overall score '
+           || coalesce(printf('%.4f', svi_overall_score), 'n/a') || ' (bucket: ' || svi_overall_bucket
+           || '), themes: [RPL_THEME1=' || coalesce(printf('%.4f', rpl_theme1), 'n/a')
+           || ', RPL_THEME2=' || coalesce(printf('%.4f', rpl_theme2), 'n/a')
+           || ', RPL_THEME3=' || coalesce(printf('%.4f', rpl_theme3), 'n/a')
+           || ', RPL_THEME4=' || coalesce(printf('%.4f', rpl_theme4), 'n/a') || ']'
+  FROM tract_vulnerability)
+SELECT DISTINCT id, source_type, source_id, NULL::INTEGER AS district_id, NULL::VARCHAR AS school_id, text
+FROM docs WHERE text IS NOT NULL"""
+
+HASH_EMBEDDINGS_SQL = f"""WITH corpus AS ({CORPUS_DOCUMENTS_SQL})
+SELECT id, list_transform(range(64), lambda i: ('0x' || substr(sha256(text), (i % 32) * 2 + 1, 2))::INTEGER
+                          / 255 * 2 - 1) AS embedding
+FROM corpus"""
+
+DISTRICT_METRIC_ROWS_SQL = f"""WITH {DISTRICT_METRICS_CTE}, asked AS (
+  SELECT request_id, district_id FROM rag_requests WHERE district_id IS NOT NULL
+), rates AS (
+  SELECT a.request_id, a.district_id, m.ordinal, m.metric_name, m.value
+  FROM asked a JOIN metric_long m ON a.district_id = m.district_number
+  WHERE m.ordinal < 4 AND m.value IS NOT NULL
+), counts AS (
+  SELECT a.request_id, a.district_id, 4 AS ordinal, 'Number of Schools in Snapshot' AS metric_name,
+         coalesce(m.value, 0.0) AS value
+  FROM asked a LEFT JOIN (SELECT * FROM metric_long WHERE ordinal = 4) m
+    ON a.district_id = m.district_number)
+SELECT request_id, district_id, CAST(ordinal AS INTEGER) AS ordinal, metric_name, value,
+       NULL::INTEGER AS district_rank, NULL::INTEGER AS year, 'school_snapshot' AS source
+FROM (SELECT * FROM rates UNION ALL SELECT * FROM counts)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -302,4 +491,17 @@ REFERENCE_SQL = {
     "republish_report": REPUBLISH_REPORT_SQL,
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
     "late_record_report": LATE_RECORD_REPORT_SQL,
+    "top_districts_by_rate": TOP_DISTRICTS_BY_RATE_SQL,
+    "rate_histogram": RATE_HISTOGRAM_SQL,
+    "district_rank": DISTRICT_RANK_SQL,
+    "school_leaderboard": SCHOOL_LEADERBOARD_SQL,
+    "equity_gap": EQUITY_GAP_SQL,
+    "orphan_tract_check": ORPHAN_TRACT_CHECK_SQL,
+    "dimension_null_check": DIMENSION_NULL_CHECK_SQL,
+    "dimension_unique_check": DIMENSION_UNIQUE_CHECK_SQL,
+    "accepted_values_check": ACCEPTED_VALUES_CHECK_SQL,
+    "bucket_response_rates": BUCKET_RESPONSE_RATES_SQL,
+    "corpus_documents": CORPUS_DOCUMENTS_SQL,
+    "district_metric_rows": DISTRICT_METRIC_ROWS_SQL,
+    "hash_embeddings": HASH_EMBEDDINGS_SQL,
 }
