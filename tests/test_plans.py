@@ -98,3 +98,16 @@ def test_bronze_rebuild_keeps_bytes(spark, data_root):
     assert dict(bronze.dtypes)["value"] == "binary"
     assert bronze.drop("ingest_ts").exceptAll(records).count() == 0
     assert records.exceptAll(bronze.drop("ingest_ts")).count() == 0
+
+
+def test_open_data_messages_keep_nulls(spark, data_root):
+    records = ingest_jobs.open_data_publish(spark, f"{data_root}/sf0.01")
+    root = spark.conf.get("spark.climatelake.root")
+    outboxes = [os.path.join(dp, d) for dp, dn, _ in os.walk(root) for d in dn if d == "outbox"]
+    assert outboxes
+    messages = spark.read.parquet(max(outboxes, key=os.path.getmtime) + "/survey-responses")
+    assert messages.count() == records.count()
+    assert messages.where(F.col("key").isNotNull()).count() == 0
+    texts = [r.v for r in messages.select(F.col("value").cast("string").alias("v")).collect()]
+    assert any(":null" in t for t in texts) == any(
+        v is None for r in records.collect() for v in r.record.values())

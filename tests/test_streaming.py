@@ -128,3 +128,34 @@ def test_stream_to_catalog_table(spark, data_root, scratch_dir):
     jobs.drain(jobs.append_to_table(scores, "landed_scores_test", scratch_dir + "/ckpt"))
     assert spark.table("landed_scores_test").count() == records.where(
         F.col("topic") == "climate-scores").count()
+
+
+def test_dedup_state_expires_with_the_watermark(spark, scratch_dir):
+    # Made-up records for the test: one school's payload republished, with a second
+    # school's record in between that moves event time (and the watermark) forward.
+    def payload(dbn):
+        return ('{"dbn":"%s","school_name":"A","total_parent_response_rate":"0.5",'
+                '"total_teacher_response_rate":"0.5","total_student_response_rate":"0.5",'
+                '":updated_at":1700000000}' % dbn).encode()
+    batches = [
+        [(payload("01M001"), 0, "2024-09-01 00:00:00")],
+        [(payload("01M001"), 1, "2024-09-01 00:05:00"),      # copy within the delay
+         (payload("02M002"), 2, "2024-09-03 00:00:00")],     # moves the watermark
+        [(payload("02M002"), 3, "2024-09-03 00:01:00")],     # copy within the delay
+        [(payload("01M001"), 4, "2024-09-05 00:00:00")],     # copy after state expired
+    ]
+    incoming = scratch_dir + "/incoming"
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(
+            [(None, v, "survey-responses", 0, o, ts, 0) for v, o, ts in rows],
+            "key binary, value binary, topic string, partition int, offset bigint, "
+            "timestamp string, timestampType int")
+        df.withColumn("timestamp", F.to_timestamp("timestamp")).coalesce(1).write.parquet(
+            f"{scratch_dir}/b{i}")
+        _land([f"{scratch_dir}/b{i}"], incoming)
+    root = scratch_dir + "/lake"
+    jobs.drain(jobs.start_dedup_stream(
+        message_stream_source(spark, incoming, max_files_per_trigger=1), root, delay="10 minutes"))
+    kept = sorted(r.kafka_offset for r in
+                  spark.read.parquet(layer_path(root, "silver", "survey_deduplicated")).collect())
+    assert kept == [0, 2, 4]
