@@ -19,11 +19,12 @@ from climatelake.functions.values import (
     score_bucket,
     score_text,
     shortest_decimal_text,
+    utc_date,
 )
 
 __all__ = [
     "BOROUGH_BY_LETTER", "audit_timestamp", "band", "borough_from_code", "clean_code",
     "decimal_text", "district_from_code", "epoch_to_timestamp", "exact_mean", "mask_suppressed",
     "pad_tract_code", "parse_rate", "response_rate", "score_bucket", "score_text",
-    "shortest_decimal_text",
+    "shortest_decimal_text", "utc_date",
 ]

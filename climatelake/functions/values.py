@@ -42,6 +42,12 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
     return F.timestamp_seconds(_col(seconds))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(ts).cast("timestamp"))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+
+
 def audit_timestamp(clock=None) -> Column:
     """The load or ingest time: a supplied fixed value, or the query's current time."""
     if clock is None:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from climatelake.functions import band, district_from_code, exact_mean
+from climatelake.functions import band, district_from_code, exact_mean, utc_date
 from climatelake.schemas import RESPONDENT_GROUPS
 
 RATE_GROUPS_SUMMARY = ("student", "teacher", "parent")
@@ -260,7 +260,7 @@ def approx_school_counts(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     which merge map-side; ``record_count`` is exact."""
     rows = silver.where(F.col("dbn").isNotNull() & F.col("district_number").isNotNull())
     return (rows.groupBy("district_number",
-                         F.trunc(F.to_date("event_ts"), "month").alias("month"))
+                         F.trunc(utc_date("event_ts"), "month").alias("month"))
             .agg(F.approx_count_distinct("dbn", rsd).alias("schools"),
                  F.count("*").alias("record_count")))
 

@@ -130,3 +130,20 @@ def bucket_distribution(tracts: DataFrame) -> DataFrame:
     """Distinct tracts per overall bucket; a tract whose rows disagree counts in each."""
     return (tracts.select("svi_overall_bucket", "tract_fips").distinct()
             .groupBy("svi_overall_bucket").agg(F.count("tract_fips").alias("tract_count")))
+
+
+BUCKETS = ("Low", "Moderate", "High", "Unknown")
+
+
+def district_vulnerability_profile(tracts: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Per district, matched tract rows in each overall bucket and in total.
+
+    The pivot names its values, so Spark plans it without a pass to find them.
+    """
+    joined = tracts.select("tract_fips", "svi_overall_bucket").join(
+        crosswalk.select("tract_fips", "district_number"), "tract_fips", "inner")
+    wide = joined.groupBy("district_number").pivot("svi_overall_bucket", list(BUCKETS)).count()
+    counts = [F.coalesce(F.col(b), F.lit(0)).cast("bigint").alias(f"{b.lower()}_tracts")
+              for b in BUCKETS]
+    total = sum((F.coalesce(F.col(b), F.lit(0)) for b in BUCKETS), F.lit(0)).cast("bigint")
+    return wide.select("district_number", *counts, total.alias("tract_count"))

@@ -467,6 +467,44 @@ SELECT request_id, district_id, CAST(ordinal AS INTEGER) AS ordinal, metric_name
        NULL::INTEGER AS district_rank, NULL::INTEGER AS year, 'school_snapshot' AS source
 FROM (SELECT * FROM rates UNION ALL SELECT * FROM counts)"""
 
+DISTRICT_VULNERABILITY_PROFILE_SQL = f"""WITH {TRACT_VULNERABILITY_CTE}, j AS (
+  SELECT d.district_number, t.svi_overall_bucket
+  FROM tract_vulnerability t JOIN tract_districts d ON t.tract_fips = d.tract_fips)
+SELECT district_number,
+       count(*) FILTER (WHERE svi_overall_bucket = 'Low') AS low_tracts,
+       count(*) FILTER (WHERE svi_overall_bucket = 'Moderate') AS moderate_tracts,
+       count(*) FILTER (WHERE svi_overall_bucket = 'High') AS high_tracts,
+       count(*) FILTER (WHERE svi_overall_bucket = 'Unknown') AS unknown_tracts,
+       count(*) AS tract_count
+FROM j GROUP BY district_number"""
+
+SURVEY_COMPLETENESS_SQL = """WITH r AS (
+  SELECT "timestamp" AS ts, TRY(decode(value)) AS v FROM survey_messages
+  WHERE topic = 'survey-responses'
+), o AS (
+  SELECT ts, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j FROM r
+), f AS (
+  SELECT ts, j,
+    CASE json_type(j, '$.dbn') WHEN 'VARCHAR' THEN json_extract_string(j, '$.dbn')
+         WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.dbn')::VARCHAR END AS dbn,
+    list_filter(['dbn', 'school_name', 'total_parent_response_rate',
+                 'total_teacher_response_rate', 'total_student_response_rate'],
+      lambda k: coalesce(CASE json_type(j, '$.' || k) WHEN 'VARCHAR' THEN json_extract_string(j, '$.' || k)
+                      WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.' || k)::VARCHAR END, '') IN ('', 'NULL'))
+      AS missing
+  FROM o
+), g AS (
+  SELECT CASE WHEN regexp_matches(substr(dbn, 1, 2), '^[0-9]{2}$')
+              THEN CAST(substr(dbn, 1, 2) AS INTEGER) END AS district_number,
+         CAST(date_trunc('month', CAST(ts AS DATE)) AS DATE) AS month,
+         CASE WHEN j IS NULL THEN 'unparsable' WHEN len(missing) > 0 THEN 'missing_fields' END AS reason
+  FROM f)
+SELECT district_number, month, count(*) AS records,
+       count(*) FILTER (WHERE reason = 'unparsable') AS unparsable,
+       count(*) FILTER (WHERE reason = 'missing_fields') AS missing_fields,
+       (count(*) - count(reason)) / count(*) AS complete_share
+FROM g GROUP BY district_number, month"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -504,4 +542,6 @@ REFERENCE_SQL = {
     "corpus_documents": CORPUS_DOCUMENTS_SQL,
     "district_metric_rows": DISTRICT_METRIC_ROWS_SQL,
     "hash_embeddings": HASH_EMBEDDINGS_SQL,
+    "district_vulnerability_profile": DISTRICT_VULNERABILITY_PROFILE_SQL,
+    "survey_completeness": SURVEY_COMPLETENESS_SQL,
 }

@@ -106,3 +106,9 @@ def equity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     area = tracts.area_vulnerability(tract_rows, inputs.table("tract_districts"), "district")
     return metrics.equity_scorecard(snapshot, yearly, area, school_index)
 
+
+
+def district_vulnerability_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracts per vulnerability bucket in each district."""
+    inputs = Inputs(spark, data_dir)
+    return tracts.district_vulnerability_profile(inputs.tracts(), inputs.table("tract_districts"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from climatelake.functions import utc_date
+
 
 def _clean_part(part: str) -> str:
     return part.strip().strip("/").replace(" ", "")
@@ -63,7 +65,7 @@ def write_partitioned_by_date(store: LayerStore, df: DataFrame, layer: str, data
     only matching folders. A NULL timestamp lands in the NULL-date partition."""
     # Rebalance by date: adaptive execution splits a hot date and merges small ones,
     # so each date folder gets a few well-sized files instead of one per task.
-    dated = df.withColumn(date_column, F.to_date(ts_column)).hint("rebalance", date_column)
+    dated = df.withColumn(date_column, utc_date(ts_column)).hint("rebalance", date_column)
     out = store.write(dated, layer, dataset, partition_by=[date_column])
     return out.select(*df.columns, F.col(date_column).cast("date").alias(date_column))
 
