@@ -12,35 +12,65 @@ HISTORY_ORDER = ("updated_at", "event_ts", "kafka_partition", "kafka_offset")
 DAY_SECONDS = 86400
 
 
-def attribute_history(silver: DataFrame, key: str = "dbn", tracked=TRACKED,
-                      order=HISTORY_ORDER, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
-    """One row per version of a school's tracked attributes.
-
-    Rows (non-NULL key and update time) are ordered by update time, then record time,
-    partition and offset, ascending with NULL first. A version starts at the first row
-    and wherever the tracked values differ from the previous row's (NULL equal to
-    NULL), so repeated records never start one. A version is valid from its first
-    row's update time until the next version's. Rows are chunked by update day so a
-    school with most of the records still spreads over many tasks.
-    """
+def history_rows(silver: DataFrame, key: str = "dbn", tracked=TRACKED,
+                 order=HISTORY_ORDER) -> DataFrame:
+    """The rows a history is built from: non-NULL key and update time, the ordering
+    columns and the tracked attributes."""
     tracked, order = list(tracked), list(order)
-    rows = silver.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull()).select(
+    return silver.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull()).select(
         key, *order, *tracked)
-    chunk = F.floor(F.unix_seconds(order[0]) / F.lit(chunk_seconds))
+
+
+def _chunk(order, chunk_seconds: int):
+    return F.floor(F.unix_seconds(order[0]) / F.lit(chunk_seconds))
+
+
+def version_starts(rows: DataFrame, key: str = "dbn", tracked=TRACKED, order=HISTORY_ORDER,
+                   chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Rows that start a version: the first row of a key, and every row whose tracked
+    values differ from the previous row's (NULL equal to NULL), in ascending order of
+    update time, record time, partition and offset (NULL first). Repeated records never
+    start a version. Reads ``rows`` twice; pass a written table."""
+    tracked, order = list(tracked), list(order)
     order_cols = [F.asc_nulls_first(c) for c in order]
-    with_prev = previous_row(rows, [key], order_cols, order, tracked, chunk)
+    with_prev = previous_row(rows, [key], order_cols, order, tracked,
+                             _chunk(order, chunk_seconds))
     changed = None
     for c in tracked:
         diff = ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
         changed = diff if changed is None else (changed | diff)
-    starts = with_prev.where(~F.col("has_prev") | changed).select(
+    return with_prev.where(~F.col("has_prev") | changed).select(
         key, *order, *tracked, F.col(order[0]).alias("valid_from"))
-    numbered = number_and_next(starts, [key], order_cols, order, "valid_from", chunk)
+
+
+def number_versions(starts: DataFrame, key: str = "dbn", tracked=TRACKED,
+                    order=HISTORY_ORDER, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Number versions from 1 per key; each is valid until the next one's start.
+    Reads ``starts`` twice; pass a written table."""
+    tracked, order = list(tracked), list(order)
+    order_cols = [F.asc_nulls_first(c) for c in order]
+    numbered = number_and_next(starts, [key], order_cols, order, "valid_from",
+                               _chunk(order, chunk_seconds))
     return numbered.select(
         key, F.col("seq").alias("version"), *tracked, "valid_from",
         F.col("next_valid_from").alias("valid_to"), F.col("is_last").alias("is_current"))
 
 
+def attribute_history(silver: DataFrame, key: str = "dbn", tracked=TRACKED,
+                      order=HISTORY_ORDER, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+    """One row per version of a school's tracked attributes (type-2 history).
+
+    A version starts at a key's first row and wherever the tracked values change; it
+    is valid from its first row's update time until the next version's. Rows are
+    chunked by update day, so a school with most of the records still spreads over
+    many tasks. Each step reads its input twice: jobs write the inputs first (see
+    ``history_rows``, ``version_starts``, ``number_versions``).
+    """
+    rows = history_rows(silver, key, tracked, order)
+    starts = version_starts(rows, key, tracked, order, chunk_seconds)
+    return number_versions(starts, key, tracked, order, chunk_seconds)
+
+
 def late_records(records: DataFrame, delay_seconds: int = 600,
                  chunk_offsets: int = 1 << 16) -> DataFrame:
     """Per (topic, partition): distinct records, late records and the greatest lateness.
