@@ -88,7 +88,8 @@ def _hash_vector(text):
 def test_exact_search_matches_brute_force(spark, data_root, folder):
     index = spark.read.parquet(f"{data_root}/{folder}/doc_vectors.parquet")
     requests = spark.read.parquet(f"{data_root}/{folder}/rag_requests.parquet")
-    got = vectors.nearest_documents(index.repartition(3), requests, 8, max_block_queries=9)
+    got = vectors.nearest_documents(index.repartition(3), requests, 8, max_block_queries=9,
+                                    score_budget=400)
     got = {(r.request_id, r.rank): (r.id, r.distance) for r in got.collect()}
     idx = index.select("id", "embedding").collect()
     ids = [r.id for r in idx]
@@ -181,7 +182,8 @@ def test_approximate_search_recall(spark, data_root, folder):
     index = spark.read.parquet(f"{data_root}/{folder}/doc_vectors.parquet").repartition(4)
     requests = spark.read.parquet(f"{data_root}/{folder}/rag_requests.parquet")
     exact = vectors.nearest_documents(index, requests, 8).collect()
-    approx = vectors.nearest_documents(index, requests, 8, candidates=32).collect()
+    approx = vectors.nearest_documents(index, requests, 8, candidates=32,
+                                       score_budget=3000).collect()
     truth = {(r.request_id, r.id) for r in exact}
     found = {(r.request_id, r.id) for r in approx}
     assert len(found & truth) >= 0.9 * len(truth)
