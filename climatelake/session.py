@@ -60,16 +60,6 @@ def lake_root(spark: SparkSession) -> str:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder, reusing the session's."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = spark.conf.get(CHECKPOINT_CONF, None) or lake_root(spark) + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, so runs never overwrite each other's inputs."""
     return f"{lake_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
