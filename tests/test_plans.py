@@ -111,3 +111,49 @@ def test_open_data_messages_keep_nulls(spark, data_root):
     texts = [r.v for r in messages.select(F.col("value").cast("string").alias("v")).collect()]
     assert any(":null" in t for t in texts) == any(
         v is None for r in records.collect() for v in r.record.values())
+
+
+def test_top_k_plans(spark, data_root):
+    from climatelake.operators import metrics
+
+    snapshot = Inputs(spark, f"{data_root}/sf0.001").snapshot()
+    top = metrics.metric_by_dimension(snapshot, "borough", "student_response_rate", "avg")
+    top.collect()
+    assert "TakeOrderedAndProject" in _plan(top)
+    board = metrics.school_leaderboard(snapshot, k=3)
+    board.collect()
+    assert "WindowGroupLimit" in _plan(board)
+
+
+def test_tract_projections_are_narrow(spark, data_root):
+    raw = Inputs(spark, f"{data_root}/sf0.001").table("svi_tracts")
+    plan = _plan(tracts.tract_vulnerability_from_raw(raw))
+    assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_school_join_keeps_rows_when_tracts_are_unique(spark, data_root):
+    inputs = Inputs(spark, f"{data_root}/sf0.01")
+    unique = inputs.tracts().dropDuplicates(["tract_fips"])
+    yearly = inputs.yearly_scores()
+    assert tracts.school_vulnerability(yearly, unique).count() == yearly.count()
+
+
+def test_upsert_is_idempotent(spark, data_root):
+    from climatelake.operators import corpus, vectors
+
+    inputs = Inputs(spark, f"{data_root}/sf0.01")
+    docs = corpus.corpus_documents(inputs.table("climate_questions"),
+                                   inputs.table("climate_metrics"),
+                                   inputs.table("svi_definitions"), inputs.tracts())
+    rows = vectors.index_rows(docs, vectors.hash_embeddings(docs), "2025-01-01 00:00:00")
+    once = vectors.index_upsert(inputs.table("doc_vectors"), rows)
+    twice = vectors.index_upsert(once, rows)
+    assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))
+
+
+def test_search_honours_k(spark, data_root):
+    from climatelake.plans import retrieval_jobs
+
+    hits = retrieval_jobs.nearest_documents(spark, f"{data_root}/sf0.001", k=3)
+    per_request = hits.groupBy("request_id").agg(F.max("rank").alias("m"), F.count("*").alias("n"))
+    assert all(r.m == r.n == 3 for r in per_request.collect())
