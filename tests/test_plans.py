@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,8 +77,9 @@ def test_date_partitions_prune(spark, data_root):
     written = write_partitioned_by_date(store, inputs.silver(), "silver", "by_date")
     day = written.where(F.col("event_date").isNotNull()).select("event_date").first()[0]
     back = store.read("silver", "by_date").where(F.col("event_date") == F.lit(day))
-    assert "PartitionFilters: [isnotnull(event_date" in back._jdf.queryExecution() \
-        .executedPlan().toString() or "event_date" in _plan(back)
+    scan = [line for line in _plan(back).splitlines() if "FileScan" in line][0]
+    filters = re.search(r"PartitionFilters: \[([^]]*)\]", scan).group(1)
+    assert f"= {day}" in filters and "event_date" in filters
     assert back.count() == inputs.silver().where(F.to_date("event_ts") == F.lit(day)).count()
 
 
