@@ -97,15 +97,22 @@ def late_records(records: DataFrame, delay_seconds: int = 600,
 
 def republication(records: DataFrame) -> DataFrame:
     """Per topic: landed rows, distinct records, distinct payloads, distinct schools
-    (of payloads that are JSON objects) and records per distinct payload."""
+    (of payloads that are JSON objects) and records per distinct payload.
+
+    Payloads are compared by their SHA-256 digest (32 bytes) rather than their full
+    bytes (up to several KB), which shrinks the distinct-value shuffle; two different
+    payloads would have to collide under SHA-256 to be counted as one.
+    """
     text = F.make_valid_utf8(F.col("value").cast("string"))
     is_object = F.json_object_keys(text).isNotNull()
     dbn = F.when(is_object, F.from_json(text, "dbn STRING")["dbn"])
-    rows = records.select("topic", "partition", "offset", "value", dbn.alias("dbn"))
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    rows = records.select("topic", "partition", "offset", digest.alias("digest"),
+                          dbn.alias("dbn"))
     out = rows.groupBy("topic").agg(
         F.count("*").alias("landed_rows"),
         F.count_distinct("partition", "offset").alias("distinct_records"),
-        F.count_distinct("value").alias("distinct_payloads"),
+        F.count_distinct("digest").alias("distinct_payloads"),
         F.count_distinct("dbn").alias("distinct_schools"))
     return out.withColumn("republish_factor",
                           F.col("distinct_records") / F.col("distinct_payloads"))
