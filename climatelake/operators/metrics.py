@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climatelake.functions import band, district_from_code, exact_mean, utc_date
+from climatelake.operators.sequence import number_rows
 from climatelake.schemas import RESPONDENT_GROUPS
 
 RATE_GROUPS_SUMMARY = ("student", "teacher", "parent")
@@ -183,18 +184,24 @@ def engagement_bands(snapshot: DataFrame) -> DataFrame:
                        band(F.col("g.rate")).alias("band"))
 
 
-def distinct_values(df: DataFrame, columns: Sequence[str], order: Sequence[Column]
-                    ) -> DataFrame:
-    """Distinct combinations of ``columns`` numbered from 1 in ``order`` (a load check;
-    the combinations of a dimension-like column set are few)."""
-    out = numbered(df.select(*columns).distinct(), order)
+def distinct_values(df: DataFrame, columns: Sequence[str], order: Sequence[Column],
+                    materialize=None) -> DataFrame:
+    """Distinct combinations of ``columns`` numbered from 1 in ``order`` (a load check).
+
+    With ``materialize`` (write and read back) the numbering is distributed
+    (``sequence.number_rows``); without it a single window numbers the combinations,
+    which suits small sets.
+    """
+    combos = df.select(*columns).distinct()
+    out = (number_rows(combos, order, materialize) if materialize is not None
+           else numbered(combos, order))
     return out.select("position", *columns)
 
 
-def score_year_inventory(yearly_scores: DataFrame) -> DataFrame:
+def score_year_inventory(yearly_scores: DataFrame, materialize=None) -> DataFrame:
     """Distinct (year, borough) pairs, newest year first, numbered from 1."""
     return distinct_values(yearly_scores, ["year", "borough"],
-                           [F.desc("year"), F.asc_nulls_last("borough")])
+                           [F.desc("year"), F.asc_nulls_last("borough")], materialize)
 
 
 def top_districts_by_rate(summary: DataFrame, metric: str = "avg_student_response_rate",

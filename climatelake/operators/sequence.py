@@ -88,3 +88,28 @@ def number_and_next(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         f"next_{value}": F.coalesce(F.col("_lead"), F.col("_next_first")),
         "is_last": seq == F.col("_total"),
     }).drop("_chunk", "_rn", "_lead", "_before", "_total", "_next_first")
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], materialize, name: str = "position",
+                partitions: int | None = None) -> DataFrame:
+    """Number rows from 1 in a total ``order`` without a single-task window.
+
+    Rows are range-partitioned by the order and sorted within each partition. The
+    partition id is recorded and the rows are written once (``materialize`` takes a
+    DataFrame and returns it read back) so ids stay fixed across later reads. Each
+    partition's row count, summed over earlier partitions, is its offset (one row per
+    partition, so the offsets are a bounded broadcast); rows are then numbered inside
+    their own partition.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_part", F.spark_partition_id()))
+    written = materialize(ranged)
+    counts = written.groupBy("_part").agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0))
+                            .alias("_offset"))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    out = written.join(F.broadcast(offsets), "_part").withColumn(
+        name, (F.col("_offset") + F.row_number().over(inside)).cast("int"))
+    return out.drop("_part", "_offset")

@@ -137,7 +137,10 @@ def engagement_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_year_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct year and borough pairs of the yearly scores, newest first."""
-    return metrics.score_year_inventory(Inputs(spark, data_dir).yearly_scores())
+    store = new_store(spark, "score_year_inventory")
+    return metrics.score_year_inventory(
+        Inputs(spark, data_dir).yearly_scores(),
+        materialize=lambda df: store.write(df, "work", "ranged_pairs"))
 
 
 def district_climate_trend(spark: SparkSession, data_dir: str) -> DataFrame:

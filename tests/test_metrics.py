@@ -150,3 +150,19 @@ def test_bucket_response_rates_cover_every_school(spark, data_root):
     snap = survey_jobs.school_snapshot(spark, f"{data_root}/odd")
     assert sum(r.school_count for r in out) >= snap.count()
     assert any(r.svi_overall_bucket is None for r in out)
+
+
+def test_distributed_numbering_matches_a_sort(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from climatelake.operators.sequence import number_rows
+    from climatelake.sinks.layers import LayerStore
+
+    store = LayerStore(spark, scratch_dir)
+    rows = [(i % 7, None if i % 5 == 0 else f"b{i % 11}") for i in range(300)]
+    df = spark.createDataFrame(rows, "year int, borough string").distinct()
+    order = [F.desc("year"), F.asc_nulls_last("borough")]
+    got = number_rows(df, order, lambda d: store.write(d, "work", "ranged"), partitions=5)
+    expected = sorted({(y, b) for y, b in rows}, key=lambda t: (-t[0], t[1] is None, t[1] or ""))
+    assert [(r.year, r.borough) for r in got.orderBy("position").collect()] == expected
+    assert [r.position for r in got.orderBy("position").collect()] == list(range(1, len(expected) + 1))
