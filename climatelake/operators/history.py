@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,66 +11,77 @@ from climatelake.operators.sequence import number_and_next, previous_row, runnin
 
 TRACKED = ("school_name", "district_number", "borough")
 HISTORY_ORDER = ("updated_at", "event_ts", "kafka_partition", "kafka_offset")
-DAY_SECONDS = 86400
-
+# Columns that identify one broker record: rows equal in them are copies.
+COPY_KEY = ("kafka_partition", "kafka_offset")
 
-def history_rows(silver: DataFrame, key: str = "dbn", tracked=TRACKED,
-                 order=HISTORY_ORDER) -> DataFrame:
-    """The rows a history is built from: non-NULL key and update time, the ordering
-    columns and the tracked attributes."""
-    tracked, order = list(tracked), list(order)
-    return silver.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull()).select(
-        key, *order, *tracked)
 
+def history_rows(silver: DataFrame, key: str = "dbn", tracked=TRACKED, order=HISTORY_ORDER,
+                 copy_key=COPY_KEY, partitions: int | None = None) -> DataFrame:
+    """The rows a history is built from, with the ``chunk`` each row is computed in.
 
-def _chunk(order, chunk_seconds: int):
-    return F.floor(F.unix_seconds(order[0]) / F.lit(chunk_seconds))
+    Rows need a non-NULL key and update time. Copies of one broker record (same
+    ``copy_key``) are kept once: a copy never starts a version, and dropping copies is a
+    map-side aggregate, so a record landed many times costs one row per task. The rows
+    are then range-partitioned by (key, order), NULL first, and ``chunk`` is the range a
+    row falls in. Ranges are contiguous in that order and balanced by sampling, so a
+    school holding most of the records spans many chunks and none is larger than one
+    range. Write the result before use: the write fixes each row's chunk.
+    """
+    tracked, order = list(tracked), list(order)
+    spark = silver.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = silver.where(F.col(key).isNotNull() & F.col(order[0]).isNotNull()).select(
+        key, *order, *tracked).dropDuplicates(list(copy_key))
+    ranged = rows.repartitionByRange(n, *[F.asc_nulls_first(c) for c in [key, *order]])
+    return ranged.withColumn("chunk", F.spark_partition_id())
 
 
-def version_starts(rows: DataFrame, key: str = "dbn", tracked=TRACKED, order=HISTORY_ORDER,
-                   chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+def version_starts(rows: DataFrame, key: str = "dbn", tracked=TRACKED, order=HISTORY_ORDER
+                   ) -> DataFrame:
     """Rows that start a version: the first row of a key, and every row whose tracked
     values differ from the previous row's (NULL equal to NULL), in ascending order of
-    update time, record time, partition and offset (NULL first). Repeated records never
-    start a version. Reads ``rows`` twice; pass a written table."""
+    update time, record time, partition and offset (NULL first). ``rows`` come from
+    ``history_rows`` and are read twice; pass a written table."""
     tracked, order = list(tracked), list(order)
     order_cols = [F.asc_nulls_first(c) for c in order]
-    with_prev = previous_row(rows, [key], order_cols, order, tracked,
-                             _chunk(order, chunk_seconds))
+    with_prev = previous_row(rows, [key], order_cols, order, tracked, F.col("chunk"))
     changed = None
     for c in tracked:
         diff = ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
         changed = diff if changed is None else (changed | diff)
     return with_prev.where(~F.col("has_prev") | changed).select(
-        key, *order, *tracked, F.col(order[0]).alias("valid_from"))
+        key, *order, *tracked, F.col(order[0]).alias("valid_from"), "chunk")
 
 
 def number_versions(starts: DataFrame, key: str = "dbn", tracked=TRACKED,
-                    order=HISTORY_ORDER, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+                    order=HISTORY_ORDER) -> DataFrame:
     """Number versions from 1 per key; each is valid until the next one's start.
-    Reads ``starts`` twice; pass a written table."""
+    ``starts`` keep the chunks of ``history_rows`` and are read twice; pass a written
+    table."""
     tracked, order = list(tracked), list(order)
     order_cols = [F.asc_nulls_first(c) for c in order]
-    numbered = number_and_next(starts, [key], order_cols, order, "valid_from",
-                               _chunk(order, chunk_seconds))
+    numbered = number_and_next(starts, [key], order_cols, order, "valid_from", F.col("chunk"))
     return numbered.select(
         key, F.col("seq").alias("version"), *tracked, "valid_from",
         F.col("next_valid_from").alias("valid_to"), F.col("is_last").alias("is_current"))
 
 
-def attribute_history(silver: DataFrame, key: str = "dbn", tracked=TRACKED,
-                      order=HISTORY_ORDER, chunk_seconds: int = DAY_SECONDS) -> DataFrame:
+def attribute_history(silver: DataFrame, materialize: Callable[[DataFrame], DataFrame],
+                      key: str = "dbn", tracked=TRACKED, order=HISTORY_ORDER,
+                      partitions: int | None = None) -> DataFrame:
     """One row per version of a school's tracked attributes (type-2 history).
 
     A version starts at a key's first row and wherever the tracked values change; it
-    is valid from its first row's update time until the next version's. Rows are
-    chunked by update day, so a school with most of the records still spreads over
-    many tasks. Each step reads its input twice: jobs write the inputs first (see
-    ``history_rows``, ``version_starts``, ``number_versions``).
+    is valid from its first row's update time until the next version's. Every step
+    works on balanced chunks of each school's rows (see ``history_rows``) and carries
+    state between chunks through one summary row per chunk, so no task holds a whole
+    school. ``materialize`` writes a step's output and returns it read back (a layer
+    write or ``DataFrame.checkpoint``); the rows and the version starts go through it.
     """
-    rows = history_rows(silver, key, tracked, order)
-    starts = version_starts(rows, key, tracked, order, chunk_seconds)
-    return number_versions(starts, key, tracked, order, chunk_seconds)
+    rows = materialize(history_rows(silver, key, tracked, order, partitions=partitions))
+    starts = materialize(version_starts(rows, key, tracked, order))
+    return number_versions(starts, key, tracked, order)
 
 
 def late_records(records: DataFrame, delay_seconds: int = 600,

@@ -162,10 +162,10 @@ def approx_school_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of school name, district and borough, written as a table."""
     store = new_store(spark, "school_history")
-    rows = store.write(history.history_rows(Inputs(spark, data_dir).silver()),
-                       "work", "history_rows")
-    starts = store.write(history.version_starts(rows), "work", "version_starts")
-    return store.write(history.number_versions(starts), "gold", "school_history")
+    steps = iter(("history_rows", "version_starts"))
+    versions = history.attribute_history(Inputs(spark, data_dir).silver(),
+                                         lambda df: store.write(df, "work", next(steps)))
+    return store.write(versions, "gold", "school_history")
 
 
 def late_record_report(spark: SparkSession, data_dir: str, delay_minutes: int = 10

@@ -119,9 +119,11 @@ def null_first(value):
     return (value is not None, value)
 
 
-def test_history_matches_sequential_scan(spark, data_root):
+@pytest.mark.parametrize("partitions", [1, 7, 64])
+def test_history_matches_sequential_scan(spark, data_root, partitions):
     silver = Inputs(spark, f"{data_root}/odd").silver()
-    got = history.attribute_history(silver, chunk_seconds=3600).collect()
+    got = history.attribute_history(silver, lambda df: df.checkpoint(),
+                                    partitions=partitions).collect()
     rows = [r for r in silver.select("dbn", "updated_at", "event_ts", "kafka_partition",
                                      "kafka_offset", "school_name", "district_number",
                                      "borough").collect()
@@ -166,3 +168,34 @@ def test_distributed_numbering_matches_a_sort(spark, scratch_dir):
     expected = sorted({(y, b) for y, b in rows}, key=lambda t: (-t[0], t[1] is None, t[1] or ""))
     assert [(r.year, r.borough) for r in got.orderBy("position").collect()] == expected
     assert [r.position for r in got.orderBy("position").collect()] == list(range(1, len(expected) + 1))
+
+
+def test_history_of_a_hot_school_with_copies(spark):
+    import datetime as dt
+
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(600):
+        # One school holds most records; many share one update time, as republished
+        # records do, and every fifth record also lands three more times as copies.
+        dbn = "01M000001" if i % 10 else f"02K{i:06d}"
+        updated = base + dt.timedelta(hours=i // 200)
+        name = f"School {i // 45}" if i % 13 else None
+        row = (dbn, updated, base + dt.timedelta(seconds=i), 0, i, name, 1, "manhattan")
+        rows += [row] * (4 if i % 5 == 0 else 1)
+    silver = spark.createDataFrame(
+        rows, "dbn string, updated_at timestamp, event_ts timestamp, kafka_partition int, "
+              "kafka_offset long, school_name string, district_number int, borough string")
+    got = history.attribute_history(silver, lambda df: df.checkpoint(), partitions=16).collect()
+    expected = []
+    for dbn in sorted({r[0] for r in rows}):
+        own = sorted({r for r in rows if r[0] == dbn}, key=lambda r: (r[1], r[2], r[3], r[4]))
+        versions, prev = [], object()
+        for r in own:
+            if r[5:] != prev:
+                versions.append((r[5:], r[1]))
+            prev = r[5:]
+        for i, (attrs, start) in enumerate(versions):
+            end = versions[i + 1][1] if i + 1 < len(versions) else None
+            expected.append((dbn, i + 1, *attrs, start, end, i + 1 == len(versions)))
+    assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
