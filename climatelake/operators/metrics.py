@@ -121,11 +121,26 @@ def _valid_rate_rows(snapshot: DataFrame, rate: str) -> DataFrame:
 
 def percentile_in_district(snapshot: DataFrame, rate: str = "student") -> DataFrame:
     """Each school's rate percentile within its district: (rank - 1) / (n - 1), ties
-    sharing the lower rank, 0 for a district of one school."""
-    w = Window.partitionBy("district_number").orderBy(_rate(rate))
-    return _valid_rate_rows(snapshot, rate).select(
-        "dbn", "district_number", F.col(_rate(rate)).alias("rate"),
-        F.percent_rank().over(w).alias("percentile"))
+    sharing the lower rank, 0 for a district of one school.
+
+    A school's rank is one plus the number of schools of its district with a lower
+    rate, so the ordered window runs over the distinct rates of each district (counted
+    map-side first), not over its schools: a district holding most schools is still a
+    small window. The ranks join back on (district, rate).
+    """
+    rows = _valid_rate_rows(snapshot, rate).select(
+        "dbn", "district_number", F.col(_rate(rate)).alias("rate"))
+    counts = rows.groupBy("district_number", "rate").agg(F.count("*").alias("_n"))
+    lower = Window.partitionBy("district_number").orderBy("rate").rowsBetween(
+        Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("district_number")
+    ranks = counts.select("district_number", "rate",
+                          F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_lower"),
+                          F.sum("_n").over(whole).alias("_total"))
+    percentile = F.when(F.col("_total") == 1, F.lit(0.0)).otherwise(
+        F.col("_lower") / (F.col("_total") - 1))
+    return rows.join(ranks, ["district_number", "rate"]).select(
+        "dbn", "district_number", "rate", percentile.alias("percentile"))
 
 
 def school_leaderboard(snapshot: DataFrame, rate: str = "student", k: int = 10) -> DataFrame:
