@@ -143,6 +143,32 @@ def percentile_in_district(snapshot: DataFrame, rate: str = "student") -> DataFr
         "dbn", "district_number", "rate", percentile.alias("percentile"))
 
 
+def rate_outliers(snapshot: DataFrame, rate: str = "student", threshold: float = 2.0
+                  ) -> DataFrame:
+    """Schools whose rate lies more than ``threshold`` population standard deviations
+    from their district's mean rate, with the district's mean, deviation and size.
+
+    District statistics are one map-side combined aggregate (exact decimal sums of the
+    rates and of their squares, so they do not depend on partitioning); the result has
+    one row per district of a two-digit code, at most 100 rows, and is broadcast to the
+    schools. Districts whose schools share one rate (deviation 0) have no outliers.
+    """
+    rows = _valid_rate_rows(snapshot, rate).select(
+        "dbn", "school_name", "district_number", F.col(_rate(rate)).alias("rate"))
+    stats = rows.groupBy("district_number").agg(
+        F.count("*").alias("district_schools"),
+        exact_mean("rate").alias("district_mean"),
+        exact_mean(F.col("rate") * F.col("rate")).alias("_mean_square"))
+    variance = F.col("_mean_square") - F.col("district_mean") * F.col("district_mean")
+    stats = stats.select("district_number", "district_schools", "district_mean",
+                         F.sqrt(F.greatest(variance, F.lit(0.0))).alias("district_stddev"))
+    z = (F.col("rate") - F.col("district_mean")) / F.col("district_stddev")
+    scored = rows.join(F.broadcast(stats), "district_number").withColumn("z_score", z)
+    return scored.where((F.col("district_stddev") > 0) & (F.abs("z_score") > threshold)).select(
+        "dbn", "school_name", "district_number", "rate", "district_mean", "district_stddev",
+        "district_schools", "z_score")
+
+
 def school_leaderboard(snapshot: DataFrame, rate: str = "student", k: int = 10) -> DataFrame:
     """Per district the ``k`` highest and ``k`` lowest rates, ties by school code.
 

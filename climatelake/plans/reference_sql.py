@@ -505,6 +505,27 @@ SELECT district_number, month, count(*) AS records,
        (count(*) - count(reason)) / count(*) AS complete_share
 FROM g GROUP BY district_number, month"""
 
+# Schools more than two population standard deviations from their district's mean
+# student rate.
+RATE_OUTLIERS_SQL = f"""WITH {SILVER_CTE},
+rates AS (
+  SELECT dbn, school_name, district_number, student_response_rate AS rate FROM snapshot
+  WHERE district_number IS NOT NULL AND student_response_rate IS NOT NULL
+    AND NOT isnan(student_response_rate)),
+stats AS (
+  SELECT district_number, count(*) AS district_schools, {_mean("rate")} AS district_mean,
+         {_mean("(rate * rate)")} AS mean_square
+  FROM rates GROUP BY district_number),
+scored AS (
+  SELECT r.dbn, r.school_name, r.district_number, r.rate, s.district_mean,
+         sqrt(greatest(s.mean_square - s.district_mean * s.district_mean, 0.0)) AS district_stddev,
+         s.district_schools
+  FROM rates r JOIN stats s USING (district_number))
+SELECT dbn, school_name, district_number, rate, district_mean, district_stddev, district_schools,
+       (rate - district_mean) / district_stddev AS z_score
+FROM scored
+WHERE district_stddev > 0 AND abs((rate - district_mean) / district_stddev) > 2.0"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -544,4 +565,5 @@ REFERENCE_SQL = {
     "hash_embeddings": HASH_EMBEDDINGS_SQL,
     "district_vulnerability_profile": DISTRICT_VULNERABILITY_PROFILE_SQL,
     "survey_completeness": SURVEY_COMPLETENESS_SQL,
+    "rate_outliers": RATE_OUTLIERS_SQL,
 }

@@ -111,6 +111,12 @@ def percentile_in_district(spark: SparkSession, data_dir: str, rate: str = "stud
     return metrics.percentile_in_district(Inputs(spark, data_dir).snapshot(), rate)
 
 
+def rate_outliers(spark: SparkSession, data_dir: str, rate: str = "student",
+                  threshold: float = 2.0) -> DataFrame:
+    """Schools far from their district's mean rate: the outliers of the school bar chart."""
+    return metrics.rate_outliers(Inputs(spark, data_dir).snapshot(), rate, threshold)
+
+
 def district_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Districts ranked on each district metric, highest first."""
     return metrics.district_rank(metrics.district_metrics(Inputs(spark, data_dir).snapshot()))

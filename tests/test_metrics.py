@@ -199,3 +199,34 @@ def test_history_of_a_hot_school_with_copies(spark):
             end = versions[i + 1][1] if i + 1 < len(versions) else None
             expected.append((dbn, i + 1, *attrs, start, end, i + 1 == len(versions)))
     assert sorted(map(tuple, got), key=str) == sorted(expected, key=str)
+
+
+def test_rate_outliers_match_brute_force(spark):
+    import statistics
+
+    rows = []
+    for i in range(40):
+        rows.append((f"01M{i:06d}", f"S{i}", 1, 0.5 + 0.01 * (i % 5)))
+    rows.append(("01M999999", "Far", 1, 0.05))
+    rows += [("02K000001", "Alone", 2, 0.9)]
+    rows += [(f"03Q{i:06d}", "Same", 3, 0.7) for i in range(6)]
+    # Rows a snapshot can hold that must be left out: NULL or NaN rates, no district.
+    rows += [("04X000001", "Null rate", 4, None), ("04X000002", "NaN rate", 4, float("nan")),
+             ("99", "No district", None, 0.0)]
+    snap = spark.createDataFrame(
+        [(d, n, "manhattan", k, r, r, r) for d, n, k, r in rows],
+        "dbn string, school_name string, borough string, district_number int, "
+        "student_response_rate double, teacher_response_rate double, parent_response_rate double")
+    got = {r.dbn: r for r in metrics.rate_outliers(snap).collect()}
+    expected = {}
+    valid = [r for r in rows if r[2] is not None and r[3] is not None and not math.isnan(r[3])]
+    for district in {r[2] for r in valid}:
+        rates = [r[3] for r in valid if r[2] == district]
+        mean, sd = statistics.fmean(rates), statistics.pstdev(rates)
+        for d, _, _, rate in (r for r in valid if r[2] == district):
+            if sd > 0 and abs(rate - mean) / sd > 2.0:
+                expected[d] = (rate - mean) / sd
+    assert set(got) == set(expected) == {"01M999999"}
+    for d, z in expected.items():
+        assert math.isclose(got[d].z_score, z, rel_tol=1e-9)
+        assert got[d].district_schools == 41
