@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climatelake.operators import metrics, tracts
 from climatelake.plans.inputs import Inputs, new_store
@@ -22,7 +23,12 @@ def vulnerability_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = store.write(tracts.enrich_tracts(bronze), "silver", "svi_tracts")
     tract_table = store.write(tracts.tract_vulnerability(silver), "gold", "tract_vulnerability")
     gold = tracts.school_vulnerability(inputs.yearly_scores(), tract_table)
-    return store.write(gold, "gold", "school_vulnerability")
+    # Partitioned by year, so the one-year metric queries read only that year's folder;
+    # the rebalance lets adaptive execution split a large year into well-sized files.
+    written = store.write(gold.hint("rebalance", "year"), "gold", "school_vulnerability",
+                          partition_by=["year"])
+    return written.select(*[F.col(c).cast("int").alias(c) if c == "year" else F.col(c)
+                            for c in gold.columns])
 
 
 def climate_by_bucket(spark: SparkSession, data_dir: str, year: int = 2024,

@@ -159,3 +159,10 @@ def test_search_honours_k(spark, data_root):
     hits = retrieval_jobs.nearest_documents(spark, f"{data_root}/sf0.001", k=3)
     per_request = hits.groupBy("request_id").agg(F.max("rank").alias("m"), F.count("*").alias("n"))
     assert all(r.m == r.n == 3 for r in per_request.collect())
+
+
+def test_one_year_metrics_read_one_year_folder(spark, data_root):
+    df = vulnerability.climate_by_bucket(spark, f"{data_root}/sf0.001", year=2024)
+    scan = [line for line in _plan(df).splitlines() if "FileScan" in line][0]
+    filters = re.search(r"PartitionFilters: \[([^]]*)\]", scan).group(1)
+    assert "year" in filters and "= 2024" in filters
