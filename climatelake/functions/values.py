@@ -99,22 +99,35 @@ def decimal_text(value: Column | str, scale: int) -> Column:
     return _col(value).try_cast(f"decimal(38,{scale})").cast("string")
 
 
-def _plain_from_scientific(value: Column) -> Column:
-    """Rewrite the JVM's scientific text of a double ('-1.25E-10') without exponent."""
-    text = value.cast("string")
-    pattern = r"^(-?)([0-9]+)\.([0-9]+)E(-?[0-9]+)$"
+def _plain_text(text: Column) -> Column:
+    pattern = r"^(-?)([0-9]+)(?:\.([0-9]*))?[eE]([+-]?[0-9]+)$"
     sign = F.regexp_extract(text, pattern, 1)
     whole = F.regexp_extract(text, pattern, 2)
     digits = F.regexp_replace(F.concat(whole, F.regexp_extract(text, pattern, 3)), "0+$", "")
     digits = F.when(digits == "", F.lit("0")).otherwise(digits)
     point = F.length(whole) + F.regexp_extract(text, pattern, 4).cast("int")
     size = F.length(digits)
-    plain = (F.when(point <= 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-             .when(point >= size, F.concat(sign, digits, F.repeat(F.lit("0"), point - size),
-                                            F.lit(".0")))
-             .otherwise(F.concat(sign, F.substr(digits, F.lit(1), point), F.lit("."),
-                                 F.substr(digits, point + 1, size - point))))
-    return F.when(text.contains("E"), plain).otherwise(text)
+    return (F.when(point <= 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+            .when(point >= size, F.concat(sign, digits, F.repeat(F.lit("0"), point - size),
+                                           F.lit(".0")))
+            .otherwise(F.concat(sign, F.substr(digits, F.lit(1), point), F.lit("."),
+                                F.substr(digits, point + 1, size - point))))
+
+
+def _plain_from_scientific(text: Column) -> Column:
+    """Rewrite scientific text ('-1.25E-10', '5e-324') without an exponent. The text is
+    bound once as a lambda argument, so it is computed once however often it is used."""
+    return F.get(F.transform(F.array(text), _plain_text), 0)
+
+
+def _shortest_scientific(c: Column) -> Column:
+    """Scientific text of a double with the fewest significant digits (1 to 17) that
+    reads back to the same double. The JVM's own double text is not always the
+    shortest (it prints 4.9E-324 for 5e-324), so each digit count is tried in turn;
+    17 digits always read back."""
+    texts = F.transform(F.sequence(F.lit(0), F.lit(16)), lambda p: F.printf(
+        F.concat(F.lit("%."), p.cast("string"), F.lit("e")), c))
+    return F.get(F.filter(texts, lambda t: t.cast("double") == c), 0)
 
 
 def shortest_decimal_text(value: Column | str, max_scale: int = 24) -> Column:
@@ -128,7 +141,7 @@ def shortest_decimal_text(value: Column | str, max_scale: int = 24) -> Column:
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(c), F.lit("nan"))
             .when(c.cast("string") == "-0.0", F.lit("-0.0"))
-            .otherwise(F.coalesce(*options, _plain_from_scientific(c))))
+            .otherwise(F.coalesce(*options, _plain_from_scientific(_shortest_scientific(c)))))
 
 
 def response_rate(responses: Column | str, eligible: Column | str) -> Column:
