@@ -41,10 +41,13 @@ def index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild documents, hash-embed them and upsert them by id into the index; the new
     index is written to a new folder and returned."""
     inputs = Inputs(spark, data_dir)
+    store = new_store(spark, "index_refresh")
     docs = _corpus(inputs)
-    rows = vectors.index_rows(docs, vectors.hash_embeddings(docs), inputs.clock)
+    # Written once: the repeated-id check and the upsert both read this copy.
+    rows = store.write(vectors.index_rows(docs, vectors.hash_embeddings(docs), inputs.clock),
+                       "work", "index_rows")
     updated = vectors.index_upsert(inputs.table("doc_vectors"), rows)
-    return new_store(spark, "index_refresh").write(updated, "index", "doc_vectors")
+    return store.write(updated, "index", "doc_vectors")
 
 
 def _hits(inputs: Inputs, k: int = vectors.DEFAULT_K) -> DataFrame:
