@@ -526,6 +526,92 @@ SELECT dbn, school_name, district_number, rate, district_mean, district_stddev,
 FROM scored
 WHERE district_stddev > 0 AND abs((rate - district_mean) / district_stddev) > 2.0"""
 
+# Type-2 history per school: a version starts at the first row and wherever name,
+# district or borough differ from the previous row (NULL equal to NULL).
+SCHOOL_HISTORY_SQL = f"""WITH {SILVER_CTE},
+h AS (
+  SELECT dbn, updated_at, event_ts, kafka_partition, kafka_offset, school_name,
+         district_number, borough, row_number() OVER w AS rn,
+         lag(school_name) OVER w AS p_name, lag(district_number) OVER w AS p_district,
+         lag(borough) OVER w AS p_borough
+  FROM silver WHERE dbn IS NOT NULL AND updated_at IS NOT NULL
+  WINDOW w AS (PARTITION BY dbn ORDER BY updated_at ASC NULLS FIRST, event_ts ASC NULLS FIRST,
+               kafka_partition ASC NULLS FIRST, kafka_offset ASC NULLS FIRST)),
+starts AS (
+  SELECT * FROM h
+  WHERE rn = 1 OR school_name IS DISTINCT FROM p_name
+     OR district_number IS DISTINCT FROM p_district OR borough IS DISTINCT FROM p_borough)
+SELECT dbn, CAST(row_number() OVER v AS INTEGER) AS version, school_name, district_number,
+       borough, updated_at AS valid_from, lead(updated_at) OVER v AS valid_to,
+       row_number() OVER v = count(*) OVER (PARTITION BY dbn) AS is_current
+FROM starts
+WINDOW v AS (PARTITION BY dbn ORDER BY updated_at ASC NULLS FIRST, event_ts ASC NULLS FIRST,
+             kafka_partition ASC NULLS FIRST, kafka_offset ASC NULLS FIRST)"""
+
+# The eight index documents nearest to each request's hash-embedded question, by exact
+# squared Euclidean distance, ties by id.
+NEAREST_DOCUMENTS_SQL = """WITH q AS (
+  SELECT request_id,
+         list_transform(range(64), lambda i: ('0x' || substr(sha256(question), (i % 32) * 2 + 1, 2))::INTEGER
+                        / 255 * 2 - 1) AS v
+  FROM rag_requests WHERE question IS NOT NULL
+), d AS (
+  SELECT id, CAST(embedding AS DOUBLE[]) AS e, metadata.source_type AS source_type,
+         metadata.source_id AS source_id, text
+  FROM doc_vectors
+), scored AS (
+  SELECT q.request_id, d.id, d.source_type, d.source_id, d.text,
+         list_sum(list_transform(range(1, len(d.e) + 1),
+                                 lambda i: (q.v[i] - d.e[i]) * (q.v[i] - d.e[i]))) AS distance
+  FROM q CROSS JOIN d
+)
+SELECT request_id, CAST(rank AS INTEGER) AS rank, id, source_type, source_id, text, distance
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY distance, id) AS rank
+      FROM scored)
+WHERE rank <= 8"""
+
+# Each hit as a citation in rank order.
+REQUEST_CITATIONS_SQL = f"""WITH hits AS ({NEAREST_DOCUMENTS_SQL})
+SELECT request_id, rank,
+       coalesce(id, CASE WHEN source_id IS NULL OR source_id = '' THEN 'unknown' ELSE source_id END)
+         AS citation_id,
+       coalesce(source_type, 'unknown') AS source_type,
+       CASE WHEN source_id = '' THEN NULL ELSE source_id END AS source_id
+FROM hits"""
+
+# Each request's hits as tagged context lines in rank order.
+REQUEST_CONTEXT_SQL = f"""WITH hits AS ({NEAREST_DOCUMENTS_SQL}), lines AS (
+  SELECT request_id,
+         string_agg('- [' || CASE WHEN lower(source_type) IN ('climate_question', 'climate_metric',
+                                                             'svi_definition', 'svi_tract')
+                                  THEN upper(source_type) ELSE 'CONTEXT' END
+                    || CASE WHEN source_id IS NULL OR source_id = '' THEN '' ELSE ' ' || source_id END
+                    || '] ' || coalesce(text, ''), chr(10) ORDER BY rank) AS context
+  FROM hits GROUP BY request_id)
+SELECT r.request_id, coalesce(l.context, '[no semantic context found]') AS context
+FROM rag_requests r LEFT JOIN lines l USING (request_id)"""
+
+# Survey records set aside: not a JSON object, or missing a required field.
+SURVEY_QUARANTINE_SQL = """WITH r AS (
+  SELECT "partition" AS kafka_partition, "offset" AS kafka_offset, TRY(decode(value)) AS v
+  FROM survey_messages WHERE topic = 'survey-responses'
+), o AS (
+  SELECT kafka_partition, kafka_offset,
+         CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j FROM r
+), f AS (
+  SELECT kafka_partition, kafka_offset, j,
+    CASE WHEN j IS NULL THEN []::VARCHAR[] ELSE
+    list_filter(['dbn', 'school_name', 'total_parent_response_rate',
+                 'total_teacher_response_rate', 'total_student_response_rate'],
+      lambda k: coalesce(CASE json_type(j, '$.' || k) WHEN 'VARCHAR' THEN json_extract_string(j, '$.' || k)
+                      WHEN 'NULL' THEN NULL ELSE json_extract(j, '$.' || k)::VARCHAR END, '') IN ('', 'NULL'))
+    END AS missing
+  FROM o)
+SELECT DISTINCT kafka_partition, kafka_offset,
+       CASE WHEN j IS NULL THEN 'unparsable' ELSE 'missing_fields' END AS reason,
+       missing AS missing_fields
+FROM f WHERE j IS NULL OR len(missing) > 0"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -566,4 +652,9 @@ REFERENCE_SQL = {
     "district_vulnerability_profile": DISTRICT_VULNERABILITY_PROFILE_SQL,
     "survey_completeness": SURVEY_COMPLETENESS_SQL,
     "rate_outliers": RATE_OUTLIERS_SQL,
+    "school_history": SCHOOL_HISTORY_SQL,
+    "nearest_documents": NEAREST_DOCUMENTS_SQL,
+    "request_citations": REQUEST_CITATIONS_SQL,
+    "request_context": REQUEST_CONTEXT_SQL,
+    "survey_quarantine": SURVEY_QUARANTINE_SQL,
 }
