@@ -612,6 +612,32 @@ SELECT DISTINCT kafka_partition, kafka_offset,
        missing AS missing_fields
 FROM f WHERE j IS NULL OR len(missing) > 0"""
 
+# Every climate-score record typed, repeats included.
+SCORE_STREAM_LANDING_SQL = f"""WITH {YEARLY_SCORES_CTE}
+SELECT dbn, school_name, year, climate_score, borough, tract_fips FROM scores"""
+
+# District metric rows per request side: the primary district always, the other district
+# too for requests comparing two non-zero districts.
+COMPARE_DISTRICTS_SQL = f"""WITH {DISTRICT_METRICS_CTE}, sides AS (
+  SELECT request_id, 'primary' AS side, district_id FROM rag_requests
+  UNION ALL
+  SELECT request_id, 'comparison', other_district_id FROM rag_requests
+  WHERE lower(mode) = 'compare_districts' AND district_id IS NOT NULL AND district_id <> 0
+    AND other_district_id IS NOT NULL AND other_district_id <> 0
+), asked AS (
+  SELECT * FROM sides WHERE district_id IS NOT NULL
+), rates AS (
+  SELECT a.request_id, a.side, a.district_id, m.ordinal, m.metric_name, m.value
+  FROM asked a JOIN metric_long m ON a.district_id = m.district_number
+  WHERE m.ordinal < 4 AND m.value IS NOT NULL
+), counts AS (
+  SELECT a.request_id, a.side, a.district_id, 4 AS ordinal,
+         'Number of Schools in Snapshot' AS metric_name, coalesce(m.value, 0.0) AS value
+  FROM asked a LEFT JOIN (SELECT * FROM metric_long WHERE ordinal = 4) m
+    ON a.district_id = m.district_number)
+SELECT request_id, side, district_id, CAST(ordinal AS INTEGER) AS ordinal, metric_name, value
+FROM (SELECT * FROM rates UNION ALL SELECT * FROM counts)"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -657,4 +683,8 @@ REFERENCE_SQL = {
     "request_citations": REQUEST_CITATIONS_SQL,
     "request_context": REQUEST_CONTEXT_SQL,
     "survey_quarantine": SURVEY_QUARANTINE_SQL,
+    "score_stream_landing": SCORE_STREAM_LANDING_SQL,
+    "compare_districts": COMPARE_DISTRICTS_SQL,
+    "stream_school_snapshot": SCHOOL_SNAPSHOT_SQL,
+    "stream_district_summary": DISTRICT_SUMMARY_SQL,
 }
