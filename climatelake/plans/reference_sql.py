@@ -638,6 +638,13 @@ COMPARE_DISTRICTS_SQL = f"""WITH {DISTRICT_METRICS_CTE}, sides AS (
 SELECT request_id, side, district_id, CAST(ordinal AS INTEGER) AS ordinal, metric_name, value
 FROM (SELECT * FROM rates UNION ALL SELECT * FROM counts)"""
 
+# The lightly typed survey table: every survey record with its school fields, record
+# time and parsed rates, repeats included.
+LIGHT_SURVEY_SQL = f"""WITH {SILVER_CTE}
+SELECT dbn, school_name, event_ts AS kafka_timestamp, parent_response_rate,
+       teacher_response_rate, student_response_rate
+FROM silver"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -687,4 +694,5 @@ REFERENCE_SQL = {
     "compare_districts": COMPARE_DISTRICTS_SQL,
     "stream_school_snapshot": SCHOOL_SNAPSHOT_SQL,
     "stream_district_summary": DISTRICT_SUMMARY_SQL,
+    "raw_and_light_streams": LIGHT_SURVEY_SQL,
 }
