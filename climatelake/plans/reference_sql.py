@@ -645,6 +645,12 @@ SELECT dbn, school_name, event_ts AS kafka_timestamp, parent_response_rate,
        teacher_response_rate, student_response_rate
 FROM silver"""
 
+# Rows loaded per dimension table: every input row, unchanged.
+DIMENSION_SEED_LOAD_SQL = """
+SELECT 'climate_questions' AS table_name, count(*) AS row_count FROM climate_questions
+UNION ALL SELECT 'climate_metrics', count(*) FROM climate_metrics
+UNION ALL SELECT 'svi_definitions', count(*) FROM svi_definitions"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -695,4 +701,5 @@ REFERENCE_SQL = {
     "stream_school_snapshot": SCHOOL_SNAPSHOT_SQL,
     "stream_district_summary": DISTRICT_SUMMARY_SQL,
     "raw_and_light_streams": LIGHT_SURVEY_SQL,
+    "dimension_seed_load": DIMENSION_SEED_LOAD_SQL,
 }
