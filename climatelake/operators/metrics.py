@@ -341,7 +341,7 @@ def school_tract_scores(yearly_scores: DataFrame, tracts: DataFrame) -> DataFram
     latest_tract = (yearly_scores.where(F.col("tract_fips").isNotNull())
                     .groupBy("dbn").agg(F.max(F.struct("year", "tract_fips")).alias("t"))
                     .select("dbn", F.col("t.tract_fips").alias("tract_fips")))
-    scores = tracts.groupBy("tract_fips").agg(F.avg("svi_overall_score").alias("svi_overall_score"))
+    scores = tracts.groupBy("tract_fips").agg(exact_mean("svi_overall_score").alias("svi_overall_score"))
     return latest_tract.join(scores, "tract_fips", "left").select("dbn", "tract_fips",
                                                                    "svi_overall_score")
 
@@ -353,14 +353,15 @@ def equity_scorecard(snapshot: DataFrame, yearly_scores: DataFrame,
 
     ``latest_climate`` is the mean score of the district's schools in its latest year;
     ``engagement`` the mean school engagement; ``equity_weighted_engagement`` the mean
-    engagement index. ``composite = equity_weighted_engagement * latest_climate / 5``
+    engagement index. Means are exact (``exact_mean``), so the composite and its rank do
+    not depend on partitioning. ``composite = equity_weighted_engagement * latest_climate / 5``
     puts the 1 to 5 climate scale on 0 to 1, and ``composite_rank`` orders districts by
     it, highest first.
     """
     rows = yearly_scores.withColumn("district_number", district_from_code("dbn")).where(
         F.col("district_number").isNotNull())
     climate_year = rows.groupBy("district_number", "year").agg(
-        F.avg("climate_score").alias("avg_climate"))
+        exact_mean("climate_score").alias("avg_climate"))
     latest_climate = climate_year.groupBy("district_number").agg(
         F.max(F.struct("year", "avg_climate")).alias("c")).select(
         "district_number", F.col("c.year").alias("latest_year"),
@@ -368,8 +369,8 @@ def equity_scorecard(snapshot: DataFrame, yearly_scores: DataFrame,
     engagement = (school_index.where(F.col("district_number").isNotNull())
                   .groupBy("district_number")
                   .agg(F.count("*").alias("school_count"),
-                       F.avg("engagement").alias("engagement"),
-                       F.avg("engagement_index").alias("equity_weighted_engagement")))
+                       exact_mean("engagement").alias("engagement"),
+                       exact_mean("engagement_index").alias("equity_weighted_engagement")))
     card = (engagement.join(latest_climate, "district_number", "full")
             .join(district_vulnerability.select("district_number", "avg_svi_overall_score"),
                   "district_number", "left"))

@@ -651,6 +651,69 @@ SELECT 'climate_questions' AS table_name, count(*) AS row_count FROM climate_que
 UNION ALL SELECT 'climate_metrics', count(*) FROM climate_metrics
 UNION ALL SELECT 'svi_definitions', count(*) FROM svi_definitions"""
 
+ENGAGEMENT_CTE = f"""{SCHOOL_VULNERABILITY_CTE}, {SILVER_CTE.strip()},
+latest_tract AS (
+  SELECT dbn, arg_max(tract_fips, year) AS tract_fips FROM yearly_scores
+  WHERE tract_fips IS NOT NULL GROUP BY dbn
+), tract_scores AS (
+  SELECT tract_fips, {_mean("svi_overall_score")} AS svi_overall_score
+  FROM tract_vulnerability GROUP BY tract_fips
+), school_tracts AS (
+  SELECT l.dbn, t.svi_overall_score FROM latest_tract l LEFT JOIN tract_scores t USING (tract_fips)
+), valid_rates AS (
+  SELECT dbn, district_number, borough,
+         list_filter([CASE WHEN student_response_rate BETWEEN 0 AND 1 AND NOT isnan(student_response_rate)
+                           THEN student_response_rate END,
+                      CASE WHEN teacher_response_rate BETWEEN 0 AND 1 AND NOT isnan(teacher_response_rate)
+                           THEN teacher_response_rate END,
+                      CASE WHEN parent_response_rate BETWEEN 0 AND 1 AND NOT isnan(parent_response_rate)
+                           THEN parent_response_rate END], lambda x: x IS NOT NULL) AS ok
+  FROM snapshot
+), school_index AS (
+  SELECT v.dbn, v.district_number, v.borough,
+         CASE WHEN len(v.ok) > 0 THEN list_sum(v.ok) / len(v.ok) END AS engagement,
+         CAST(len(v.ok) AS INTEGER) AS valid_rates, s.svi_overall_score,
+         (CASE WHEN len(v.ok) > 0 THEN list_sum(v.ok) / len(v.ok) END)
+           * (1.0 + coalesce(s.svi_overall_score, 0.0)) AS engagement_index
+  FROM valid_rates v LEFT JOIN school_tracts s USING (dbn)
+)"""
+
+# Engagement per school (mean of its valid rates) scaled by its tract's vulnerability.
+ENGAGEMENT_INDEX_SQL = f"""WITH {ENGAGEMENT_CTE}
+SELECT dbn, district_number, borough, engagement, valid_rates, svi_overall_score, engagement_index
+FROM school_index"""
+
+# District scorecard: latest-year climate, engagement, equity-weighted engagement and
+# tract vulnerability, with composite = equity-weighted engagement x climate / 5 and its rank.
+EQUITY_SCORECARD_SQL = f"""WITH {ENGAGEMENT_CTE}, climate_year AS (
+  SELECT district_number, year, {_mean("climate_score")} AS avg_climate
+  FROM (SELECT {_district("dbn")} AS district_number, year, climate_score FROM yearly_scores)
+  WHERE district_number IS NOT NULL GROUP BY district_number, year
+), latest_climate AS (
+  SELECT district_number, max(year) AS latest_year, arg_max(avg_climate, year) AS latest_climate
+  FROM climate_year GROUP BY district_number
+), engagement AS (
+  SELECT district_number, count(*) AS school_count, {_mean("engagement")} AS engagement,
+         {_mean("engagement_index")} AS equity_weighted_engagement
+  FROM school_index WHERE district_number IS NOT NULL GROUP BY district_number
+), area AS (
+  SELECT d.district_number, {_mean("t.svi_overall_score")} AS avg_svi_overall_score
+  FROM tract_vulnerability t JOIN tract_districts d ON t.tract_fips = d.tract_fips
+  GROUP BY d.district_number
+), card AS (
+  SELECT coalesce(e.district_number, c.district_number) AS district_number,
+         coalesce(e.school_count, 0) AS school_count, c.latest_year, c.latest_climate,
+         e.engagement, e.equity_weighted_engagement,
+         e.equity_weighted_engagement * c.latest_climate / 5.0 AS composite
+  FROM engagement e FULL JOIN latest_climate c ON e.district_number = c.district_number
+)
+SELECT card.district_number, school_count, latest_year, latest_climate, engagement,
+       equity_weighted_engagement, a.avg_svi_overall_score, composite,
+       CASE WHEN composite IS NOT NULL
+            THEN CAST(rank() OVER (ORDER BY composite DESC NULLS LAST, card.district_number ASC)
+                      AS INTEGER) END AS composite_rank
+FROM card LEFT JOIN area a ON card.district_number = a.district_number"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -702,4 +765,6 @@ REFERENCE_SQL = {
     "stream_district_summary": DISTRICT_SUMMARY_SQL,
     "raw_and_light_streams": LIGHT_SURVEY_SQL,
     "dimension_seed_load": DIMENSION_SEED_LOAD_SQL,
+    "engagement_index": ENGAGEMENT_INDEX_SQL,
+    "equity_scorecard": EQUITY_SCORECARD_SQL,
 }
