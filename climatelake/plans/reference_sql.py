@@ -714,6 +714,9 @@ SELECT card.district_number, school_count, latest_year, latest_climate, engageme
                       AS INTEGER) END AS composite_rank
 FROM card LEFT JOIN area a ON card.district_number = a.district_number"""
 
+# Latest yearly school scores left-joined to tract vulnerability.
+SCHOOL_VULNERABILITY_SQL = f"WITH {SCHOOL_VULNERABILITY_CTE} SELECT * FROM school_vulnerability"
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -767,4 +770,5 @@ REFERENCE_SQL = {
     "dimension_seed_load": DIMENSION_SEED_LOAD_SQL,
     "engagement_index": ENGAGEMENT_INDEX_SQL,
     "equity_scorecard": EQUITY_SCORECARD_SQL,
+    "vulnerability_refresh": SCHOOL_VULNERABILITY_SQL,
 }
