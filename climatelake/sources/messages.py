@@ -18,8 +18,15 @@ from climatelake.schemas import MESSAGE_SCHEMA
 def broker_options(bootstrap_servers: str, topic: str, *, starting_offsets: str = "latest",
                    security_protocol: str = "SASL_SSL", sasl_mechanism: str = "PLAIN",
                    jaas_config: str | None = None, group_id: str | None = None,
-                   fail_on_data_loss: bool = False) -> dict[str, str]:
-    """Connector options for one topic: SASL over TLS by default, tolerant of data loss."""
+                   fail_on_data_loss: bool = False, min_partitions: int | None = None,
+                   max_offsets_per_trigger: int | None = None) -> dict[str, str]:
+    """Connector options for one topic: SASL over TLS by default, tolerant of data loss.
+
+    ``min_partitions`` lets the connector split the offset range of one topic partition
+    over several tasks, so a partition holding most of the records is not read and
+    parsed by one task; ``max_offsets_per_trigger`` bounds the records of one
+    micro-batch (an ``availableNow`` drain then runs as several bounded batches).
+    """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
@@ -32,6 +39,10 @@ def broker_options(bootstrap_servers: str, topic: str, *, starting_offsets: str
         options["kafka.sasl.jaas.config"] = jaas_config
     if group_id:
         options["kafka.group.id"] = group_id
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return options
 
 
