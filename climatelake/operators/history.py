@@ -85,15 +85,21 @@ def attribute_history(silver: DataFrame, materialize: Callable[[DataFrame], Data
 
 
 def late_records(records: DataFrame, delay_seconds: int = 600,
-                 chunk_offsets: int = 1 << 16) -> DataFrame:
+                 chunk_offsets: int = 1 << 16,
+                 materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per (topic, partition): distinct records, late records and the greatest lateness.
 
     A record's lateness is the greatest timestamp among records with a smaller offset
     minus its own, or 0. Copies (same topic, partition, offset) count once. The running
-    maximum is computed in offset chunks, so a partition is never one task.
+    maximum is computed in offset chunks, so a partition is never one task. The
+    deduplicated records are read twice (rows and chunk summaries); ``materialize``
+    (a layer write or ``DataFrame.checkpoint``) writes them once so the records are
+    scanned and deduplicated once.
     """
     distinct = records.select("topic", "partition", "offset", "timestamp").dropDuplicates(
         ["topic", "partition", "offset"])
+    if materialize is not None:
+        distinct = materialize(distinct)
     chunk = F.floor(F.col("offset") / F.lit(chunk_offsets))
     with_max = running_max_before(
         distinct.withColumn("ts_micros", F.unix_micros("timestamp")),

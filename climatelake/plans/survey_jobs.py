@@ -177,7 +177,9 @@ def school_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_record_report(spark: SparkSession, data_dir: str, delay_minutes: int = 10
                        ) -> DataFrame:
     """How late records arrive per topic partition, against a deduplication delay."""
-    return history.late_records(Inputs(spark, data_dir).records(), delay_minutes * 60)
+    store = new_store(spark, "late_record_report")
+    return history.late_records(Inputs(spark, data_dir).records(), delay_minutes * 60,
+                                materialize=lambda df: store.write(df, "work", "records"))
 
 
 def republish_report(spark: SparkSession, data_dir: str) -> DataFrame:
