@@ -346,7 +346,7 @@ def school_tract_scores(yearly_scores: DataFrame, tracts: DataFrame) -> DataFram
                                                                    "svi_overall_score")
 
 
-def equity_scorecard(snapshot: DataFrame, yearly_scores: DataFrame,
+def equity_scorecard(yearly_scores: DataFrame,
                      district_vulnerability: DataFrame, school_index: DataFrame) -> DataFrame:
     """Per district: climate, engagement and vulnerability side by side, with a
     vulnerability-weighted composite and its rank.

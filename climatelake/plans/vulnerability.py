@@ -104,13 +104,14 @@ def engagement_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def equity_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """District scorecard of climate, engagement and vulnerability with a composite."""
     inputs = Inputs(spark, data_dir)
-    yearly = inputs.yearly_scores()
-    tract_rows = inputs.tracts()
-    snapshot = inputs.snapshot()
+    store = new_store(spark, "equity_scorecard")
+    # The scores and tracts feed two branches each; written once, they are parsed once.
+    yearly = store.write(inputs.yearly_scores(), "work", "yearly_scores")
+    tract_rows = store.write(inputs.tracts(), "work", "tract_vulnerability")
     school_index = metrics.engagement_index(
-        snapshot, metrics.school_tract_scores(yearly, tract_rows))
+        inputs.snapshot(), metrics.school_tract_scores(yearly, tract_rows))
     area = tracts.area_vulnerability(tract_rows, inputs.table("tract_districts"), "district")
-    return metrics.equity_scorecard(snapshot, yearly, area, school_index)
+    return metrics.equity_scorecard(yearly, area, school_index)
 
 
 
