@@ -67,7 +67,7 @@ def number_versions(starts: DataFrame, key: str = "dbn", tracked=TRACKED,
         F.col("next_valid_from").alias("valid_to"), F.col("is_last").alias("is_current"))
 
 
-def attribute_history(silver: DataFrame, materialize: Callable[[DataFrame], DataFrame],
+def attribute_history(silver: DataFrame, materialize: Callable[[DataFrame, str], DataFrame],
                       key: str = "dbn", tracked=TRACKED, order=HISTORY_ORDER,
                       partitions: int | None = None) -> DataFrame:
     """One row per version of a school's tracked attributes (type-2 history).
@@ -76,11 +76,13 @@ def attribute_history(silver: DataFrame, materialize: Callable[[DataFrame], Data
     is valid from its first row's update time until the next version's. Every step
     works on balanced chunks of each school's rows (see ``history_rows``) and carries
     state between chunks through one summary row per chunk, so no task holds a whole
-    school. ``materialize`` writes a step's output and returns it read back (a layer
-    write or ``DataFrame.checkpoint``); the rows and the version starts go through it.
+    school. ``materialize(df, name)`` writes a step's output and returns it read back
+    (a layer write or ``DataFrame.checkpoint``); the rows (``history_rows``) and the
+    version starts (``version_starts``) go through it.
     """
-    rows = materialize(history_rows(silver, key, tracked, order, partitions=partitions))
-    starts = materialize(version_starts(rows, key, tracked, order))
+    rows = materialize(history_rows(silver, key, tracked, order, partitions=partitions),
+                       "history_rows")
+    starts = materialize(version_starts(rows, key, tracked, order), "version_starts")
     return number_versions(starts, key, tracked, order)
 
 

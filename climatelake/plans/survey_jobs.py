@@ -168,9 +168,8 @@ def approx_school_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def school_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of school name, district and borough, written as a table."""
     store = new_store(spark, "school_history")
-    steps = iter(("history_rows", "version_starts"))
     versions = history.attribute_history(Inputs(spark, data_dir).silver(),
-                                         lambda df: store.write(df, "work", next(steps)))
+                                         lambda df, name: store.write(df, "work", name))
     return store.write(versions, "gold", "school_history")
 
 

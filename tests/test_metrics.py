@@ -122,7 +122,7 @@ def null_first(value):
 @pytest.mark.parametrize("partitions", [1, 7, 64])
 def test_history_matches_sequential_scan(spark, data_root, partitions):
     silver = Inputs(spark, f"{data_root}/odd").silver()
-    got = history.attribute_history(silver, lambda df: df.checkpoint(),
+    got = history.attribute_history(silver, lambda df, name: df.checkpoint(),
                                     partitions=partitions).collect()
     rows = [r for r in silver.select("dbn", "updated_at", "event_ts", "kafka_partition",
                                      "kafka_offset", "school_name", "district_number",
@@ -186,7 +186,7 @@ def test_history_of_a_hot_school_with_copies(spark):
     silver = spark.createDataFrame(
         rows, "dbn string, updated_at timestamp, event_ts timestamp, kafka_partition int, "
               "kafka_offset long, school_name string, district_number int, borough string")
-    got = history.attribute_history(silver, lambda df: df.checkpoint(), partitions=16).collect()
+    got = history.attribute_history(silver, lambda df, name: df.checkpoint(), partitions=16).collect()
     expected = []
     for dbn in sorted({r[0] for r in rows}):
         own = sorted({r for r in rows if r[0] == dbn}, key=lambda r: (r[1], r[2], r[3], r[4]))
