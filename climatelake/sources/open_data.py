@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -28,12 +29,14 @@ VIEW_DOCUMENT = StructType([
 
 
 def _object_record(element: Column) -> Column:
-    """An object's fields as a map of text values (JSON text for non-strings)."""
-    keys = F.array_distinct(F.json_object_keys(element))
-    keys = F.filter(keys, lambda k: ~k.contains("'"))
-    values = F.transform(keys, lambda k: F.call_function(
-        "get_json_object", element, F.concat(F.lit("$['"), k, F.lit("']"))))
-    return F.map_from_arrays(keys, values)
+    """An object's fields as a map of text values (JSON text for non-strings, NULL for
+    null); a repeated name keeps the later value, as in the positional rows."""
+    entries = F.map_entries(F.from_json(element, MapType(StringType(), StringType())))
+    n = F.size(entries)
+    kept = F.filter(entries, lambda x, i: ~F.exists(
+        F.slice(entries, i + 2, F.greatest(n - i - 1, F.lit(0))),
+        lambda y: y["key"] == x["key"]))
+    return F.map_from_entries(kept)
 
 
 def _positional_record(names: Column, row: Column) -> Column:

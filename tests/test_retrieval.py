@@ -141,6 +141,9 @@ def test_open_data_rows_match_json_reading(spark, data_root):
         (9002, '[{"dbn":"05M005","total_parent_response_rate":0.5,"school_name":null}]'),
         (9003, "<html><body>Service unavailable</body></html>"),
         (9004, '{"error": true, "message": "rate limited"}'),
+        # A quote in a name, a repeated name, a nested value and a non-object element.
+        (9005, '[{"dbn":"06M006","it\'s":"q","k":1,"k":2,"nested":{"a":[1,2]}}, 7, '
+               '{"school_name":"S"}]'),
     ]
     docs = spark.read.parquet(f"{data_root}/sf0.01/open_data_docs.parquet").select("doc_id", "body")
     docs = docs.unionByName(spark.createDataFrame(extra, "doc_id bigint, body string"))
@@ -163,6 +166,8 @@ def test_open_data_rows_match_json_reading(spark, data_root):
     assert got[(9001, 0)][1] == ["school_name", "total_parent_response_rate",
                                  "total_teacher_response_rate", "total_student_response_rate"]
     assert got[(9002, 0)][0]["total_parent_response_rate"] == "0.5"
+    assert got[(9005, 0)][0]["it's"] == "q" and got[(9005, 0)][0]["k"] == "2"
+    assert (9005, 1) not in got and got[(9005, 2)][0] == {"school_name": "S"}
     assert got[(9002, 0)][1][0] == "school_name"
 
 
