@@ -1,7 +1,9 @@
-"""Request-level answer assembly on small hand-built tables with odd rows."""
+"""Request-level answer assembly: hand-built tables with odd rows, and whole input tables
+against a plain rendering of the same rules."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from climatelake.operators import answers
@@ -135,3 +137,46 @@ def test_generation_errors_stay_per_request(spark):
     rows = {r.request_id: r for r in answers.generate_answers(prompts, factory).collect()}
     assert rows[1].answer_text == "" and rows[1].error is None
     assert rows[2].answer_text is None and "service unavailable" in rows[2].error
+
+
+def _number_text(ordinal, value):
+    """A metric value as the text rule states it, from Python's shortest repr."""
+    import math
+    from decimal import Decimal
+
+    if ordinal == 4:
+        return str(int(value))
+    if math.isnan(value):
+        return "nan"
+    text = format(Decimal(repr(value)), "f")
+    return text if "." in text else text + ".0"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_metrics_text_matches_a_plain_rendering(spark, data_root, folder):
+    from climatelake.plans import retrieval_jobs
+
+    path = f"{data_root}/{folder}"
+    requests = {r.request_id: r for r in spark.read.parquet(f"{path}/rag_requests.parquet")
+                .select("request_id", "district_id", "other_district_id").collect()}
+    sides = {}
+    for r in retrieval_jobs.compare_districts(spark, path).collect():
+        sides.setdefault((r.request_id, r.side), []).append((r.ordinal, r.metric_name, r.value))
+    got = {r.request_id: r.metrics for r in
+           retrieval_jobs.request_metrics_text(spark, path).collect()}
+    assert got.keys() == requests.keys()
+
+    def lines(key):
+        return "\n".join(f"- {name}: {_number_text(o, v)} (source=school_snapshot)"
+                         for o, name, v in sorted(sides.get(key, [])))
+
+    for rid, req in requests.items():
+        primary, comparison = lines((rid, "primary")), lines((rid, "comparison"))
+        if (rid, "comparison") in sides:
+            expected = (f"Primary district metrics (district_id={req.district_id}):\n"
+                        f"{primary or '[no metrics for primary district]'}\n\n"
+                        f"Comparison district metrics (district_id={req.other_district_id}):\n"
+                        f"{comparison}")
+        else:
+            expected = primary or "[no numeric climate metrics found]"
+        assert got[rid] == expected, rid
