@@ -180,3 +180,29 @@ def test_metrics_text_matches_a_plain_rendering(spark, data_root, folder):
         else:
             expected = primary or "[no numeric climate metrics found]"
         assert got[rid] == expected, rid
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_prompts_of_whole_tables_follow_the_template_rule(spark, data_root, folder):
+    from climatelake.plans import retrieval_jobs
+
+    path = f"{data_root}/{folder}"
+    modes = {r.request_id: (r.mode, r.question) for r in
+             spark.read.parquet(f"{path}/rag_requests.parquet").collect()}
+    context = {r.request_id: r.context for r in
+               retrieval_jobs.request_context(spark, path).collect()}
+    metrics = {r.request_id: r.metrics for r in
+               retrieval_jobs.request_metrics_text(spark, path).collect()}
+    rows = {r.request_id: r for r in retrieval_jobs.request_prompts(spark, path).collect()}
+    assert rows.keys() == modes.keys()
+    known = {"explain_metric", "explain_question", "compare_districts"}
+    for rid, (mode, question) in modes.items():
+        lowered = (mode or "").lower() or "district_risk_overview"
+        r = rows[rid]
+        assert r.template == (lowered if lowered in known else "district_risk_overview")
+        assert r.question == question and r.context == context[rid]
+        assert r.metrics == (metrics[rid] or "[no metrics available]")
+        at = r.prompt.index(r.context)
+        assert r.prompt.index(r.metrics, at + len(r.context)) > at
+        if question is not None:
+            assert r.prompt.index(question) < at
