@@ -717,6 +717,55 @@ FROM card LEFT JOIN area a ON card.district_number = a.district_number"""
 # Latest yearly school scores left-joined to tract vulnerability.
 SCHOOL_VULNERABILITY_SQL = f"WITH {SCHOOL_VULNERABILITY_CTE} SELECT * FROM school_vulnerability"
 
+# Open-data records: one per object of an array body, or per data row of a
+# {meta, data} body named by the column field names; values as text (JSON text for
+# non-strings), later repeated names winning; the required fields that are missing.
+OPEN_DATA_RECORDS_SQL = """WITH d AS (
+  SELECT doc_id, body FROM open_data_docs WHERE json_valid(body)
+), arr AS (
+  SELECT doc_id, CAST(body AS JSON[]) AS elems FROM d WHERE json_type(body) = 'ARRAY'
+), arr_rows AS (
+  SELECT doc_id, CAST(i AS INTEGER) AS row_index, elems[i + 1] AS e
+  FROM (SELECT doc_id, elems, unnest(range(len(elems))) AS i FROM arr)
+  WHERE json_type(elems[i + 1]) = 'OBJECT'
+), obj_pairs AS (
+  SELECT a.doc_id, a.row_index,
+         list({'k': je.key, 'v': CASE je.type WHEN 'VARCHAR' THEN json_extract_string(je.value, '$')
+                                  WHEN 'NULL' THEN NULL ELSE je.value::VARCHAR END} ORDER BY je.id) AS pairs
+  FROM arr_rows a, json_each(a.e) je
+  GROUP BY a.doc_id, a.row_index
+  UNION ALL
+  SELECT doc_id, row_index, CAST([] AS STRUCT(k VARCHAR, v VARCHAR)[]) FROM arr_rows
+  WHERE len(json_keys(e)) = 0
+), views AS (
+  SELECT doc_id, json_extract(body, '$.meta.view.columns') AS cols, CAST(json_extract(body, '$.data') AS JSON[]) AS data
+  FROM d WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY'
+    AND json_type(body, '$.meta') IS NOT NULL AND json_type(body, '$.meta') <> 'NULL'
+), view_rows AS (
+  SELECT doc_id, CAST(i AS INTEGER) AS row_index,
+         list_transform(CAST(cols AS JSON[]), lambda c: json_extract_string(c, '$.fieldName')) AS names,
+         CASE WHEN json_type(data[i + 1]) = 'ARRAY' THEN CAST(data[i + 1] AS JSON[]) ELSE []::JSON[] END AS vals
+  FROM (SELECT doc_id, cols, data, unnest(range(len(data))) AS i FROM views)
+), view_pairs AS (
+  SELECT doc_id, row_index,
+         list_transform(range(1, least(len(names), len(vals)) + 1), lambda j: {'k': names[j],
+           'v': CASE json_type(vals[j]) WHEN 'VARCHAR' THEN json_extract_string(vals[j], '$')
+                WHEN 'NULL' THEN NULL ELSE vals[j]::VARCHAR END}) AS pairs
+  FROM view_rows
+), all_pairs AS (
+  SELECT * FROM obj_pairs UNION ALL SELECT * FROM view_pairs
+), kept AS (
+  SELECT doc_id, row_index,
+         list_filter(pairs, lambda p, i: p.k IS NOT NULL
+                     AND NOT list_contains(list_transform(pairs[i + 1:], lambda q: q.k), p.k)) AS pairs
+  FROM all_pairs
+)
+SELECT doc_id, row_index, map_from_entries(list_transform(pairs, lambda p: {'key': p.k, 'value': p.v})) AS record,
+       list_filter(['dbn', 'school_name', 'total_parent_response_rate', 'total_teacher_response_rate',
+                    'total_student_response_rate'],
+                   lambda n: coalesce(list_filter(pairs, lambda p: p.k = n)[1].v, '') IN ('', 'NULL')) AS missing_fields
+FROM kept"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -771,4 +820,5 @@ REFERENCE_SQL = {
     "engagement_index": ENGAGEMENT_INDEX_SQL,
     "equity_scorecard": EQUITY_SCORECARD_SQL,
     "vulnerability_refresh": SCHOOL_VULNERABILITY_SQL,
+    "open_data_publish": OPEN_DATA_RECORDS_SQL,
 }
