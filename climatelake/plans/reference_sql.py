@@ -766,6 +766,52 @@ SELECT doc_id, row_index, map_from_entries(list_transform(pairs, lambda p: {'key
                    lambda n: coalesce(list_filter(pairs, lambda p: p.k = n)[1].v, '') IN ('', 'NULL')) AS missing_fields
 FROM kept"""
 
+def _shortest_text(x: str) -> str:
+    """The shortest decimal text that reads back to the double ``x``, without exponent
+    ('nan' for NaN): the fewest significant digits that round-trip, then the exponent
+    written out."""
+    sci = (f"list_filter(list_transform(range(0, 17), lambda p: printf('%.' || p || 'e', {x})), "
+           f"lambda t: CAST(t AS DOUBLE) = {x})[1]")
+    pattern = "'^(-?)([0-9]+)(?:\\.([0-9]*))?[eE]([+-]?[0-9]+)$'"
+    parts = (f"{{'sign': regexp_extract(t, {pattern}, 1), 'whole': regexp_extract(t, {pattern}, 2), "
+             f"'digits': coalesce(nullif(rtrim(regexp_extract(t, {pattern}, 2) || "
+             f"regexp_extract(t, {pattern}, 3), '0'), ''), '0'), "
+             f"'ex': CAST(regexp_extract(t, {pattern}, 4) AS INTEGER)}}")
+    point = "(length(g.whole) + g.ex)"
+    plain = (f"CASE WHEN {point} <= 0 THEN g.sign || '0.' || repeat('0', -{point}) || g.digits "
+             f"WHEN {point} >= length(g.digits) "
+             f"THEN g.sign || g.digits || repeat('0', {point} - length(g.digits)) || '.0' "
+             f"ELSE g.sign || substr(g.digits, 1, {point}) || '.' || substr(g.digits, {point} + 1) END")
+    return (f"CASE WHEN isnan({x}) THEN 'nan' ELSE "
+            f"list_transform([{sci}], lambda t: list_transform([{parts}], lambda g: {plain})[1])[1] END")
+
+
+# Each request's district metrics as text lines, with a headed block per district for
+# comparison requests.
+REQUEST_METRICS_TEXT_SQL = f"""WITH sides AS ({COMPARE_DISTRICTS_SQL}), texts AS (
+  SELECT request_id, side, ordinal, metric_name,
+         CASE WHEN ordinal = 4 THEN CAST(CAST(value AS BIGINT) AS VARCHAR)
+              ELSE {_shortest_text("value")} END AS value_text
+  FROM sides
+), lines AS (
+  SELECT request_id, side,
+         string_agg('- ' || metric_name || ': ' || value_text || ' (source=school_snapshot)',
+                    chr(10) ORDER BY ordinal) AS text
+  FROM texts GROUP BY request_id, side
+)
+SELECT r.request_id,
+       CASE WHEN lower(r.mode) = 'compare_districts' AND r.district_id IS NOT NULL
+                 AND r.district_id <> 0 AND r.other_district_id IS NOT NULL
+                 AND r.other_district_id <> 0
+            THEN 'Primary district metrics (district_id=' || r.district_id || '):' || chr(10)
+                 || coalesce(p.text, '[no metrics for primary district]') || chr(10) || chr(10)
+                 || 'Comparison district metrics (district_id=' || r.other_district_id || '):'
+                 || chr(10) || coalesce(c.text, '[no metrics for comparison district]')
+            ELSE coalesce(p.text, '[no numeric climate metrics found]') END AS metrics
+FROM rag_requests r
+LEFT JOIN lines p ON p.request_id = r.request_id AND p.side = 'primary'
+LEFT JOIN lines c ON c.request_id = r.request_id AND c.side = 'comparison'"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -821,4 +867,5 @@ REFERENCE_SQL = {
     "equity_scorecard": EQUITY_SCORECARD_SQL,
     "vulnerability_refresh": SCHOOL_VULNERABILITY_SQL,
     "open_data_publish": OPEN_DATA_RECORDS_SQL,
+    "request_metrics_text": REQUEST_METRICS_TEXT_SQL,
 }
