@@ -812,6 +812,33 @@ FROM rag_requests r
 LEFT JOIN lines p ON p.request_id = r.request_id AND p.side = 'primary'
 LEFT JOIN lines c ON c.request_id = r.request_id AND c.side = 'comparison'"""
 
+def _trimmed(text: str) -> str:
+    return f"regexp_replace({text}, '^\\s+|\\s+$', '', 'g')"
+
+
+# Survey records staged for the warehouse: payload fields flattened to lower-case names,
+# text trimmed, school codes cleaned, rates and epochs typed, envelope renamed.
+STAGED_SURVEY_RECORDS_SQL = f"""WITH r AS (
+  SELECT topic, "partition", "offset", "timestamp",
+         CASE WHEN json_valid(TRY(decode(value))) AND json_type(TRY(decode(value))) = 'OBJECT'
+              THEN TRY(decode(value)) END AS j
+  FROM survey_messages WHERE topic = 'survey-responses'
+), s AS (
+  SELECT {_trimmed(_text_field('$.":sid"'))} AS record_sid,
+         {_trimmed(_text_field('$.":id"'))} AS record_id,
+         {_int_field('$.":position"')} AS record_position,
+         to_timestamp({_int_field('$.":created_at"', 'BIGINT')}) AS created_at,
+         to_timestamp({_int_field('$.":updated_at"', 'BIGINT')}) AS updated_at,
+         upper({_trimmed(_text_field('$.dbn'))}) AS dbn,
+         {_trimmed(_text_field('$.school_name'))} AS school_name,
+         {_rate(_text_field('$.total_parent_response_rate'))} AS parent_response_rate,
+         {_rate(_text_field('$.total_teacher_response_rate'))} AS teacher_response_rate,
+         {_rate(_text_field('$.total_student_response_rate'))} AS student_response_rate,
+         lower({_trimmed('topic')}) AS topic, CAST("partition" AS INTEGER) AS kafka_partition,
+         CAST("offset" AS BIGINT) AS kafka_offset, "timestamp" AS event_ts
+  FROM r)
+SELECT *, {_borough('dbn')} AS borough FROM s"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -868,4 +895,5 @@ REFERENCE_SQL = {
     "vulnerability_refresh": SCHOOL_VULNERABILITY_SQL,
     "open_data_publish": OPEN_DATA_RECORDS_SQL,
     "request_metrics_text": REQUEST_METRICS_TEXT_SQL,
+    "stage_survey_columns": STAGED_SURVEY_RECORDS_SQL,
 }
