@@ -230,3 +230,21 @@ def test_rate_outliers_match_brute_force(spark):
     for d, z in expected.items():
         assert math.isclose(got[d].z_score, z, rel_tol=1e-9)
         assert got[d].district_schools == 41
+
+
+def test_percentile_in_a_district_holding_most_schools(spark):
+    rows = [(f"01M{i:06d}", 1, [0.5, 0.25, 0.75, 1.0, 0.5][i % 5]) for i in range(500)]
+    rows += [("02K000001", 2, 0.3), ("03Q000001", 3, None), ("03Q000002", 3, float("nan"))]
+    snap = spark.createDataFrame(
+        [(d, "s", "b", k, r, r, r) for d, k, r in rows],
+        "dbn string, school_name string, borough string, district_number int, "
+        "student_response_rate double, teacher_response_rate double, parent_response_rate double")
+    got = {r.dbn: r.percentile for r in metrics.percentile_in_district(snap).collect()}
+    valid = [(d, k, r) for d, k, r in rows if r is not None and not math.isnan(r)]
+    expected = {}
+    for d, k, r in valid:
+        same = [x for _, kk, x in valid if kk == k]
+        lower = sum(1 for x in same if x < r)
+        expected[d] = 0.0 if len(same) == 1 else lower / (len(same) - 1)
+    assert got.keys() == expected.keys()
+    assert all(math.isclose(got[d], expected[d], abs_tol=1e-12) for d in expected)
