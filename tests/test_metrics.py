@@ -248,3 +248,34 @@ def test_percentile_in_a_district_holding_most_schools(spark):
         expected[d] = 0.0 if len(same) == 1 else lower / (len(same) - 1)
     assert got.keys() == expected.keys()
     assert all(math.isclose(got[d], expected[d], abs_tol=1e-12) for d in expected)
+
+
+def test_lateness_across_many_offset_chunks(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for offset in range(400):
+        # One hot partition: record times wander, so some records arrive late; every
+        # seventh record also lands twice more as copies.
+        ts = base + dt.timedelta(seconds=offset * 10 - rng.choice([0, 0, 0, 90, 400, 1200]))
+        rows += [("t", 0, offset, ts)] * (3 if offset % 7 == 0 else 1)
+    rows += [("t", 1, 5, base), ("u", 0, 0, base)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, "
+                                          "timestamp timestamp")
+    got = {(r.topic, r.partition): (r.record_count, r.late_count, r.max_lateness_seconds)
+           for r in history.late_records(records, delay_seconds=300, chunk_offsets=16,
+                                         materialize=lambda df: df.checkpoint()).collect()}
+    expected = {}
+    for key in {(t, p) for t, p, _, _ in rows}:
+        seen = sorted({(o, ts) for t, p, o, ts in rows if (t, p) == key})
+        late, worst, latest = 0, 0, None
+        for _, ts in seen:
+            lateness = max(0.0, (latest - ts).total_seconds()) if latest is not None else 0.0
+            late += lateness > 300
+            worst = max(worst, int(lateness))
+            latest = ts if latest is None else max(latest, ts)
+        expected[key] = (len(seen), late, worst)
+    assert got == expected
