@@ -206,3 +206,36 @@ def test_search_without_questions(spark, data_root):
     index = spark.read.parquet(f"{data_root}/sf0.001/doc_vectors.parquet")
     requests = spark.createDataFrame([(1, None)], "request_id bigint, question string")
     assert vectors.nearest_documents(index, requests).count() == 0
+
+
+def test_open_data_rows_match_their_sql_on_odd_bodies(spark, scratch_dir):
+    import duckdb
+
+    from climatelake.plans.reference_sql import OPEN_DATA_RECORDS_SQL
+    from tests.helpers import rows_equal
+
+    # Made-up bodies for the test: repeated and NULL column names, short and NULL data
+    # rows, nested values, non-object elements, empty objects and broken documents.
+    bodies = [
+        (1, '{"meta":{"view":{"columns":[{"fieldName":"dbn"},{"fieldName":"dbn"},'
+            '{"fieldName":"school_name"}]}},"data":[["01M001","02M002"],["03M003","04M004","X","y"]]}'),
+        (2, '[{"dbn":"05M005","total_parent_response_rate":0.5,"school_name":null}]'),
+        (3, "<html><body>Service unavailable</body></html>"),
+        (4, '{"error": true, "message": "rate limited"}'),
+        (5, '[{"dbn":"06M006","it\'s":"q","k":1,"k":2,"nested":{"a":[1,2]}}, 7, {"school_name":"S"}]'),
+        (6, '{"meta":{"view":{"columns":[{"fieldName":"dbn"},{"fieldName":null},{"x":1}]}},'
+            '"data":[["a","b","c"], null, [1, {"z": 2}, null]]}'),
+        (7, "[]"),
+        (8, '{"meta": null, "data": [["a"]]}'),
+        (9, '[{"dbn": "", "school_name": "NULL", "total_parent_response_rate": " "}, {}]'),
+    ]
+    docs = spark.createDataFrame(bodies, "doc_id bigint, body string")
+    path = f"{scratch_dir}/open_data_docs"
+    docs.write.parquet(path)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW open_data_docs AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    expected = con.execute(OPEN_DATA_RECORDS_SQL).fetchall()
+    got = [tuple(r) for r in open_data_rows(spark.read.parquet(path)).collect()]
+    ok, why = rows_equal(got, expected)
+    assert ok, why
+    assert len(got) == 10
