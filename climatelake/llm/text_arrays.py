@@ -16,8 +16,8 @@ CHUNK_BYTES = 4 << 20
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 # One random 64-bit value per byte and an odd multiplier make a polynomial hash of a word
 # that all workers compute alike.
 _BYTE_VALUES = np.random.default_rng(20240229).integers(0, 2**64, 256, dtype=np.uint64)
@@ -65,11 +65,15 @@ def chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and the number of words in each text."""
+def word_bounds(raw: np.ndarray, offsets: np.ndarray,
+                between: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and the number of words in each text.
+
+    ``between`` says for each byte value whether it separates words.
+    """
     if not len(raw):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets) - 1, np.int64)
-    inside = ~_SPACES[raw]
+    inside = ~between[raw]
     edge = np.zeros(len(raw) + 1, bool)
     edge[offsets] = True
     starts = inside.copy()
@@ -81,15 +85,26 @@ def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, np.flatnonzero(ends) + 1, counts
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the number of words in each text."""
-    starts, ends, counts = word_bounds(raw, offsets)
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACES,
+                folded: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the number of words in each text.
+
+    Bytes with the same value in ``folded`` count as one.
+    """
+    starts, ends, counts = word_bounds(raw, offsets, between)
     total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[raw]] * _power_table("up", _BASE, len(raw)), out=total[1:])
+    np.cumsum(_BYTE_VALUES[folded[raw]] * _power_table("up", _BASE, len(raw)), out=total[1:])
     down = _power_table("down", _BASE_INVERSE, len(raw) + 1)
     return mix((total[ends] - total[starts]) * down[starts]), counts
 
 
+def sums_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The sum of each text's values, given how many values each text has."""
+    total = np.concatenate([[0], np.cumsum(values, dtype=np.float64)])
+    ends = np.cumsum(counts)
+    return total[ends] - total[ends - counts]
+
+
 def hashes_of(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``word_hashes`` over a batch, a few megabytes at a time: first, last, hashes, counts."""
     raw, offsets = text_bytes(texts)
