@@ -43,7 +43,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the offsets of the texts in them."""
-    texts = pc.fill_null(texts, "")
+    texts = pc.fill_null(texts, b"" if pa.types.is_binary(texts.type) else "")
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
