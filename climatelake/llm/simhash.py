@@ -82,6 +82,14 @@ def fingerprint_links(prints: DataFrame, segments: int = 4) -> DataFrame:
         (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE))
 
 
+def _grouped(docs: DataFrame, kept: list[str], shingle_words: int) -> DataFrame:
+    """Columns of ``docs`` with the fingerprint and the smallest fingerprint that it can reach."""
+    marked = stored(fingerprints(docs, shingle_words).select(*kept, "fingerprint"), "simhash")
+    links = fingerprint_links(marked.select("fingerprint").distinct())
+    roots = connected_components(links, "simhash").withColumnRenamed("node", "fingerprint")
+    return marked.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Every row's fingerprint and the smallest ``doc_id`` that it can reach by links.
 
@@ -89,13 +97,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     columns of ``docs`` but its text, ``fingerprint`` (16 hexadecimal digits) and
     ``component_id``. Rows without a ``doc_id`` take part but give no component its name.
     """
-    kept = [c for c in docs.columns if c not in ("text", "fingerprint", "component_id")]
-    marked = stored(fingerprints(docs, shingle_words).select(*kept, "fingerprint"), "simhash")
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(fingerprint_links(prints.select("fingerprint")), "simhash")
-    linked = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn(
-        "root", F.coalesce("root", "fingerprint"))
-    names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    ids = linked.join(names, "root").select("fingerprint", "component_id")
-    return marked.join(ids, "fingerprint").select(
+    kept = [c for c in docs.columns if c not in ("text", "fingerprint", "component_id", "root")]
+    grouped = _grouped(docs, kept, shingle_words)
+    names = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(names, "root").select(
         *kept, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def first_of_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """One row of each group of near duplicates: that with the smallest ``doc_id``, nulls last."""
+    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    keyed = docs.withColumn("_key", key)
+    grouped = _grouped(keyed.select("_key", "doc_id", "text"), ["_key", "doc_id"], shingle_words)
+    order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "_key")
+    first = grouped.groupBy("root").agg(F.min_by("_key", order).alias("_key")).select("_key")
+    # Rows that repeat both id and text are all found by the key, and one of them is enough.
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return keyed.join(first, "_key", "left_semi").withColumn("_nth", nth).where("_nth = 1").select(*docs.columns)
