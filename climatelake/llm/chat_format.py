@@ -25,7 +25,7 @@ Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
 WINDOW_TURNS = 16
-_PROBE = ""  # from the private use area
+_PROBE = "\ue000"  # from the private use area
 _ESCAPES = {"\\": "\\\\", "<": "\\l", ">": "\\g"}
 _ESCAPED = {v[1]: k for k, v in _ESCAPES.items()}
 

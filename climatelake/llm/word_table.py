@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from climatelake.llm.text_arrays import ragged_index
 
 # The characters with the Unicode property White_Space.
-_WHITE = "\t-\r \x85\xa0  -     　"
+_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # One space stays with the word that follows it, other white space stands alone.
 _WORDS = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 MAX_WORDS = 1_000_000
