@@ -7,8 +7,10 @@ met; the ids of a text are then looked up by the positions of its words.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,7 +25,8 @@ MAX_WORDS = 1_000_000
 
 
 def load_tokenizer(path: str) -> Tokenizer:
-    """A tokenizer that neither cuts nor pads."""
+    """A tokenizer that neither cuts nor pads; each task of Spark keeps to its own core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -35,9 +38,9 @@ class _Slots(dict):
 
     def __init__(self):
         super().__init__()
-        self.new: list[str] = []
+        self.new: list[str | bytes] = []
 
-    def __missing__(self, word: str) -> int:
+    def __missing__(self, word: str | bytes) -> int:
         self[word] = slot = len(self)
         self.new.append(word)
         return slot
@@ -51,9 +54,14 @@ class WordTable:
         # Strings such as an end-of-text mark are found before words are split, so a text
         # that holds one is encoded whole.
         marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = re.compile("|".join(map(re.escape, marks))) if marks else None
+        self.marks = re.compile("|".join(map(re.escape, marks)), re.IGNORECASE) if marks else None
+        # Some tokenizers drop white space and capitals; then words are simply what stands between.
+        self.folds = self._ids("Ab \nCd") == self._ids("ab") + self._ids("cd")
         self._clear()
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _clear(self) -> None:
         self.slots = _Slots()
         self.ids = np.zeros(0, np.uint32)
@@ -61,15 +69,22 @@ class WordTable:
 
     def _encode_new(self) -> None:
         new, self.slots.new = self.slots.new, []
-        found = [self.ids]
-        lengths = []
-        for i in range(0, len(new), 20_000):
-            for e in self.tokenizer.encode_batch_fast(new[i:i + 20_000], add_special_tokens=False):
-                found.append(np.array(e.ids, np.uint32))
-                lengths.append(len(found[-1]))
-        lengths = np.array(lengths, np.int64)
+        found: list[list[int]] = [[]] * len(new)
+        mixed = []
+        for i, word in enumerate(new):
+            # Nothing splits a folded word of letters, so it goes to the vocabulary's merges at once.
+            if isinstance(word, bytes) and word.isalpha():
+                found[i] = [t.id for t in self.tokenizer.model.tokenize(word.decode())]
+            else:
+                mixed.append(i)
+        for k in range(0, len(mixed), 20_000):
+            some = mixed[k:k + 20_000]
+            texts = [new[i].decode() if isinstance(new[i], bytes) else new[i] for i in some]
+            for i, e in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+                found[i] = e.ids
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
         ends = len(self.ids) + np.cumsum(lengths)
-        self.ids = np.concatenate(found)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
         self.starts = np.concatenate([self.starts, ends - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
 
@@ -80,7 +95,12 @@ class WordTable:
         rows = []
         for text in texts:
             whole = self.marks is not None and "<" in text and self.marks.search(text)
-            words = [text] if whole else _WORDS.findall(text)
+            if whole:
+                words = [text]
+            elif self.folds:
+                words = text.encode().lower().split()
+            else:
+                words = _WORDS.findall(text)
             rows.append(np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words)))
         if self.slots.new:
             self._encode_new()
