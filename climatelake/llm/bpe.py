@@ -14,7 +14,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from climatelake.llm.frames import map_arrow
 from climatelake.llm.text_arrays import chunks, text_bytes
-from climatelake.llm.word_table import load_tokenizer, word_table
+from climatelake.llm.word_table import WordTable, load_tokenizer
 
 
 def _replaced(df: DataFrame, name: str, kind) -> StructType:
@@ -35,7 +35,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", to: str = "token_i
         schema = StructType([f for f in schema if f.name != text])
 
     def step(batches):
-        table = word_table(tokenizer)
+        table = WordTable(tokenizer)
         for part in batches:
             _, offsets = text_bytes(part.column(text))
             for first, last in chunks(offsets):

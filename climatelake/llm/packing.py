@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from climatelake.llm.frames import batch, fields, map_arrow, stored
 from climatelake.llm.text_arrays import chunks, text_bytes
-from climatelake.llm.word_table import word_table
+from climatelake.llm.word_table import WordTable
 
 
 def fullest_combination(room: int, counts: np.ndarray) -> dict[int, int]:
@@ -83,7 +83,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         StructField("part", IntegerType()), StructField("rank", LongType())])
 
     def step(batches):
-        table, seen = word_table(tokenizer), np.zeros(capacity + 1, np.int64)
+        table, seen = WordTable(tokenizer), np.zeros(capacity + 1, np.int64)
         for rows in batches:
             _, offsets = text_bytes(rows.column("text"))
             for first, last in chunks(offsets):

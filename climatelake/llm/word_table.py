@@ -1,4 +1,4 @@
-"""A table of distinct words and their token ids, kept by a worker while it encodes texts.
+"""A table of distinct words and their token ids, kept by a task while it encodes texts.
 
 Tokenizers of the byte-pair kind never merge across the words that their split pattern
 gives, so a word has the same ids wherever it stands. Each word is encoded when it is first
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -109,9 +108,3 @@ class WordTable:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         bounds = ends[np.cumsum([0, *map(len, rows)])]
         return self.ids[ragged_index(self.starts[slots], lengths)], bounds
-
-
-@lru_cache(maxsize=2)
-def word_table(path: str) -> WordTable:
-    """This worker's table for a tokenizer file; later tasks of the worker go on with it."""
-    return WordTable(path)
