@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -28,11 +29,33 @@ def id_remainder(id_column: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % parts
 
 
+_kept: dict[str, object] = {}
+
+
+def kept_for_stage(key: str, make: Callable[[], object]) -> object:
+    """Something costly that this worker's tasks of one stage share; a later stage frees it."""
+    if key not in _kept:
+        _kept[key] = make()
+    return _kept[key]
+
+
+def _begin_task() -> None:
+    stage = TaskContext.get().stageId()
+    if _kept.get("stage") != stage:
+        _kept.clear()
+        _kept["stage"] = stage
+
+
 def map_arrow(df: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
               schema: StructType | str) -> DataFrame:
     """``mapInArrow`` with this package importable on the workers."""
     ship_package(df.sparkSession)
-    return df.mapInArrow(step, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _begin_task()
+        yield from step(batches)
+
+    return df.mapInArrow(run, schema)
 
 
 def fields(df: DataFrame, *names: str) -> list[StructField]:

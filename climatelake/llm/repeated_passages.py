@@ -227,7 +227,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         (F.col("first.by") == F.col("key")).alias("first"))).alias("found"))
 
     def merge(batches):
-        for rows in batches:
+        for rows in (whole.slice(i, 500) for whole in batches for i in range(0, len(whole), 500)):
             repeats, cuts = [], []
             for found in rows.column("found").to_pylist():
                 mask = np.zeros((2, max(x["end"] for x in found)), bool)

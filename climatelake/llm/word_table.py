@@ -1,4 +1,4 @@
-"""A table of distinct words and their token ids, kept by a task while it encodes texts.
+"""A table of distinct words and their token ids, kept by a worker while it encodes texts.
 
 Tokenizers of the byte-pair kind never merge across the words that their split pattern
 gives, so a word has the same ids wherever it stands. Each word is encoded when it is first
@@ -14,6 +14,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
+from climatelake.llm.frames import kept_for_stage
 from climatelake.llm.text_arrays import ragged_index
 
 # The characters with the Unicode property White_Space.
@@ -108,3 +109,8 @@ class WordTable:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         bounds = ends[np.cumsum([0, *map(len, rows)])]
         return self.ids[ragged_index(self.starts[slots], lengths)], bounds
+
+
+def word_table(path: str) -> WordTable:
+    """The table for a tokenizer file that this worker's tasks of one stage fill together."""
+    return kept_for_stage(path, lambda: WordTable(path))
