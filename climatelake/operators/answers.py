@@ -282,10 +282,11 @@ def assemble_answers(requests: DataFrame, generated: DataFrame, side_rows: DataF
         F.transform(F.array_sort(F.collect_list(cite_item)), lambda x: x["c"]).alias("citations"))
     out = (requests.select("request_id").join(text, "request_id", "left")
            .join(metrics, "request_id", "left").join(cites, "request_id", "left"))
+    empty = {c: F.array().cast(out.schema[c].dataType) for c in ("metrics", "citations")}
     return out.select(
         "request_id", F.coalesce("answer", F.lit(FALLBACK_ANSWER)).alias("answer"),
         F.coalesce("high_level_bullets", F.array().cast("array<string>")).alias("high_level_bullets"),
-        "metrics", "citations", "error")
+        *[F.coalesce(F.col(c), none).alias(c) for c, none in empty.items()], "error")
 
 
 def extractive_generator() -> Callable[[str, str], str]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climatelake.functions import band, district_from_code, exact_mean, utc_date
+from climatelake.functions.values import BAND_CUTS
 from climatelake.operators.sequence import number_rows
 from climatelake.schemas import RESPONDENT_GROUPS
 
@@ -215,14 +216,14 @@ def district_rank(metrics: DataFrame) -> DataFrame:
                        F.rank().over(w).alias("district_rank"))
 
 
-def engagement_bands(snapshot: DataFrame) -> DataFrame:
-    """Three rows per school, one per respondent group, with the rate's band."""
+def engagement_bands(snapshot: DataFrame, cuts: Sequence[float] = BAND_CUTS) -> DataFrame:
+    """Three rows per school, one per respondent group, with the rate's band between ``cuts``."""
     groups = F.array(*[F.struct(F.lit(g).alias("respondent_group"),
                                 F.col(_rate(g)).alias("rate")) for g in RATE_GROUPS_SUMMARY])
     rows = snapshot.select("dbn", "district_number", "borough",
                            F.explode(groups).alias("g"))
     return rows.select("dbn", "district_number", "borough", "g.respondent_group", "g.rate",
-                       band(F.col("g.rate")).alias("band"))
+                       band(F.col("g.rate"), cuts).alias("band"))
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str], order: Sequence[Column],

@@ -67,7 +67,8 @@ def parse_payload(df: DataFrame, schema: StructType, value_col: str = "value",
     fit its type is NULL; a non-string value read into a string field keeps its JSON
     text; a value that is not a JSON object gives a struct of NULLs, never a lost row.
     """
-    return df.withColumn(alias, F.from_json(_value_text(df, value_col), schema))
+    return df.withColumn(alias, F.from_json(
+        _value_text(df, value_col), schema, {"allowNonNumericNumbers": "false"}))
 
 
 def silver_light(raw: DataFrame, value_col: str = "value",

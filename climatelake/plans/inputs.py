@@ -32,8 +32,8 @@ class Inputs:
 
     def records(self, topic: str | None = None) -> DataFrame:
         """Broker records landed in ``survey_messages``, optionally of one topic."""
-        return spread(message_batch_source(
-            self.spark, table_path(self.data_dir, "survey_messages"), topic=topic))
+        return message_batch_source(
+            self.spark, table_path(self.data_dir, "survey_messages"), topic=topic)
 
     def silver(self) -> DataFrame:
         """Silver survey rows computed from the survey-topic records."""
@@ -54,20 +54,6 @@ class Inputs:
         return tracts.tract_vulnerability_from_raw(self.table("svi_tracts"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer input partitions than the session has cores.
-
-    A landing folder of a few large row groups gives a few scan tasks, which would
-    leave the JSON parsing that follows on a few cores. A lake of many files already
-    has more partitions than cores and is left as it is, so this never adds a shuffle
-    at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def new_store(spark: SparkSession, job: str) -> LayerStore:
-    """A layer store in a fresh folder for one run of ``job``."""
-    return LayerStore(spark, run_folder(spark, job))
+def new_store(spark: SparkSession, job: str, root: str | None = None) -> LayerStore:
+    """The layer store at ``root``, whose tables a job replaces, or one in a fresh folder."""
+    return LayerStore(spark, root or run_folder(spark, job))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climatelake.functions.values import BAND_CUTS
 from climatelake.operators import history, metrics, survey
 from climatelake.plans.inputs import Inputs, new_store
 from climatelake.schemas import SURVEY_TOPIC
@@ -19,9 +20,12 @@ def rebuild_bronze(inputs: Inputs, store: LayerStore) -> DataFrame:
     return store.write(bronze, "bronze", "survey_events")
 
 
-def bronze_batch_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the bronze survey table from the earliest to the latest record."""
-    return rebuild_bronze(Inputs(spark, data_dir), new_store(spark, "bronze_batch_rebuild"))
+def bronze_batch_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the bronze survey table from the earliest to the latest record.
+
+    With ``root`` the table there is replaced; otherwise each run writes a folder of its own.
+    """
+    return rebuild_bronze(Inputs(spark, data_dir), new_store(spark, "bronze_batch_rebuild", root))
 
 
 def refresh_silver(inputs: Inputs, store: LayerStore, warehouse_table: str | None = None,
@@ -43,12 +47,16 @@ def refresh_silver(inputs: Inputs, store: LayerStore, warehouse_table: str | Non
 
 def silver_survey_refresh(spark: SparkSession, data_dir: str,
                           warehouse_table: str | None = None,
-                          warehouse_options: dict[str, str] | None = None) -> DataFrame:
-    """Bronze rebuild, then the silver refresh (and export when a table is named)."""
+                          warehouse_options: dict[str, str] | None = None,
+                          warehouse_format: str = "jdbc", root: str | None = None) -> DataFrame:
+    """Bronze rebuild, then the silver refresh (and export when a table is named).
+
+    With ``root`` the tables there are replaced; otherwise each run writes a folder of its own.
+    """
     inputs = Inputs(spark, data_dir)
-    store = new_store(spark, "silver_survey_refresh")
+    store = new_store(spark, "silver_survey_refresh", root)
     rebuild_bronze(inputs, store)
-    return refresh_silver(inputs, store, warehouse_table, warehouse_options)
+    return refresh_silver(inputs, store, warehouse_table, warehouse_options, warehouse_format)
 
 
 def partitioned_silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +66,12 @@ def partitioned_silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_partitioned_by_date(store, inputs.silver(), "silver", "survey_events_by_date")
 
 
-def school_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest silver record per school code, written as the snapshot table."""
-    store = new_store(spark, "school_snapshot")
+def school_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The latest silver record per school code, written as the snapshot table.
+
+    With ``root`` the table there is replaced; otherwise each run writes a folder of its own.
+    """
+    store = new_store(spark, "school_snapshot", root)
     return store.write(Inputs(spark, data_dir).snapshot(), "gold", "school_snapshot")
 
 
@@ -136,9 +147,10 @@ def school_leaderboard(spark: SparkSession, data_dir: str, rate: str = "student"
     return metrics.school_leaderboard(Inputs(spark, data_dir).snapshot(), rate, k)
 
 
-def engagement_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_bands(spark: SparkSession, data_dir: str,
+                     cuts: tuple[float, ...] = BAND_CUTS) -> DataFrame:
     """Engagement band per school and respondent group."""
-    return metrics.engagement_bands(Inputs(spark, data_dir).snapshot())
+    return metrics.engagement_bands(Inputs(spark, data_dir).snapshot(), cuts)
 
 
 def score_year_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,6 @@ holding ``key, value, topic, partition, offset, timestamp, timestampType``.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +44,14 @@ def broker_options(bootstrap_servers: str, topic: str, *, starting_offsets: str
     return options
 
 
-def _split_path(path: str) -> tuple[str, str | None]:
-    """A file-stream source needs a folder; a single file becomes folder plus filter."""
-    if path.endswith(".parquet") and not os.path.isdir(path):
+def _split_path(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file-stream source needs a folder; a single file becomes folder plus filter.
+
+    The file system that the path names is asked, so shared storage works like a local disk.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
         folder, name = path.rsplit("/", 1)
         return folder, name
     return path, None
@@ -84,7 +87,7 @@ def message_stream_source(spark: SparkSession, path_or_topic: str, *,
         opts = {"subscribe": path_or_topic, **(options or {})}
         df = spark.readStream.format("kafka").options(**opts).load()
     else:
-        folder, name = _split_path(path_or_topic)
+        folder, name = _split_path(spark, path_or_topic)
         reader = spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).options(**(options or {}))
         if name:
             reader = reader.option("pathGlobFilter", name)

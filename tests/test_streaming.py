@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from climatelake.operators import metrics, survey
+from climatelake.plans import stream_jobs
 from climatelake.plans.inputs import Inputs
 from climatelake.sinks.layers import layer_path
 from climatelake.sources.messages import message_stream_source
@@ -130,19 +132,17 @@ def test_stream_to_catalog_table(spark, data_root, scratch_dir):
         F.col("topic") == "climate-scores").count()
 
 
-def test_dedup_state_expires_with_the_watermark(spark, scratch_dir):
-    # Made-up records for the test: one school's payload republished, with a second
-    # school's record in between that moves event time (and the watermark) forward.
+def test_dedup_keeps_old_first_records_and_rows_without_keys(spark, scratch_dir):
+    # Made-up records for the test: a copy, a school's first record that is days older than
+    # what landed before it, and two values that are no JSON objects.
     def payload(dbn):
         return ('{"dbn":"%s","school_name":"A","total_parent_response_rate":"0.5",'
                 '"total_teacher_response_rate":"0.5","total_student_response_rate":"0.5",'
                 '":updated_at":1700000000}' % dbn).encode()
     batches = [
-        [(payload("01M001"), 0, "2024-09-01 00:00:00")],
-        [(payload("01M001"), 1, "2024-09-01 00:05:00"),      # copy within the delay
-         (payload("02M002"), 2, "2024-09-03 00:00:00")],     # moves the watermark
-        [(payload("02M002"), 3, "2024-09-03 00:01:00")],     # copy within the delay
-        [(payload("01M001"), 4, "2024-09-05 00:00:00")],     # copy after state expired
+        [(payload("01M001"), 0, "2024-09-05 00:00:00")],
+        [(payload("01M001"), 1, "2024-09-05 00:05:00"), (b"broken", 2, "2024-09-05 00:06:00")],
+        [(payload("02M002"), 3, "2024-09-03 00:00:00"), (b"other", 4, "2024-09-03 00:00:00")],
     ]
     incoming = scratch_dir + "/incoming"
     for i, rows in enumerate(batches):
@@ -158,4 +158,24 @@ def test_dedup_state_expires_with_the_watermark(spark, scratch_dir):
         message_stream_source(spark, incoming, max_files_per_trigger=1), root, delay="10 minutes"))
     kept = sorted(r.kafka_offset for r in
                   spark.read.parquet(layer_path(root, "silver", "survey_deduplicated")).collect())
-    assert kept == [0, 2, 4]
+    assert kept == [0, 2, 3, 4]
+
+
+def test_streams_read_a_table_folder_named_by_a_uri_and_resume(spark, data_root, scratch_dir):
+    folder = f"{scratch_dir}/tables/survey_messages.parquet"
+    records = spark.read.parquet(f"{data_root}/sf0.001/survey_messages.parquet")
+    records.repartition(2).write.parquet(folder)
+    expected = records.where("topic = 'survey-responses'").count()
+    root = scratch_dir + "/landing"
+    for source in (f"{scratch_dir}/tables", f"file://{scratch_dir}/tables"):
+        assert stream_jobs.bronze_stream_ingest(spark, source).count() == expected
+    # The second run on one root finds nothing new and repeats nothing.
+    for _ in range(2):
+        assert stream_jobs.bronze_stream_ingest(spark, f"{scratch_dir}/tables", root=root).count() == expected
+
+
+def test_scores_that_are_no_json_numbers_are_null(spark):
+    # Made-up payloads for the test.
+    rows = spark.createDataFrame([('{"x": "NaN"}',), ('{"x": "Infinity"}',), ('{"x": 1.5}',)], "value string")
+    parsed = survey.parse_payload(rows, StructType([StructField("x", DoubleType())]))
+    assert [r.x for r in parsed.select("payload.x").collect()] == [None, None, 1.5]
