@@ -13,6 +13,7 @@ from climatelake.functions.values import (
     decimal_text,
     epoch_to_timestamp,
     exact_mean,
+    json_object,
     mask_suppressed,
     parse_rate,
     response_rate,
@@ -24,7 +25,7 @@ from climatelake.functions.values import (
 
 __all__ = [
     "BOROUGH_BY_LETTER", "audit_timestamp", "band", "borough_from_code", "clean_code",
-    "decimal_text", "district_from_code", "epoch_to_timestamp", "exact_mean", "mask_suppressed",
-    "pad_tract_code", "parse_rate", "response_rate", "score_bucket", "score_text",
+    "decimal_text", "district_from_code", "epoch_to_timestamp", "exact_mean", "json_object",
+    "mask_suppressed", "pad_tract_code", "parse_rate", "response_rate", "score_bucket", "score_text",
     "shortest_decimal_text", "utc_date",
 ]

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 # Sentinel the tract file uses for a suppressed (withheld) score.
 SUPPRESSED_SCORE = -999.0
@@ -48,6 +49,18 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
+def json_object(text: Column, schema: StructType) -> Column:
+    """The fields of a text that is one JSON object and nothing else; any other text is NULL.
+
+    The text is read as the only element of a list: a plain read would accept an object
+    followed by other text. Non-numeric numbers such as "NaN" do not fit a numeric field.
+    """
+    only = StructType([StructField("only", ArrayType(schema))])
+    values = F.from_json(F.concat(F.lit('{"only":['), text, F.lit("]}")), only,
+                         {"allowNonNumericNumbers": "false"})["only"]
+    return F.when(F.size(values) == 1, values[0])
+
+
 def audit_timestamp(clock=None) -> Column:
     """The load or ingest time: a supplied fixed value, or the query's current time."""
     if clock is None:

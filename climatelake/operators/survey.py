@@ -18,6 +18,7 @@ from climatelake.functions import (
     clean_code,
     district_from_code,
     epoch_to_timestamp,
+    json_object,
     parse_rate,
 )
 from climatelake.schemas import (
@@ -65,10 +66,10 @@ def parse_payload(df: DataFrame, schema: StructType, value_col: str = "value",
 
     Names match exactly; unknown fields are ignored; a field whose JSON value does not
     fit its type is NULL; a non-string value read into a string field keeps its JSON
-    text; a value that is not a JSON object gives a struct of NULLs, never a lost row.
+    text; a value that is not a JSON object, or has text after it, gives NULL fields,
+    never a lost row.
     """
-    return df.withColumn(alias, F.from_json(
-        _value_text(df, value_col), schema, {"allowNonNumericNumbers": "false"}))
+    return df.withColumn(alias, json_object(_value_text(df, value_col), schema))
 
 
 def silver_light(raw: DataFrame, value_col: str = "value",

@@ -6,7 +6,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from climatelake.functions.embeddings import hashing_encoder
 from climatelake.operators import answers, corpus, metrics, vectors
 from climatelake.plans.inputs import Inputs, new_store
 
@@ -32,9 +31,11 @@ def hash_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_embeddings(spark: SparkSession, data_dir: str,
                      encoder_factory: Callable[[], Callable] | None = None,
                      dimensions: int = ENCODER_DIMENSIONS) -> DataFrame:
-    """Each corpus text embedded by an encoder; the lexical hashing encoder by default."""
-    factory = encoder_factory or (lambda: hashing_encoder(dimensions))
-    return vectors.model_embeddings(_corpus(Inputs(spark, data_dir)), factory, dimensions)
+    """Each corpus text embedded by the caller's encoder, or by its hashed words without one."""
+    docs = _corpus(Inputs(spark, data_dir))
+    if encoder_factory is None:
+        return vectors.lexical_embeddings(docs, dimensions)
+    return vectors.model_embeddings(docs, encoder_factory, dimensions)
 
 
 def index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "index_refresh")
     docs = _corpus(inputs)
     # Written once: the repeated-id check and the upsert both read this copy.
-    rows = store.write(vectors.index_rows(docs, vectors.hash_embeddings(docs), inputs.clock),
+    rows = store.write(vectors.index_rows(docs, inputs.clock),
                        "work", "index_rows")
     updated = vectors.index_upsert(inputs.table("doc_vectors"), rows)
     return store.write(updated, "index", "doc_vectors")
@@ -156,8 +157,8 @@ def answer_requests(spark: SparkSession, data_dir: str,
 
 def approx_nearest_documents(spark: SparkSession, data_dir: str, k: int = vectors.DEFAULT_K,
                              candidates: int = 4 * vectors.DEFAULT_K) -> DataFrame:
-    """Approximate k nearest documents per request: a float32 candidate pass per index
-    partition, then exact re-scoring of the candidates."""
+    """Approximate k nearest documents per request: a float32 candidate pass per group
+    of documents, then exact re-scoring of the candidates."""
     inputs = Inputs(spark, data_dir)
     return vectors.nearest_documents(inputs.table("doc_vectors"), inputs.table("rag_requests"),
                                      k, candidates=candidates)

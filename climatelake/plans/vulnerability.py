@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 
 from climatelake.operators import metrics, tracts
 from climatelake.plans.inputs import Inputs, new_store
+from climatelake.sources.seeds import csv_scan
 
 
-def vulnerability_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def vulnerability_refresh(spark: SparkSession, data_dir: str, tract_csv: str | None = None,
+                          root: str | None = None) -> DataFrame:
     """Tract file -> bronze view -> silver table -> tract table; then the latest yearly
     school scores left-joined to tract vulnerability, written as the gold table.
 
+    ``tract_csv`` names a CSV file with a header to take instead of the ``svi_tracts`` table.
+    With ``root`` the tables there are replaced; otherwise each run writes a folder of its own.
     Fails before anything is written when the tract file has no ``FIPS`` column.
     """
     inputs = Inputs(spark, data_dir)
-    raw = inputs.table("svi_tracts")
+    raw = csv_scan(spark, tract_csv) if tract_csv else inputs.table("svi_tracts")
     tracts.require_columns(raw, ["FIPS"])
-    store = new_store(spark, "vulnerability_refresh")
+    store = new_store(spark, "vulnerability_refresh", root)
     bronze = store.view(tracts.standardize_tracts(raw), "bronze_tracts")
     silver = store.write(tracts.enrich_tracts(bronze), "silver", "svi_tracts")
     tract_table = store.write(tracts.tract_vulnerability(silver), "gold", "tract_vulnerability")

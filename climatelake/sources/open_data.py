@@ -52,25 +52,21 @@ def _positional_record(names: Column, row: Column) -> Column:
 
 
 def open_data_rows(docs: DataFrame, body_col: str = "body") -> DataFrame:
-    """(doc_id, row_index, record) for every school row of every document."""
+    """(doc_id, row_index, record) for every school row of every document.
+
+    A body is parsed once, as what its first character says it is, into a list of records.
+    """
     body = F.col(body_col)
-    as_array = F.from_json(body, ArrayType(StringType()))
-    as_view = F.from_json(body, VIEW_DOCUMENT)
-    is_object = F.json_object_keys(body).isNotNull()
-    starts_array = F.ltrim(body).startswith("[")
-    parsed = docs.select("doc_id", F.when(starts_array, as_array).alias("elements"),
-                         F.when(is_object, as_view).alias("view"))
-    objects = (parsed.where(F.col("elements").isNotNull())
-               .select("doc_id", F.posexplode("elements").alias("row_index", "element"))
-               .where(F.json_object_keys("element").isNotNull())
-               .select("doc_id", "row_index", _object_record(F.col("element")).alias("record")))
-    names = F.transform(F.col("view.meta.view.columns"), lambda c: c["fieldName"])
-    views = (parsed.where(F.col("view.meta").isNotNull() & F.col("view.data").isNotNull())
-             .select("doc_id", names.alias("names"),
-                     F.posexplode("view.data").alias("row_index", "row"))
-             .select("doc_id", "row_index",
-                     _positional_record(F.col("names"), F.coalesce(
-                         F.col("row"), F.array().cast("array<string>"))).alias("record")))
-    out = objects.unionByName(views)
-    return out.select("doc_id", F.col("row_index").cast("int"), "record",
-                      missing_fields(F.col("record")).alias("missing_fields"))
+    starts = F.ltrim(body)
+    parsed = docs.select(
+        "doc_id",
+        F.when(starts.startswith("["), F.from_json(body, ArrayType(StringType()))).alias("elements"),
+        F.when(starts.startswith("{"), F.from_json(body, VIEW_DOCUMENT)).alias("view"))
+    objects = F.transform("elements", lambda e: F.when(F.json_object_keys(e).isNotNull(), _object_record(e)))
+    names = F.transform("view.meta.view.columns", lambda c: c["fieldName"])
+    no_values = F.array().cast("array<string>")
+    rows = F.transform("view.data", lambda row: _positional_record(names, F.coalesce(row, no_values)))
+    records = parsed.select("doc_id", F.posexplode(F.coalesce(objects, rows)).alias("row_index", "record"))
+    return records.where(F.col("record").isNotNull()).select(
+        "doc_id", F.col("row_index").cast("int"), "record",
+        missing_fields(F.col("record")).alias("missing_fields"))

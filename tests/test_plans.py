@@ -147,7 +147,7 @@ def test_upsert_is_idempotent(spark, data_root):
     docs = corpus.corpus_documents(inputs.table("climate_questions"),
                                    inputs.table("climate_metrics"),
                                    inputs.table("svi_definitions"), inputs.tracts())
-    rows = vectors.index_rows(docs, vectors.hash_embeddings(docs), "2025-01-01 00:00:00")
+    rows = vectors.index_rows(docs, "2025-01-01 00:00:00")
     once = vectors.index_upsert(inputs.table("doc_vectors"), rows)
     twice = vectors.index_upsert(once, rows)
     assert sorted(map(repr, once.collect())) == sorted(map(repr, twice.collect()))

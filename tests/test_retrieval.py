@@ -88,8 +88,8 @@ def _hash_vector(text):
 def test_exact_search_matches_brute_force(spark, data_root, folder):
     index = spark.read.parquet(f"{data_root}/{folder}/doc_vectors.parquet")
     requests = spark.read.parquet(f"{data_root}/{folder}/rag_requests.parquet")
-    got = vectors.nearest_documents(index.repartition(3), requests, 8, max_block_queries=9,
-                                    score_budget=400)
+    got = vectors.nearest_documents(index, requests, 8, score_budget=400, questions_per_block=20,
+                                    documents_per_group=60)
     got = {(r.request_id, r.rank): (r.id, r.distance) for r in got.collect()}
     idx = index.select("id", "embedding").collect()
     ids = [r.id for r in idx]
@@ -108,7 +108,7 @@ def test_exact_search_matches_brute_force(spark, data_root, folder):
 
 def test_document_text_retrieves_itself(spark):
     docs = _corpus(spark)
-    rows = vectors.index_rows(docs, vectors.hash_embeddings(docs), "2025-01-01 00:00:00")
+    rows = vectors.index_rows(docs, "2025-01-01 00:00:00")
     local = [(i, r.text, r.id) for i, r in enumerate(docs.orderBy("id").collect())]
     requests = spark.createDataFrame(local, "request_id bigint, question string, own string")
     hits = vectors.nearest_documents(rows, requests.select("request_id", "question"), 1)

@@ -12,6 +12,7 @@ from climatelake.operators import metrics, survey
 from climatelake.plans import stream_jobs
 from climatelake.plans.inputs import Inputs
 from climatelake.sinks.layers import layer_path
+from climatelake.sinks.versions import read_latest, version_path, versions
 from climatelake.sources.messages import message_stream_source
 from climatelake.streaming import jobs
 from tests.helpers import rows_equal
@@ -68,11 +69,11 @@ def test_snapshot_stream_equals_batch_snapshot(spark, data_root, scratch_dir):
         message_stream_source(spark, incoming, max_files_per_trigger=2), root,
         with_district_summary=True))
     batch_snapshot = Inputs(spark, f"{data_root}/odd").snapshot()
-    got = spark.read.parquet(layer_path(root, "gold", "school_snapshot"))
+    got = read_latest(spark, layer_path(root, "gold", "school_snapshot"))
     ok, why = rows_equal([tuple(r) for r in got.select(*batch_snapshot.columns).collect()],
                          [tuple(r) for r in batch_snapshot.collect()])
     assert ok, why
-    summary = spark.read.parquet(layer_path(root, "gold", "district_summary"))
+    summary = read_latest(spark, layer_path(root, "gold", "district_summary"))
     expected = metrics.district_summary(batch_snapshot)
     ok, why = rows_equal([tuple(r) for r in summary.collect()],
                          [tuple(r) for r in expected.collect()])
@@ -94,7 +95,7 @@ def test_raw_and_light_sinks_have_their_own_checkpoints(spark, data_root, scratc
     records, pieces = _split_records(spark, data_root, "sf0.001", scratch_dir + "/pieces", parts=2)
     incoming, root = scratch_dir + "/incoming", scratch_dir + "/lake"
     _land(pieces, incoming)
-    jobs.drain(*jobs.start_raw_and_light(message_stream_source(spark, incoming), root))
+    jobs.run_until_any_stops(*jobs.start_raw_and_light(message_stream_source(spark, incoming), root))
     raw = spark.read.parquet(layer_path(root, "raw", "survey_values"))
     light = spark.read.parquet(layer_path(root, "silver", "survey_light"))
     n = records.where(F.col("topic") == "survey-responses").count()
@@ -179,3 +180,23 @@ def test_scores_that_are_no_json_numbers_are_null(spark):
     rows = spark.createDataFrame([('{"x": "NaN"}',), ('{"x": "Infinity"}',), ('{"x": 1.5}',)], "value string")
     parsed = survey.parse_payload(rows, StructType([StructField("x", DoubleType())]))
     assert [r.x for r in parsed.select("payload.x").collect()] == [None, None, 1.5]
+
+
+def test_both_streams_end_when_one_stops(spark, data_root, scratch_dir):
+    _, pieces = _split_records(spark, data_root, "sf0.001", scratch_dir + "/pieces", parts=1)
+    raw, light = jobs.start_raw_and_light(message_stream_source(spark, pieces[0]), scratch_dir + "/lake",
+                                          trigger={"processingTime": "1 second"})
+    raw.processAllAvailable()
+    raw.stop()
+    jobs.run_until_any_stops(raw, light)
+    assert not light.isActive
+    assert spark.read.parquet(scratch_dir + "/lake/silver/survey_light").count() == spark.read.parquet(
+        scratch_dir + "/lake/raw/survey_values").count()
+
+
+def test_readers_pass_over_an_unfinished_version(spark, scratch_dir):
+    table = scratch_dir + "/table"
+    spark.range(3).write.parquet(version_path(table, 9))
+    spark.range(4).write.parquet(version_path(table, 10))
+    os.makedirs(version_path(table, 11))
+    assert versions(spark, table) == [9, 10] and read_latest(spark, table).count() == 4
