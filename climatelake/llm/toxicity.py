@@ -141,6 +141,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, most_rows: i
 
     Three quarters of them grow the trees and the rest calibrates. Where the labels do not
     show both classes, every text scores the share of toxic ones.
+    Label some hundreds of toxic texts: with a dozen, texts without any abusive word may score high.
     """
     rows = learning_rows(docs, labels, "toxic", learn, most_rows)
     part = F.pmod("key", F.lit(4))
