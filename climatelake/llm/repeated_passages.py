@@ -1,13 +1,15 @@
-"""Passages that several documents share, found with a sparse suffix array.
-
-Of all suffixes of all texts, only those at positions chosen by content are kept: where a run
-of ``GRAM`` words has the least hash among its neighbours. Any passage of ``MIN_WORDS`` words
-holds such a position, the same one in every copy, with at least ``GRAM`` words of the
-passage after it. The suffixes whose first words occur in several documents are sorted, each
-is compared with its neighbours from other documents, and a match is extended to both sides.
-
-A document is its id and text together, so a repeated row is no second document. A passage
-repeated within one document only is left alone.
+"""Passages that several documents share, found by every window of ``MIN_WORDS`` words.
+
+Each window chooses by its content the run of ``GRAM`` words with the least hash in it, so all
+copies of a window choose the same run. Neighbouring windows that choose the same run make up a
+block. Only blocks whose run occurs in several documents can hold shared windows, and where
+such blocks are equal, one comparison settles all their windows. Where they differ, the first
+document of each block brings its windows one by one. Passages, blocks and runs are compared by
+64-bit hashes.
+
+The first document that holds a window keeps it whole, so whatever the others cut still stands
+there. A document is its id and text together, so a repeated row is no second document. A
+passage repeated within one document only is left alone.
 """
 
 from __future__ import annotations
@@ -15,180 +17,84 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from climatelake.llm.frames import map_arrow, stored
-from climatelake.llm.text_arrays import hashes_of, mix, ragged_index, text_bytes, word_bounds
+from climatelake.llm.text_arrays import hashes_of, ragged_index, span_hashes, word_bounds
 
 MIN_WORDS = 50
 GRAM = 20
 WINDOW = MIN_WORDS - GRAM + 1  # starts of runs within a passage
-BEFORE, AFTER = WINDOW - 1, MIN_WORDS
 
 SPANS = "array<struct<start: int, end: int>>"
 
 
-def _run_hash(words: np.ndarray | list[np.ndarray]) -> np.ndarray:
-    """One hash for the first, second, ... words of each run."""
-    runs = np.zeros(len(words[0]), np.uint64)
-    for word in words:
-        runs = runs * np.uint64(0xC2B2AE3D27D4EB4F) + word
-    return mix(runs)
-
-
-def chosen_positions(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, word position and hash of the runs of words with the least hash around.
+def window_blocks(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text number, first window, number of windows, run hash and content hash of every block.
 
     ``words`` are the hashes of all texts' words in a row, ``counts`` the words of each text.
     """
-    empty = np.zeros(0, np.int64)
     windows = np.maximum(counts - MIN_WORDS + 1, 0)
     if not windows.any():
-        return empty, empty, empty
-    runs = _run_hash([words[i:len(words) - GRAM + 1 + i] for i in range(GRAM)])
-    starts = ragged_index(np.cumsum(counts) - counts, windows)
-    least = np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(axis=1)
-    at = np.unique(starts + least[starts])
-    text = np.searchsorted(np.cumsum(counts), at, "right")
-    return text, at - (np.cumsum(counts) - counts)[text], runs[at].view(np.int64)
-
-
-def _suffixes(docs: DataFrame) -> DataFrame:
+        return (np.zeros(0, np.int64),) * 5
+    at = np.arange(len(words) - GRAM + 1)
+    runs = span_hashes(words, at, at + GRAM)
+    before = np.cumsum(counts) - counts
+    starts = ragged_index(before, windows)
+    chosen = starts + np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(axis=1)[starts]
+    begins = np.flatnonzero(np.diff(chosen, prepend=-1))
+    n = np.diff(begins, append=len(starts))
+    first = starts[begins]
+    text = np.repeat(np.arange(len(counts)), windows)[begins]
+    content = span_hashes(words, first, first + n - 1 + MIN_WORDS)
+    return text, first - before[text], n, runs[chosen[begins]].view(np.int64), content.view(np.int64)
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
     def step(batches):
         for rows in batches:
-            key = rows.column("key").to_numpy()
             for first, last, words, counts in hashes_of(rows.column("text")):
-                text, at, run = chosen_positions(words, counts)
-                yield pa.RecordBatch.from_pydict({"run": run, "key": key[first:last][text], "at": at.astype(np.int32)})
+                text, start, n, run, block = window_blocks(words, counts)
+                own = rows.slice(first, last - first).select(["doc_id", "key"]).take(pa.array(text))
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(run),
+                     pa.array(block)], names=["doc_id", "key", "start", "n", "run", "block"])
 
-    return map_arrow(docs.select("key", "text"), step, "run long, key long, at int")
+    return map_arrow(docs, step, "doc_id long, key long, start int, n int, run long, block long")
 
 
-def _around(docs: DataFrame) -> DataFrame:
-    """The words after and before each position (``positions``), as 32-bit codes.
-
-    The words before are in reverse order, and places beyond the text hold zero.
-    """
+def _windows(docs: DataFrame) -> DataFrame:
+    """Each window of the blocks in ``blocks``, with the block's ``several``."""
 
     def step(batches):
         for rows in batches:
             for first, last, words, counts in hashes_of(rows.column("text")):
                 part = rows.slice(first, last - first)
-                positions = part.column("positions")
-                n = pc.list_value_length(positions).to_numpy()
-                at = pc.list_flatten(positions).to_numpy().astype(np.int64)
-                codes = np.concatenate([(words >> np.uint64(32)).astype(">u4") | 1, np.zeros(1, ">u4")])
-                starts = np.repeat(np.cumsum(counts) - counts, n)
-                ends = np.repeat(np.cumsum(counts), n)
-                for i in range(0, len(at), 20_000):
-                    own, low, high = (at + starts)[i:i + 20_000, None], starts[i:i + 20_000, None], ends[i:i + 20_000, None]
-                    after, before = own + np.arange(AFTER), own - 1 - np.arange(BEFORE)
-                    after = codes[np.where(after < high, after, len(words))].astype(">u4")
-                    before = codes[np.where(before >= low, before, len(words))].astype(">u4")
-                    yield pa.RecordBatch.from_arrays([
-                        _binary(after), _binary(before),
-                        part.column("key").take(pa.array(np.repeat(np.arange(len(part)), n)[i:i + 20_000])),
-                        pa.array(at[i:i + 20_000].astype(np.int32))], names=["after", "before", "key", "at"])
-
-    return map_arrow(docs, step, "after binary, before binary, key long, at int")
-
-
-def _binary(codes: np.ndarray) -> pa.Array:
-    width = codes.shape[1] * 4
-    return pa.Array.from_buffers(pa.binary(), len(codes), [
-        None, pa.py_buffer(np.arange(len(codes) + 1, dtype=np.int32) * width), pa.py_buffer(codes.tobytes())])
-
-
-def _codes(column: pa.Array, width: int) -> np.ndarray:
-    raw, _ = text_bytes(column)
-    return raw.view(">u4").reshape(-1, width)
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many codes are equal from the first on, without places beyond a text."""
-    same = (a == b) & (a != 0)
-    return np.where(same.all(axis=1), a.shape[1], (~same).argmax(axis=1))
-
-
-def _matches(after: np.ndarray, before: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each sorted suffix's longest match with a neighbour of another document: words before, after."""
-    best = np.zeros((2, len(key)), np.int64)
-    change = np.flatnonzero(key[1:] != key[:-1]) + 1
-    group = np.searchsorted(change, np.arange(len(key)), "right")
-    edges = np.concatenate([[0], change, [len(key)]])
-    for other, there in ((edges[group] - 1, group > 0), (edges[group + 1], group < len(change))):
-        i = np.flatnonzero(there)
-        found = np.stack([_common(before[i], before[other[i]]), _common(after[i], after[other[i]])])
-        longer = found.sum(axis=0) > best[:, i].sum(axis=0)
-        best[:, i[longer]] = found[:, longer]
-    return best[0], best[1]
-
-
-def _compared(batches):
-    """Matches within a sorted range of suffixes; its first and last suffix go along whole."""
-    held, part, first = None, TaskContext.get().partitionId(), True
-    names = ["after", "before", "key", "at"]
-
-    def result(rows: pa.Table, skip: int, keep: int, opens: bool, closes: bool) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        after, before = (_codes(rows.column(n).chunk(0), w) for n, w in (("after", AFTER), ("before", BEFORE)))
-        left, right = _matches(after, before, rows.column("key").to_numpy())
-        edge = np.zeros(len(left), bool)
-        edge[0], edge[-1] = opens, closes
-        some = slice(skip, len(left) - keep)
-        edge = edge[some]
-        shown = pa.array(np.arange(skip, skip + len(edge)), mask=~edge)
-        place = np.where(edge, np.where(np.arange(skip, skip + len(edge)) > 0, 2 * part + 1, 2 * part), -1)
-        return pa.RecordBatch.from_arrays([
-            pa.array(_run_hash(after[some, :GRAM].T.astype(np.uint64)).view(np.int64)),
-            rows.column("key").chunk(0).slice(skip, len(edge)), rows.column("at").chunk(0).slice(skip, len(edge)),
-            pa.array(left[some].astype(np.int32)), pa.array(right[some].astype(np.int32)),
-            pa.array(place.astype(np.int64)), *(rows.column(n).chunk(0).take(shown) for n in names[:2])],
-            names=["run", "key", "at", "left", "right", "place", "after", "before"])
-
-    # A batch is compared together with the last document's suffixes before it and the next batch's first.
-    skip = 0
-    for rows in batches:
-        if not len(rows):
-            continue
-        table = pa.Table.from_batches([rows.select(names)])
-        table = pa.concat_tables([held, table]) if held is not None else table
-        key = table.column("key").to_numpy()
-        changes = np.flatnonzero(key[1:] != key[:-1]) + 1
-        # The last document's suffixes wait for what follows, and need the suffix before them.
-        if len(changes) < 2:
-            held = table
-            continue
-        wait = changes[-1]
-        if wait > skip:
-            yield result(table, skip, len(table) - wait, first, False)
-            first = False
-        held, skip = table.slice(wait - 1), 1
-    if held is not None:
-        yield result(held, skip, 0, first, True)
-
-
-def _across(edges: DataFrame) -> DataFrame:
-    """Matches between the last suffix of a range and the first of the next: two rows a range."""
-
-    def step(batches):
-        last = None
-        for rows in batches:
-            table = pa.Table.from_batches([rows])
-            table = pa.concat_tables([last, table]).combine_chunks() if last is not None else table
-            after, before = (_codes(table.column(n).chunk(0), w) for n, w in (("after", AFTER), ("before", BEFORE)))
-            left, right = _matches(after, before, table.column("key").to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [table.column(n).chunk(0) for n in ("run", "key", "at")]
-                + [pa.array(left.astype(np.int32)), pa.array(right.astype(np.int32))],
-                names=["run", "key", "at", "left", "right"])
-            last = table.slice(len(table) - 1)
-
-    rows = edges.select("run", "key", "at", "place", "after", "before").coalesce(1).sortWithinPartitions("place")
-    return map_arrow(rows, step, "run long, key long, at int, left int, right int")
+                blocks = pc.list_flatten(part.column("blocks"))
+                text = np.repeat(np.arange(len(part)), pc.list_value_length(part.column("blocks")).to_numpy())
+                start, n = (pc.struct_field(blocks, x).to_numpy().astype(np.int64) for x in ("start", "n"))
+                start, block = ragged_index(start, n), np.repeat(np.arange(len(n)), n)
+                at = start + (np.cumsum(counts) - counts)[text[block]]
+                own = part.select(["doc_id", "key"]).take(pa.array(text[block]))
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.array(start.astype(np.int32)),
+                     pc.struct_field(blocks, "several").take(pa.array(block)),
+                     pa.array(span_hashes(words, at, at + MIN_WORDS).view(np.int64))],
+                    names=["doc_id", "key", "start", "held", "window"])
+
+    return map_arrow(docs, step, "doc_id long, key long, start int, held boolean, window long")
+
+
+def _with_first(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` with ``several``, whether more than one document has the value, and ``first``,
+    whether the row's document is the earliest of them."""
+    order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.col("key").alias("by"))
+    # Written first, so that the join can split a value that very many documents have.
+    values = stored(rows.groupBy(by).agg(
+        F.min(order)["by"].alias("keeper"), (F.min("key") != F.max("key")).alias("several")), "passages")
+    return rows.join(values, by).withColumn("first", F.col("keeper") == F.col("key")).drop("keeper", by)
 
 
 def _spans(mask: np.ndarray) -> list[dict]:
@@ -204,35 +110,31 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     last) keeps. Null texts count as empty.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("key"), "text")
-    suffixes = stored(_suffixes(docs), "passages")
-    shared = suffixes.groupBy("run").agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a != b")
-    chosen = suffixes.join(shared.select("run"), "run").groupBy("key").agg(F.collect_set("at").alias("positions"))
-    # Repeated rows are one document, so each key brings its text once.
-    texts = docs.join(chosen, "key")
-    order = ["after", "before", "key", "at"]
-    sorted_suffixes = _around(texts.select("key", "text", "positions")).repartitionByRange(*order) \
-        .sortWithinPartitions(*order)
-    compared = stored(map_arrow(
-        sorted_suffixes, _compared, "run long, key long, at int, left int, right int, place long, after binary, before binary"),
-        "passages")
-    columns = ["run", "key", "at", "left", "right"]
-    found = compared.select(*columns).union(_across(compared.where("place >= 0")).select(*columns))
-    found = found.where(F.col("left") + F.col("right") >= MIN_WORDS)
-    ids = docs.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    found = stored(found.join(ids, "key"), "passages")
-    order_of = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.col("key").alias("by"))
-    earliest = found.groupBy("run").agg(F.min(order_of).alias("first"))
-    spans = found.join(earliest, "run").groupBy("key", "doc_id").agg(F.collect_set(F.struct(
-        (F.col("at") - F.col("left")).alias("start"), (F.col("at") + F.col("right")).alias("end"),
-        (F.col("first.by") == F.col("key")).alias("first"))).alias("found"))
+    blocks = stored(_blocks(docs), "passages")
+    runs = stored(blocks.groupBy("run").agg(
+        F.min("key").alias("a"), F.max("key").alias("b"), (F.min("block") != F.max("block")).alias("varied"))
+        .where("a != b").select("run", "varied"), "passages")
+    shared = stored(blocks.join(runs, "run").drop("run"), "passages")
+    shared = stored(_with_first(shared, "block"), "passages")
+    # Part of a block may stand in other blocks of its run, also in those of earlier documents.
+    open_blocks = F.col("varied") & F.col("first")
+    chosen = shared.where(open_blocks).groupBy("key").agg(
+        F.collect_set(F.struct("start", "n", "several")).alias("blocks"))
+    windows = stored(_windows(docs.join(chosen, "key")), "passages")
+    found = shared.where(F.col("several") & ~open_blocks).select("doc_id", "key", "start", "n", "first").union(
+        _with_first(windows, "window").where("several or held").select("doc_id", "key", "start", F.lit(1), "first"))
+    spans = found.groupBy("key", "doc_id").agg(F.collect_set(F.struct(
+        "start", (F.col("start") + F.col("n") + (MIN_WORDS - 1)).alias("end"), "first")).alias("found"))
 
     def merge(batches):
         for rows in (whole.slice(i, 500) for whole in batches for i in range(0, len(whole), 500)):
             repeats, cuts = [], []
-            for found in rows.column("found").to_pylist():
-                mask = np.zeros((2, max(x["end"] for x in found)), bool)
-                for x in found:
-                    mask[int(x["first"]), x["start"]:x["end"]] = True
+            for found in rows.column("found"):
+                start, end, first = (pc.struct_field(found.values, x).to_numpy(zero_copy_only=False)
+                                     for x in ("start", "end", "first"))
+                mask = np.zeros((2, end.max()), bool)
+                for a, b, kept in zip(start.tolist(), end.tolist(), first.astype(int).tolist()):
+                    mask[kept, a:b] = True
                 repeats.append(_spans(mask[0] | mask[1]))
                 # What this document keeps for others stays, also where another match reaches into it.
                 cuts.append(_spans(mask[0] & ~mask[1]))

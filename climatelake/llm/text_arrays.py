@@ -85,6 +85,14 @@ def word_bounds(raw: np.ndarray, offsets: np.ndarray,
     return starts, np.flatnonzero(ends) + 1, counts
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values in each range ``starts[i]`` to ``ends[i]``."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table("up", _BASE, len(values)), out=total[1:])
+    down = _power_table("down", _BASE_INVERSE, len(values) + 1)
+    return mix((total[ends] - total[starts]) * down[starts])
+
+
 def word_hashes(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPACES,
                 folded: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and the number of words in each text.
@@ -92,10 +100,7 @@ def word_hashes(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = _SPA
     Bytes with the same value in ``folded`` count as one.
     """
     starts, ends, counts = word_bounds(raw, offsets, between)
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[folded[raw]] * _power_table("up", _BASE, len(raw)), out=total[1:])
-    down = _power_table("down", _BASE_INVERSE, len(raw) + 1)
-    return mix((total[ends] - total[starts]) * down[starts]), counts
+    return span_hashes(_BYTE_VALUES[folded[raw]], starts, ends), counts
 
 
 def sums_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:

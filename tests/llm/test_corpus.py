@@ -121,6 +121,36 @@ def test_shared_passages_and_their_removal(docs, nothing):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
+def marked_words(texts: list[list[str]]) -> list[list[tuple[bool, bool]]]:
+    """By brute force, whether each word is in a window of 50 words that other texts hold too,
+    and whether its text is the first with such a window."""
+    holders = {}
+    for i, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            holders.setdefault(tuple(text[at:at + 50]), []).append((i, at))
+    marks = [[(False, False)] * len(t) for t in texts]
+    for found in holders.values():
+        if found[0][0] != found[-1][0]:
+            for i, at in found:
+                for k in range(at, at + 50):
+                    marks[i][k] = (True, marks[i][k][1] or i == found[0][0])
+    return marks
+
+
+def test_cut_words_stay_in_another_document(spark):
+    texts = []
+    for case in range(30):
+        passage, beside = words(1000 + case, 80).split(), words(2000 + case, 15).split()
+        changed = [*passage[:60], "changed", *passage[61:]]
+        for body in (passage, passage, passage + beside, passage + beside, changed, changed + beside):
+            texts.append(words(3000 + len(texts), 10).split() + body + words(9000 + len(texts), 10).split())
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in repeated_passages.without_repeats(table).collect()}
+    assert {w for t in left.values() for w in t} == {w for t in texts for w in t}
+    assert left == {i: [w for w, (shared, first) in zip(texts[i], marks) if first or not shared]
+                    for i, marks in enumerate(marked_words(texts))}
+
+
 def test_language_model_counts_and_order(docs, nothing):
     rows = lm_scoring.score_documents(docs, F.lit(True)).collect()
     assert len(rows) == len(TEXTS)
