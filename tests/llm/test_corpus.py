@@ -151,6 +151,17 @@ def test_cut_words_stay_in_another_document(spark):
                     for i, marks in enumerate(marked_words(texts))}
 
 
+def test_passages_that_end_in_a_frequent_line_are_found(spark):
+    line = words(1, 35).split()
+    texts = [words(100 + i, 20).split() + line + words(500 + i, 20).split() for i in range(100)]
+    for pair in range(20):
+        lead = words(5000 + pair, 20).split()
+        texts += [lead + line + words(6000 + 2 * pair + k, 20).split() for k in range(2)]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.repeats] for r in repeated_passages.repeated_passages(table).collect()}
+    assert found == {i: [(0, 55)] for i in range(100, 140)}
+
+
 def test_language_model_counts_and_order(docs, nothing):
     rows = lm_scoring.score_documents(docs, F.lit(True)).collect()
     assert len(rows) == len(TEXTS)
