@@ -202,6 +202,28 @@ def test_chat_round_trip_and_rewritten_history(spark):
     assert digests[1].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest() and digests[2].n_turns == 1
 
 
+def test_templates_see_all_turns_of_long_conversations(spark):
+    def numbered(turns):
+        return "".join(f"{i} {text}\n" for i, (_, text) in enumerate(turns))
+
+    def last_forty(turns):
+        return "".join(f"{text}\n" for _, text in turns[-40:])
+
+    def system_last(turns):
+        system = "".join(text for role, text in turns if role == "system")
+        return "".join(f"{text}\n" for role, text in turns if role != "system") + system
+
+    # Made-up turns.
+    turns = [("system" if i == 0 else "user", f"text {i}") for i in range(60)]
+    table = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)],
+                                  "conv_id long, turn long, role string, text string")
+    for template, rewriting in ((numbered, []), (last_forty, range(40, 60)), (system_last, range(1, 60))):
+        rows = chat_format.format_turns(table, template).collect()
+        assert [i for i, r in enumerate(rows) if r.rewritten] == list(rewriting)
+        begin = max(rewriting, default=0)
+        assert "".join(r.formatted for r in rows[begin:]) == template(turns)
+
+
 @pytest.mark.parametrize("fit, label, parts, threshold", [
     (toxicity.fit_toxicity, "toxic", 5, 0.5), (quality_ranking.fit_quality, "quality", 4, 0.7)])
 def test_classifiers_on_held_out_labels(spark, data_root, docs, fit, label, parts, threshold):
