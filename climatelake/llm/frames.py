@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from climatelake.session import run_folder, ship_package
 
@@ -63,6 +63,17 @@ def fields(df: DataFrame, *names: str) -> list[StructField]:
     return [StructField(n, df.schema[n].dataType) for n in names]
 
 
+def schema_with(df: DataFrame, name: str, kind: DataType) -> StructType:
+    """The schema with one column added at the end; an earlier one of that name gives way."""
+    return StructType([f for f in df.schema if f.name != name] + [StructField(name, kind)])
+
+
+def with_column(rows: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    """The rows of ``schema_with``."""
+    kept = [c for c in rows.schema.names if c != name]
+    return pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), values], [*kept, name])
+
+
 def batch(columns: dict[str, object]) -> pa.RecordBatch:
     """A record batch of NumPy arrays, lists and Arrow arrays."""
     arrays = [x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()]

@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 from climatelake.llm import (
     bpe,
     exact_dedup,
+    importance_resampling,
     lm_scoring,
     neighbours,
     packing,
     quality_ranking,
     repeated_passages,
     simhash,
+    token_counts,
     toxicity,
+    whitening,
 )
-from climatelake.llm.frames import id_remainder
+from climatelake.llm.frames import id_remainder, stored
 from climatelake.sources.tables import read_table
 
 TOXIC = 0.5
@@ -90,3 +93,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that share a passage of 50 words or more with others, and where it is."""
     return repeated_passages.repeated_passages(read_table(spark, data_dir, "documents")).drop("key")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None,
+                          limit: int = 512) -> DataFrame:
+    """The size of each document in bytes and tokens, and whether it has more tokens than a limit."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "text")
+    counted = token_counts.prefix_counts(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), drop_text=True)
+    tokens = token_counts.tokens_until(F.col("prefix_tokens"))
+    return counted.select("doc_id", "n_bytes", tokens.alias("n_tokens"), (tokens > limit).alias("over_limit"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest components of each embedding, uncorrelated and of variance one."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, components=8, scale=1024, shift=100_000)
+    rows = stored(model.apply(vectors), "whitening")
+    error = whitening.identity_error(rows, len(model.explained))
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(explained, F.col("i")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts, among all with their weights."""
+    return importance_resampling.resample(read_table(spark, data_dir, "documents"),
+                                          read_table(spark, data_dir, "benchmark"))

@@ -18,9 +18,9 @@ from climatelake.llm.frames import kept_for_stage
 from climatelake.llm.text_arrays import ragged_index
 
 # The characters with the Unicode property White_Space.
-_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # One space stays with the word that follows it, other white space stands alone.
-_WORDS = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
+_WORDS = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 MAX_WORDS = 1_000_000
 
 
@@ -33,7 +33,7 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-class _Slots(dict):
+class Slots(dict):
     """Gives each new word the next free row of the table."""
 
     def __init__(self):
@@ -63,7 +63,7 @@ class WordTable:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _clear(self) -> None:
-        self.slots = _Slots()
+        self.slots = Slots()
         self.ids = np.zeros(0, np.uint32)
         self.starts = self.lengths = np.zeros(0, np.int64)
 
