@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 # Sentinel the tract file uses for a suppressed (withheld) score.
 SUPPRESSED_SCORE = -999.0
@@ -49,16 +49,61 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
+def utc_hour(ts: Column | str) -> Column:
+    """The full UTC hour in which a timestamp lies, whatever the session time zone."""
+    seconds = F.unix_seconds(_col(ts).cast("timestamp"))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))
+
+
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
+
+
 def json_object(text: Column, schema: StructType) -> Column:
     """The fields of a text that is one JSON object and nothing else; any other text is NULL.
 
-    The text is read as the only element of a list: a plain read would accept an object
-    followed by other text. Non-numeric numbers such as "NaN" do not fit a numeric field.
+    A plain read would accept an object followed by other text. So the text is read as the first
+    of two list elements, the second of which carries the text's hash: only a text that ends where
+    its object ends leaves exactly these two. Non-numeric numbers such as "NaN" do not fit a
+    numeric field.
     """
-    only = StructType([StructField("only", ArrayType(schema))])
-    values = F.from_json(F.concat(F.lit('{"only":['), text, F.lit("]}")), only,
-                         {"allowNonNumericNumbers": "false"})["only"]
-    return F.when(F.size(values) == 1, values[0])
+    digest = F.hex(F.xxhash64(text))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end_of_text":"'), digest, F.lit('"}]')),
+                       ArrayType(StructType([*schema.fields, StructField("end_of_text", StringType())])),
+                       _JSON_OPTIONS)
+    alone = (F.size(pair) == 2) & (F.get(pair, F.lit(1))["end_of_text"] == digest)
+    return F.when(alone, pair[0]).dropFields("end_of_text")
+
+
+def json_records(text: Column) -> Column:
+    """The elements of a text that is one JSON list of objects, as maps of texts; else NULL.
+
+    Values that are not strings are given as JSON text. A name that an object repeats comes as
+    often in its map.
+    """
+    digest = F.hex(F.xxhash64(text))
+    records = ArrayType(MapType(StringType(), StringType()))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',[{"end_of_text":"'), digest, F.lit('"}]]')),
+                       ArrayType(records), _JSON_OPTIONS)
+    alone = (F.size(pair) == 2) & (F.get(F.get(pair, F.lit(1)), F.lit(0))["end_of_text"] == digest)
+    return F.when(alone & F.forall(pair[0], lambda r: r.isNotNull()), pair[0])
+
+
+# JSON readers write numbers anew (0.50 becomes 0.5). A number outside strings becomes a string that
+# begins with a character that no text may hold, which keeps it as written until it is unmarked.
+_MARK = "\ufdd0"
+_JSON_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r"(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)")
+
+
+def mark_json_numbers(text: Column) -> Column:
+    """A JSON text whose numbers keep their form when read as text; see ``unmark_json_numbers``."""
+    return F.regexp_replace(text, _JSON_NUMBER, f'$1"{_MARK}$2"')
+
+
+def unmark_json_numbers(value: Column) -> Column:
+    """A value read from a marked JSON text, with its numbers as they were written."""
+    plain = F.regexp_replace(F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1"), f"^{_MARK}", "")
+    return F.when(value.contains(_MARK), plain).otherwise(value)
 
 
 def audit_timestamp(clock=None) -> Column:
@@ -162,17 +207,17 @@ def response_rate(responses: Column | str, eligible: Column | str) -> Column:
     return F.try_divide(_col(responses).cast("double"), _col(eligible).cast("double"))
 
 
-MEAN_SCALE = 12
+MEAN_SCALE = 20
 
 
 def exact_mean(value: Column | str, scale: int = MEAN_SCALE) -> Column:
     """Mean of the non-NULL values, independent of summation order.
 
-    Values are summed as DECIMAL(38, ``scale``), which is exact and so the same for any
-    partitioning, and the sum is divided once as a double. Equal means therefore compare
-    equal, which ranks and tie-breaks rely on. NaN in the group gives NaN; no value
-    gives NULL; a group with a value too large for the decimal falls back to the plain
-    floating mean.
+    Values are rounded to ``scale`` decimals and summed as DECIMAL(38, ``scale``), which gives the
+    same for any partitioning, and the sum is divided once as a double. Equal means
+    therefore compare equal, which ranks and tie-breaks rely on. NaN in the group gives NaN; no
+    value gives NULL; a group with a value too large for the decimal has the plain floating
+    mean, whose last digits depend on the order.
     """
     c = _col(value).cast("double")
     finite = F.when(~F.isnan(c), c)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from climatelake.functions import shortest_decimal_text
-from climatelake.operators.metrics import SCHOOL_COUNT_METRIC, district_metrics_long
+from climatelake.operators.metrics import SCHOOL_COUNT_METRIC, metric_entries
 from climatelake.session import ship_package
 
 DEFAULT_SOURCE = "school_snapshot"
@@ -27,7 +27,8 @@ NO_METRICS = "[no numeric climate metrics found]"
 NO_PRIMARY_METRICS = "[no metrics for primary district]"
 NO_COMPARISON_METRICS = "[no metrics for comparison district]"
 NO_METRICS_AVAILABLE = "[no metrics available]"
-FALLBACK_ANSWER = "No answer could be generated for this question."
+# The fixed answer where a generator returns blank text.
+FALLBACK_ANSWER = "I wasn't able to generate an answer from the available school climate and SVI context."
 
 MODES = ("district_risk_overview", "explain_metric", "explain_question", "compare_districts")
 DEFAULT_MODE = "district_risk_overview"
@@ -38,23 +39,16 @@ def metric_rows_for(asked: DataFrame, metrics: DataFrame, keys: list[str]) -> Da
     districts give nothing): the three mean rates, each omitted when NULL, and the
     school count, 0 for a district absent from ``metrics``.
 
-    ``metrics`` has at most one row per two-digit district number (at most 100 rows),
-    so its long form (at most 400 rows) is broadcast to the request side.
+    ``metrics`` has at most one row per two-digit district number (at most 100 rows), so it is
+    broadcast with each district's entries in one row, and requests stay where they are.
     """
-    long = district_metrics_long(metrics)
     asked = asked.where(F.col("district_id").isNotNull())
-    joined = asked.join(F.broadcast(long), asked["district_id"] == long["district_number"],
-                        "left")
-    rates = joined.where((F.col("ordinal") < 4) & F.col("value").isNotNull()).select(
-        *keys, "district_id", "ordinal", "metric_name", "value")
-    counted = joined.groupBy(*keys, "district_id").agg(
-        F.max(F.when(F.col("ordinal") == 4, F.col("value"))).alias("value"))
-    count = counted.select(*keys, "district_id", F.lit(4).alias("ordinal"),
-                           F.lit(SCHOOL_COUNT_METRIC).alias("metric_name"),
-                           F.coalesce(F.col("value"), F.lit(0.0)).alias("value"))
-    return rates.unionByName(count).select(
-        *keys, "district_id", F.col("ordinal").cast("int"), "metric_name",
-        F.col("value").cast("double"))
+    known = metrics.select("district_number", metric_entries().alias("entries"))
+    nothing = F.array(F.struct(F.lit(4).alias("ordinal"), F.lit(SCHOOL_COUNT_METRIC).alias("metric_name"),
+                               F.lit(0.0).alias("value")))
+    joined = asked.join(F.broadcast(known), asked["district_id"] == known["district_number"], "left")
+    entries = F.filter(F.coalesce("entries", nothing), lambda e: e["value"].isNotNull())
+    return joined.select(*keys, "district_id", F.explode(entries).alias("e")).select(*keys, "district_id", "e.*")
 
 
 def district_metric_rows(requests: DataFrame, metrics: DataFrame,
@@ -208,12 +202,12 @@ def request_prompts(requests: DataFrame, context: DataFrame, metrics_text: DataF
                          prompt.alias("prompt"))
 
 
-GENERATED_SCHEMA = "request_id long, template string, answer_text string, error string"
+GENERATED_SCHEMA = "request_id long, template string, generated_text string, error string"
 
 
 def generate_answers(prompts: DataFrame, generator_factory: Callable[[], Callable[[str, str], str]]
                      ) -> DataFrame:
-    """Send each prompt to a text generator; keep its text, or the error, per request.
+    """Send each prompt to a caller's text generator; keep its text, or the error, per request.
 
     ``generator_factory()`` runs once per task and returns ``generate(template, prompt)``.
     No content becomes an empty string. Retries and repeated actions call the generator
@@ -233,7 +227,7 @@ def generate_answers(prompts: DataFrame, generator_factory: Callable[[], Callabl
                     texts.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"request_id": batch["request_id"], "template": batch["template"],
-                                "answer_text": texts, "error": errors})
+                                "generated_text": texts, "error": errors})
 
     return prompts.select("request_id", "template", "prompt").mapInPandas(run, GENERATED_SCHEMA)
 
@@ -248,7 +242,7 @@ def split_answer(text: Column, max_bullets: int = 5, fallback: str = FALLBACK_AN
                      lambda x: x != "")
     answer = F.coalesce(F.try_element_at(lines, F.lit(1)), F.lit(fallback))
     bullets = F.transform(F.slice(lines, 2, max_bullets),
-                          lambda x: F.regexp_replace(x, r"^[-•\s]+", ""))
+                          lambda x: F.regexp_replace(x, r"^[-• ]+", ""))
     return answer, bullets
 
 
@@ -265,7 +259,7 @@ def request_citations(hits: DataFrame) -> DataFrame:
 def assemble_answers(requests: DataFrame, generated: DataFrame, side_rows: DataFrame,
                      citations: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
     """One row per request: answer, bullets, metric rows and citations (rank order)."""
-    answer, bullets = split_answer(F.col("answer_text"))
+    answer, bullets = split_answer(F.col("generated_text"))
     text = generated.select("request_id", answer.alias("answer"),
                             bullets.alias("high_level_bullets"), "error")
     side_order = F.when(F.col("side") == "primary", 0).otherwise(1)
@@ -289,24 +283,19 @@ def assemble_answers(requests: DataFrame, generated: DataFrame, side_rows: DataF
         *[F.coalesce(F.col(c), none).alias(c) for c, none in empty.items()], "error")
 
 
-def extractive_generator() -> Callable[[str, str], str]:
-    """An offline generator that answers from the prompt itself.
+def summary_answers(prompts: DataFrame, most_context: int = 3, most_metrics: int = 2) -> DataFrame:
+    """Text for each request where no generator is given, taken from what was found for it.
 
-    The first line names the template and how much evidence the prompt holds; the
-    bullets repeat up to three context lines and two metric lines. It needs no model,
-    so answer jobs run end to end where no generator service is reachable.
+    The first line says how many documents and metric lines there are; up to ``most_context``
+    context lines and ``most_metrics`` metric lines follow. Same columns as ``generate_answers``.
     """
-    def section(prompt: str, title: str, stop: str) -> list[str]:
-        if title not in prompt:
-            return []
-        body = prompt.split(title, 1)[1].split(stop, 1)[0]
-        return [ln.strip() for ln in body.splitlines() if ln.strip().startswith("- ")]
-
-    def generate(template: str, prompt: str) -> str:
-        context = section(prompt, "Retrieved context:\n", "\n\nDistrict metrics:")
-        metrics = section(prompt, "District metrics:\n", "\n\nGive ")
-        head = (f"{template.replace('_', ' ').capitalize()}: {len(context)} retrieved "
-                f"document(s) and {len(metrics)} district metric(s) inform this answer.")
-        return "\n".join([head, *context[:3], *metrics[:2]])
-
-    return generate
+    def items(column: str) -> Column:
+        return F.filter(F.split(column, "\n"), lambda line: line.startswith("- "))
+
+    context, metrics = items("context"), items("metrics")
+    first = F.concat(F.size(context).cast("string"), F.lit(" retrieved document(s) and "),
+                     F.size(metrics).cast("string"), F.lit(" district metric(s) inform this answer."))
+    text = F.array_join(F.concat(F.array(first), F.slice(context, 1, most_context),
+                                 F.slice(metrics, 1, most_metrics)), "\n")
+    return prompts.select("request_id", "template", text.alias("generated_text"),
+                          F.lit(None).cast("string").alias("error"))

@@ -7,7 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from climatelake.functions import json_object
 from climatelake.operators.sequence import number_and_next, previous_row, running_max_before
+from climatelake.schemas import SCHOOL_CODE
 
 TRACKED = ("school_name", "district_number", "borough")
 HISTORY_ORDER = ("updated_at", "event_ts", "kafka_partition", "kafka_offset")
@@ -86,6 +88,37 @@ def attribute_history(silver: DataFrame, materialize: Callable[[DataFrame, str],
     return number_versions(starts, key, tracked, order)
 
 
+# Fields whose change makes an open-data record worth publishing again, in the order they are listed.
+COMPARED_FIELDS = ("school_name", "total_parent_response_rate", "total_teacher_response_rate",
+                   "total_student_response_rate")
+FETCH_ORDER = ("fetched_at", "doc_id", "row_index")
+
+
+def record_changes(records: DataFrame, materialize: Callable[[DataFrame], DataFrame],
+                   compared=COMPARED_FIELDS, partitions: int | None = None) -> DataFrame:
+    """Records that are their school's first or differ from its record just before.
+
+    ``records`` have ``record``, a map of texts with the school code under ``dbn``, and the columns
+    of ``FETCH_ORDER``. Fields are compared as exact text, NULL equal to NULL. Schools are split into
+    chunks as in ``history_rows``, so one with most of the records spreads over many tasks.
+    ``materialize`` writes the ordered records and returns them read back. Returns doc_id, row_index,
+    dbn, ``change`` ('new' or 'changed'), ``changed_fields`` and the record.
+    """
+    spark, order = records.sparkSession, list(FETCH_ORDER)
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = records.select(F.col("record")["dbn"].alias("dbn"), *order, "record",
+                          *[F.col("record")[c].alias(c) for c in compared])
+    ranged = materialize(rows.repartitionByRange(n, "dbn", *order).withColumn("chunk", F.spark_partition_id()))
+    before = previous_row(ranged, ["dbn"], [F.col(c) for c in order], order, compared, F.col("chunk"))
+    differing = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in compared]),
+                         lambda c: c.isNotNull())
+    changed = F.when(F.col("has_prev"), differing).otherwise(F.array().cast("array<string>"))
+    return before.withColumn("changed_fields", changed).where(~F.col("has_prev") | (F.size("changed_fields") > 0)).select(
+        "doc_id", "row_index", "dbn", F.when(F.col("has_prev"), "changed").otherwise("new").alias("change"),
+        "changed_fields", "record")
+
+
 def late_records(records: DataFrame, delay_seconds: int = 600,
                  chunk_offsets: int = 1 << 16,
                  materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -125,8 +158,7 @@ def republication(records: DataFrame) -> DataFrame:
     payloads would have to collide under SHA-256 to be counted as one.
     """
     text = F.make_valid_utf8(F.col("value").cast("string"))
-    is_object = F.json_object_keys(text).isNotNull()
-    dbn = F.when(is_object, F.from_json(text, "dbn STRING")["dbn"])
+    dbn = json_object(text, SCHOOL_CODE)["dbn"]
     digest = F.unhex(F.sha2(F.col("value"), 256))
     rows = records.select("topic", "partition", "offset", digest.alias("digest"),
                           dbn.alias("dbn"))

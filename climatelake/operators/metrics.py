@@ -196,14 +196,19 @@ METRIC_NAMES = (
 SCHOOL_COUNT_METRIC = "Number of Schools in Snapshot"
 
 
-def district_metrics_long(metrics: DataFrame) -> DataFrame:
-    """District metrics as (district_number, ordinal, metric_name, value) rows."""
+def metric_entries() -> Column:
+    """A district's metrics as a list of (ordinal, metric_name, value)."""
     entries = [F.struct(F.lit(i + 1).alias("ordinal"), F.lit(name).alias("metric_name"),
                         F.col(f"avg_{g}_response_rate").cast("double").alias("value"))
                for i, (g, name) in enumerate(METRIC_NAMES)]
     entries.append(F.struct(F.lit(4).alias("ordinal"), F.lit(SCHOOL_COUNT_METRIC).alias("metric_name"),
                             F.col("school_count").cast("double").alias("value")))
-    return metrics.select("district_number", F.explode(F.array(*entries)).alias("m")).select(
+    return F.array(*entries)
+
+
+def district_metrics_long(metrics: DataFrame) -> DataFrame:
+    """District metrics as (district_number, ordinal, metric_name, value) rows."""
+    return metrics.select("district_number", F.explode(metric_entries()).alias("m")).select(
         "district_number", "m.ordinal", "m.metric_name", "m.value")
 
 

@@ -35,7 +35,7 @@ def standardize_tracts(raw: DataFrame, code_column: str = "FIPS") -> DataFrame:
     require_columns(raw, [code_column])
     present = [c for c in SCORE_SOURCE_COLUMNS if c in raw.columns]
     return raw.select(pad_tract_code(code_column).alias("tract_fips"),
-                      *[F.col(c).cast("double").alias(c.lower()) for c in present])
+                      *[F.col(c).try_cast("double").alias(c.lower()) for c in present])
 
 
 def bronze_tracts(raw: DataFrame, code_column: str = "FIPS") -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatelake.operators import staging, survey
+from climatelake.operators import history, staging, survey, tracts
 from climatelake.plans.inputs import Inputs, new_store
 from climatelake.schemas import DIMENSION_SCHEMAS, SURVEY_PAYLOAD_FULL, SURVEY_TOPIC
 from climatelake.session import lake_root
 from climatelake.sinks.layers import layer_path, materialize_model
 from climatelake.sinks.publish import publish_messages
 from climatelake.sources.open_data import open_data_rows
-from climatelake.sources.seeds import conform
+from climatelake.sources.seeds import conform, csv_text
 
 PUBLISH_TOPIC = SURVEY_TOPIC
 
@@ -36,6 +36,33 @@ def open_data_publish(spark: SparkSession, data_dir: str, topic: str = PUBLISH_T
     return records
 
 
+def open_data_changes(spark: SparkSession, data_dir: str, topic: str = PUBLISH_TOPIC,
+                      fmt: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+    """Publish only the open-data records that are new or differ from the fetch before.
+
+    Records without a school code can't be followed and are left out. The changes are written once;
+    messages and returned rows come from that copy.
+    """
+    store = new_store(spark, "open_data_changes")
+    records = open_data_rows(Inputs(spark, data_dir).table("open_data_docs"), carry=("fetched_at",))
+    followed = records.where(~F.array_contains("missing_fields", "dbn"))
+    changes = store.write(history.record_changes(followed, lambda df: store.write(df, "work", "fetched_records")),
+                          "raw", "open_data_changes")
+    path = None if fmt == "kafka" else store.path("outbox", topic)
+    publish_messages(changes, F.col("record"), topic, fmt=fmt, path=path, options=options)
+    return changes
+
+
+def tract_csv_load(spark: SparkSession, csv_path: str, root: str | None = None) -> DataFrame:
+    """Load the landed tract file into the raw tract table, keeping tract codes as text.
+
+    Fails before anything is written when the file has no ``FIPS`` column. With ``root`` the table
+    there is replaced; otherwise each run writes a folder of its own.
+    """
+    raw = tracts.standardize_tracts(csv_text(spark, csv_path))
+    return new_store(spark, "tract_csv_load", root).write(raw, "raw", "svi_tracts")
+
+
 def dimension_seed_load(spark: SparkSession, data_dir: str, schema: str = "gold"
                         ) -> DataFrame:
     """Load the three dimensions as catalog tables with declared schemas, replacing

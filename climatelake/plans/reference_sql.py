@@ -839,6 +839,103 @@ STAGED_SURVEY_RECORDS_SQL = f"""WITH r AS (
   FROM r)
 SELECT *, {_borough('dbn')} AS borough FROM s"""
 
+# Unbroken offset ranges per topic partition.
+LANDED_OFFSET_RANGES_SQL = """WITH d AS (
+  SELECT topic, "partition" AS partition, "offset" AS o, min("timestamp") AS a, max("timestamp") AS b
+  FROM survey_messages GROUP BY ALL
+), n AS (
+  SELECT *, o - row_number() OVER (PARTITION BY topic, partition ORDER BY o) AS g FROM d
+), r AS (
+  SELECT topic, partition, min(o) AS first_offset, max(o) AS last_offset, count(*) AS record_count,
+         min(a) AS first_timestamp, max(b) AS last_timestamp
+  FROM n GROUP BY topic, partition, g)
+SELECT topic, partition, first_offset, last_offset, record_count,
+       first_offset - lag(last_offset) OVER (PARTITION BY topic, partition ORDER BY first_offset) - 1
+         AS missing_before, first_timestamp, last_timestamp
+FROM r"""
+
+# Records per topic and UTC hour.
+INGEST_MONITOR_SQL = """WITH r AS (SELECT *, TRY(decode(value)) AS v FROM survey_messages)
+SELECT topic, date_trunc('hour', "timestamp") AS hour_start, count(*) AS record_count,
+       CAST(sum(octet_length(value)) AS BIGINT) AS value_bytes,
+       count(*) - count(CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN 1 END) AS unparsable_count,
+       max("timestamp") AS last_timestamp
+FROM r GROUP BY 1, 2"""
+
+# One row per cleaned school code over messages and returns; the latest counts per school and year.
+SCHOOLS_CTE = f"""
+messages AS (
+  SELECT topic, "partition" AS p, "offset" AS o, "timestamp" AS ts,
+         CASE WHEN json_valid(TRY(decode(value))) AND json_type(TRY(decode(value))) = 'OBJECT'
+              THEN TRY(decode(value)) END AS j
+  FROM survey_messages
+), seen AS (
+  SELECT {_text_field('$.dbn')} AS dbn, {_text_field('$.school_name')} AS name, topic, p, o, ts FROM messages
+  UNION ALL SELECT dbn, NULL, NULL, NULL, NULL, reported_at FROM response_counts
+), coded AS (
+  SELECT *, upper({_trimmed('dbn')}) AS school_code FROM seen WHERE dbn IS NOT NULL
+), school_dimension AS (
+  SELECT school_code,
+         (list(name ORDER BY ts DESC, topic DESC, p DESC, o DESC)
+          FILTER (WHERE {_trimmed('name')} <> ''))[1] AS school_name,
+         {_district('school_code')} AS district_number, {_borough('school_code')} AS borough,
+         count(DISTINCT dbn) AS code_spellings, min(ts) AS first_seen, max(ts) AS last_seen
+  FROM coded WHERE {_district('school_code')} IS NOT NULL AND {_borough('school_code')} IS NOT NULL
+  GROUP BY school_code
+), returns AS (
+  SELECT upper({_trimmed('dbn')}) AS school_code, * FROM response_counts
+  WHERE dbn IS NOT NULL AND year IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY upper({_trimmed('dbn')}), year
+                             ORDER BY reported_at DESC, return_id DESC) = 1)"""
+
+SCHOOL_DIMENSION_SQL = f"WITH {SCHOOLS_CTE} SELECT * FROM school_dimension"
+
+RESPONSE_RATE_SQL = f"""WITH {SCHOOLS_CTE}, g AS (
+  SELECT school_code, year, 'student' AS respondent_group, student_responses AS responses,
+         students_enrolled AS eligible FROM returns
+  UNION ALL SELECT school_code, year, 'teacher', teacher_responses, teachers_invited FROM returns
+  UNION ALL SELECT school_code, year, 'parent', parent_responses, parents_invited FROM returns)
+SELECT *, responses / nullif(eligible, 0) AS response_rate FROM g"""
+
+SCHOOL_YEAR_FACTS_SQL = f"""WITH {SCHOOLS_CTE}, {TRACT_VULNERABILITY_CTE.strip()}, {YEARLY_SCORES_CTE.strip()}, latest AS (
+  SELECT upper({_trimmed('dbn')}) AS school_code, year, climate_score, tract_fips FROM scores
+  WHERE dbn IS NOT NULL AND year IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY upper({_trimmed('dbn')}), year
+                             ORDER BY ts DESC, p DESC, o DESC) = 1
+), area AS (
+  SELECT tract_fips, {_mean('svi_overall_score')} AS svi_overall_score FROM tract_vulnerability GROUP BY tract_fips)
+SELECT school_code, year, d.district_number, d.borough, l.climate_score,
+       r.student_responses / nullif(r.students_enrolled, 0) AS student_response_rate,
+       r.teacher_responses / nullif(r.teachers_invited, 0) AS teacher_response_rate,
+       r.parent_responses / nullif(r.parents_invited, 0) AS parent_response_rate,
+       l.tract_fips, a.svi_overall_score
+FROM latest l FULL JOIN returns r USING (school_code, year) JOIN school_dimension d USING (school_code)
+LEFT JOIN area a ON a.tract_fips = l.tract_fips"""
+
+INDEX_DRIFT_SQL = f"""WITH corpus AS ({CORPUS_DOCUMENTS_SQL}), c AS (
+  SELECT id, count(*) AS corpus_count, max(source_type) AS source_type, list(text) AS texts FROM corpus GROUP BY id)
+SELECT coalesce(c.id, v.id) AS id, coalesce(c.source_type, v.metadata.source_type) AS source_type,
+       CASE WHEN v.id IS NULL THEN 'missing' WHEN c.id IS NULL THEN 'retired'
+            WHEN list_contains(c.texts, v.text) THEN 'current' ELSE 'outdated' END AS state,
+       coalesce(c.corpus_count, 0) AS corpus_count, v.updated_at AS indexed_at
+FROM c FULL JOIN doc_vectors v ON v.id = c.id"""
+
+OPEN_DATA_CHANGES_SQL = f"""WITH records AS ({OPEN_DATA_RECORDS_SQL}), f AS (
+  SELECT r.doc_id, r.row_index, r.record['dbn'] AS dbn, r.record, d.fetched_at,
+         [r.record['school_name'], r.record['total_parent_response_rate'],
+          r.record['total_teacher_response_rate'], r.record['total_student_response_rate']] AS fields
+  FROM records r JOIN open_data_docs d USING (doc_id) WHERE NOT list_contains(r.missing_fields, 'dbn')
+), p AS (
+  SELECT *, lag(fields) OVER (PARTITION BY dbn ORDER BY fetched_at, doc_id, row_index) AS before FROM f
+), c AS (
+  SELECT *, list_filter(['school_name', 'total_parent_response_rate', 'total_teacher_response_rate',
+                         'total_student_response_rate'],
+                        lambda n, i: before IS NOT NULL AND fields[i] IS DISTINCT FROM before[i]) AS changed_fields
+  FROM p)
+SELECT doc_id, row_index, dbn, CASE WHEN before IS NULL THEN 'new' ELSE 'changed' END AS change,
+       changed_fields, record
+FROM c WHERE before IS NULL OR len(changed_fields) > 0"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "tract_vulnerability": TRACT_VULNERABILITY_SQL,
@@ -896,4 +993,11 @@ REFERENCE_SQL = {
     "open_data_publish": OPEN_DATA_RECORDS_SQL,
     "request_metrics_text": REQUEST_METRICS_TEXT_SQL,
     "stage_survey_columns": STAGED_SURVEY_RECORDS_SQL,
+    "landed_offset_ranges": LANDED_OFFSET_RANGES_SQL,
+    "stream_ingest_monitor": INGEST_MONITOR_SQL,
+    "school_dimension": SCHOOL_DIMENSION_SQL,
+    "response_rate": RESPONSE_RATE_SQL,
+    "equity_mart_refresh": SCHOOL_YEAR_FACTS_SQL,
+    "index_drift_report": INDEX_DRIFT_SQL,
+    "open_data_changes": OPEN_DATA_CHANGES_SQL,
 }

@@ -51,6 +51,12 @@ def index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write(updated, "index", "doc_vectors")
 
 
+def index_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which entries the retrieval index lacks, holds with an old text, or holds for nothing."""
+    inputs = Inputs(spark, data_dir)
+    return vectors.index_drift(inputs.table("doc_vectors"), _corpus(inputs))
+
+
 def _hits(inputs: Inputs, k: int = vectors.DEFAULT_K) -> DataFrame:
     return vectors.nearest_documents(inputs.table("doc_vectors"), inputs.table("rag_requests"), k)
 
@@ -112,13 +118,17 @@ def request_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prompts(Inputs(spark, data_dir))
 
 
+def _generated(prompts: DataFrame, generator_factory: Callable | None) -> DataFrame:
+    if generator_factory is None:
+        return answers.summary_answers(prompts)
+    return answers.generate_answers(prompts, generator_factory)
+
+
 def generate_answers(spark: SparkSession, data_dir: str,
                      generator_factory: Callable | None = None) -> DataFrame:
     """Generated text (or the error) per request; written before it is returned so the
-    generator is called once per request."""
-    inputs = Inputs(spark, data_dir)
-    generated = answers.generate_answers(_prompts(inputs),
-                                         generator_factory or answers.extractive_generator)
+    generator is called once per request. Without a generator, the text sums up what was found."""
+    generated = _generated(_prompts(Inputs(spark, data_dir)), generator_factory)
     return new_store(spark, "generate_answers").write(generated, "gold", "generated_answers")
 
 
@@ -126,8 +136,8 @@ def split_answer(spark: SparkSession, data_dir: str,
                  generator_factory: Callable | None = None) -> DataFrame:
     """Generated text split into a one-line answer and up to five bullets."""
     generated = generate_answers(spark, data_dir, generator_factory)
-    answer, bullets = answers.split_answer(generated["answer_text"])
-    return generated.select("request_id", "answer_text", answer.alias("answer"),
+    answer, bullets = answers.split_answer(generated["generated_text"])
+    return generated.select("request_id", "generated_text", answer.alias("answer"),
                             bullets.alias("bullets"))
 
 
@@ -148,9 +158,7 @@ def answer_requests(spark: SparkSession, data_dir: str,
     prompts = answers.request_prompts(
         requests, answers.request_context(requests, hits),
         answers.request_metrics_text(requests, sides))
-    generated = store.write(
-        answers.generate_answers(prompts, generator_factory or answers.extractive_generator),
-        "gold", "generated_answers")
+    generated = store.write(_generated(prompts, generator_factory), "gold", "generated_answers")
     return answers.assemble_answers(requests, generated, sides,
                                     answers.request_citations(hits))
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from climatelake.functions.values import BAND_CUTS
-from climatelake.operators import history, metrics, survey
-from climatelake.plans.inputs import Inputs, new_store
+from climatelake.operators import history, landing, metrics, survey
+from climatelake.plans.inputs import Inputs, new_store, run_clock
 from climatelake.schemas import SURVEY_TOPIC
-from climatelake.sinks.layers import LayerStore, write_partitioned_by_date
+from climatelake.sinks.layers import LayerStore, replace_dates, write_partitioned_by_date
 from climatelake.sinks.warehouse import warehouse_write
 
 
@@ -59,11 +62,43 @@ def silver_survey_refresh(spark: SparkSession, data_dir: str,
     return refresh_silver(inputs, store, warehouse_table, warehouse_options, warehouse_format)
 
 
-def partitioned_silver_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver survey rows written partitioned by event date, read back."""
+BY_DATE = "survey_events_by_date"
+
+
+def partitioned_silver_write(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Silver survey rows written partitioned by event date, read back.
+
+    With ``root`` the table there is replaced; otherwise each run writes a folder of its own.
+    """
     inputs = Inputs(spark, data_dir)
-    store = new_store(spark, "partitioned_silver_write")
-    return write_partitioned_by_date(store, inputs.silver(), "silver", "survey_events_by_date")
+    store = new_store(spark, "partitioned_silver_write", root)
+    return write_partitioned_by_date(store, inputs.silver(), "silver", BY_DATE)
+
+
+def silver_backfill(spark: SparkSession, root: str, from_date: date = date(2025, 3, 1),
+                    to_date: date = date(2025, 3, 31)) -> DataFrame:
+    """Build the silver rows of some dates anew from the bronze table under ``root``.
+
+    They replace all that the silver table partitioned by date holds from ``from_date`` to
+    ``to_date``, both inclusive; other dates keep their files. Returns the number of rows per date
+    in the table and whether this run built them. Running it again gives the same rows.
+    """
+    store, clock = LayerStore(spark, root), run_clock()
+    if from_date <= to_date:
+        first, after = (F.timestamp_seconds(F.lit((d - date(1970, 1, 1)).days * 86400))
+                        for d in (from_date, to_date + timedelta(days=1)))
+        bronze = store.read("bronze", "survey_events").where(
+            (F.col("timestamp") >= first) & (F.col("timestamp") < after))
+        replace_dates(store, survey.silver_survey(bronze, clock=clock), "silver", BY_DATE, from_date, to_date)
+    return (store.read("silver", BY_DATE).groupBy(F.col("event_date").cast("date").alias("event_date"))
+            .agg(F.count("*").alias("row_count"), F.bool_and(F.col("load_ts") == F.lit(clock)).alias("rebuilt")))
+
+
+def landed_offset_ranges(spark: SparkSession, data_dir: str, chunk_offsets: int = 1 << 20) -> DataFrame:
+    """The unbroken offset ranges landed per topic partition, with the gaps between them."""
+    store = new_store(spark, "landed_offset_ranges")
+    return landing.offset_ranges(Inputs(spark, data_dir).records(),
+                                 lambda df: store.write(df, "work", "offset_ranges"), chunk_offsets)
 
 
 def school_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

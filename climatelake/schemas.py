@@ -90,6 +90,10 @@ SCORE_PAYLOAD = _fields(
     "borough STRING",
     "tract_fips STRING")
 
+# What payloads of all topics have in common.
+SCHOOL_CODE = _fields("dbn STRING")
+SCHOOL_IDENTITY = _fields("dbn STRING", "school_name STRING")
+
 RESPONDENT_GROUPS = ("parent", "teacher", "student")
 
 # Reference dimensions as declared for the gold tables.

@@ -8,6 +8,7 @@ one it wrote.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,28 @@ def write_partitioned_by_date(store: LayerStore, df: DataFrame, layer: str, data
     return out.select(*df.columns, F.col(date_column).cast("date").alias(date_column))
 
 
+def replace_dates(store: LayerStore, df: DataFrame, layer: str, dataset: str, first: date, last: date,
+                  ts_column: str = "event_ts", date_column: str = "event_date") -> None:
+    """Put ``df`` in place of all rows that a dataset partitioned by date holds from ``first`` to
+    ``last``; files of other dates stay as they are. ``df`` must hold rows of these dates only."""
+    path = store.path(layer, dataset)
+    dated = df.withColumn(date_column, utc_date(ts_column))
+    standing = store.read(layer, dataset)
+    columns = [c for c in standing.columns if c != date_column]
+    day = F.col(date_column).cast("date")
+
+    def days(rows: DataFrame) -> set[date]:
+        return {r[0] for r in rows.select(day.alias("d")).where(F.col("d").between(first, last)).distinct().collect()}
+
+    emptied = days(standing) - days(dated)
+    (dated.hint("rebalance", date_column).select(*columns, date_column).write.format(store.fmt).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(date_column).save(path))
+    # Dates that have no rows any more are not among the partitions just written.
+    for gone in sorted(emptied):
+        standing.select(*columns).limit(0).write.format(store.fmt).mode("overwrite").save(
+            f"{path}/{date_column}={gone.isoformat()}")
+
+
 def create_table(spark: SparkSession, table_name: str, columns: Sequence[tuple[str, str]],
                  path: str | None = None) -> DataFrame:
     """Create or replace an empty catalog table from (name, type) pairs."""

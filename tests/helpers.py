@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("survey_messages", "svi_tracts", "tract_districts", "open_data_docs", "doc_vectors",
-          "rag_requests", "climate_questions", "climate_metrics", "svi_definitions")
+          "rag_requests", "response_counts", "climate_questions", "climate_metrics", "svi_definitions")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

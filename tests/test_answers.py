@@ -113,14 +113,16 @@ def test_prompt_template_choice(spark):
 
 def test_split_answer(spark):
     texts = ["Answer line\n- one\n•  two\n\n  - - three\nfour\nfive\nsix\nseven",
-             "   \n\t", None, "only"]
+             "   \n\t", None, "only", "a\n-\tb\n- •"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     a, b = answers.split_answer(F.col("t"))
     rows = df.select(a.alias("a"), b.alias("b")).collect()
     assert rows[0].a == "Answer line" and rows[0].b == ["one", "two", "three", "four", "five"]
-    assert rows[1].a == answers.FALLBACK_ANSWER and rows[1].b == []
+    assert rows[1].a == ("I wasn't able to generate an answer from the available school climate and SVI "
+                         "context.") and rows[1].b == []
     assert rows[2].a == answers.FALLBACK_ANSWER
     assert rows[3].a == "only" and rows[3].b == []
+    assert rows[4].b == ["\tb", ""]
 
 
 def test_generation_errors_stay_per_request(spark):
@@ -135,8 +137,8 @@ def test_generation_errors_stay_per_request(spark):
         return generate
 
     rows = {r.request_id: r for r in answers.generate_answers(prompts, factory).collect()}
-    assert rows[1].answer_text == "" and rows[1].error is None
-    assert rows[2].answer_text is None and "service unavailable" in rows[2].error
+    assert rows[1].generated_text == "" and rows[1].error is None
+    assert rows[2].generated_text is None and "service unavailable" in rows[2].error
 
 
 def _number_text(ordinal, value):
