@@ -1,10 +1,12 @@
-"""Near-duplicate documents by SimHash fingerprints.
+"""Near-duplicate documents by SimHash fingerprints, found through multi-index hashing.
 
-Two fingerprints differ in at most two bits exactly when changing at most one bit in each
-gives the same value. So every fingerprint is filed under itself and under the values at one
-bit's distance, segment by segment, and those filed together are linked. A table keyed by a
-segment alone would bring all near copies of a common text into one bucket; here a bucket can
-hold no more than 65 different fingerprints, whatever the texts are.
+Fingerprints that differ in few bits differ in fewer still in one of their segments. So each is
+filed under the value of every segment and looks up the values near its own ones: the small
+Hamming balls around them. Whatever it meets there is compared in full.
+
+All near copies of a common text may have one segment alike. A segment's value that more than
+``CROWD`` fingerprints have isn't opened: whoever looks it up goes to a second table, under whole
+fingerprints with one bit changed, where no more than 65 can meet, whatever the texts are.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -22,6 +24,7 @@ from climatelake.llm.frames import map_arrow, stored
 BITS = 64
 SEED = 42
 MAX_DISTANCE = 2
+CROWD = 200
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
@@ -65,21 +68,54 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, to: str = "fingerprint
     return map_arrow(docs, step, schema)
 
 
-def fingerprint_links(prints: DataFrame, segments: int = 4) -> DataFrame:
+def _ball(value: Column, width: int, radius: int) -> Column:
+    """A value of some bits and, with ``radius`` 1, all those that differ from it in one bit."""
+    if not radius:
+        return F.array(value)
+    return F.concat(F.array(value), F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda bit: value.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), bit))))
+
+
+def _links_by_value(prints: DataFrame) -> DataFrame:
+    """Links among fingerprints of which many have a segment in common.
+
+    Two differ in at most two bits exactly when changing at most one bit in each gives the same
+    value; those that meet at a value are linked to the first of them.
+    """
+    filed = prints.select("fingerprint", F.explode(_ball(F.col("fingerprint"), BITS, 1)).alias("value"))
+    first = F.min("fingerprint").over(Window.partitionBy("value"))
+    return filed.select(F.col("fingerprint").alias("a"), first.alias("b")).where(_near("a", "b"))
+
+
+def _near(a: str, b: str) -> Column:
+    return (F.col(a) != F.col(b)) & (F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= MAX_DISTANCE)
+
+
+def fingerprint_links(prints: DataFrame, segments: int = 2, crowd: int = CROWD) -> DataFrame:
     """Pairs of different fingerprints that join all those within two bits into one component.
 
     ``prints`` has one column, ``fingerprint``, without repeats.
     """
-    width = BITS // segments
-    own = F.col("fingerprint")
-    balls = F.flatten(F.array(*[
-        F.transform(F.sequence(F.lit(s * width), F.lit((s + 1) * width - 1)),
-                    lambda bit: own.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
-        for s in range(segments)]))
-    filed = prints.select(own, F.explode(F.concat(F.array(own), balls)).alias("value"))
-    first = F.min("fingerprint").over(Window.partitionBy("value"))
-    return filed.select(own.alias("a"), first.alias("b")).where(
-        (F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_DISTANCE))
+    if segments < 2:
+        raise ValueError("fingerprints need two segments or more")
+    cuts = [BITS * i // segments for i in range(segments + 1)]
+    own, radius = F.col("fingerprint"), MAX_DISTANCE // segments
+
+    def values(radius: int) -> DataFrame:
+        balls = [_ball(F.shiftrightunsigned(own, low).bitwiseAND(F.lit((1 << high - low) - 1)), high - low, radius)
+                 for low, high in zip(cuts, cuts[1:])]
+        return prints.select(own, F.posexplode(F.array(*balls)).alias("segment", "ball")).select(
+            "fingerprint", "segment", F.explode("ball").alias("value"))
+
+    place = ["segment", "value"]
+    table = values(0).withColumnRenamed("fingerprint", "b")
+    counts = table.groupBy(*place).agg(F.count("*").alias("n"))
+    opened = table.join(counts.where(F.col("n") <= crowd), place).select(*place, "b")
+    closed = counts.where(F.col("n") > crowd).select(*place, F.lit(None).cast("long").alias("b"))
+    met = values(radius).withColumnRenamed("fingerprint", "a").join(opened.union(closed), place)
+    met = stored(met.where(F.col("b").isNull() | _near("a", "b")).select("a", "b"), "simhash")
+    crowded = met.where("b is null").select(F.col("a").alias("fingerprint")).distinct()
+    return met.where("b is not null").union(_links_by_value(crowded))
 
 
 def _grouped(docs: DataFrame, kept: list[str], shingle_words: int) -> DataFrame:
@@ -105,12 +141,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def first_of_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """One row of each group of near duplicates: that with the smallest ``doc_id``, nulls last."""
-    key = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
-    keyed = docs.withColumn("_key", key)
-    grouped = _grouped(keyed.select("_key", "doc_id", "text"), ["_key", "doc_id"], shingle_words)
-    order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "_key")
-    first = grouped.groupBy("root").agg(F.min_by("_key", order).alias("_key")).select("_key")
-    # Rows that repeat both id and text are all found by the key, and one of them is enough.
-    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    return keyed.join(first, "_key", "left_semi").withColumn("_nth", nth).where("_nth = 1").select(*docs.columns)
+    """One row of each group of near duplicates: that with the smallest ``doc_id``, nulls last.
+
+    Of rows that repeat both id and text any one stays. All columns are kept.
+    """
+    key = F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), "text")))
+    keyed = docs.select(key.alias("key"), "doc_id", "text", F.struct("*").alias("row"))
+    grouped = _grouped(keyed.select("key", "doc_id", "text"), ["key", "doc_id"], shingle_words)
+    order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "key")
+    first = grouped.groupBy("root").agg(F.min_by("key", order).alias("key")).select("key")
+    return keyed.select("key", "row").join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
