@@ -4,7 +4,8 @@ Texts are equal when they are identical after lower-casing A-Z. Sampled splitter
 the sorted order of (first bytes, digest, id) among the tasks, so that even one text that a
 third of all rows share is spread over many of them. Sorting puts equal texts side by side;
 each text is compared in full with the one before it. A run of equal texts that reaches the
-edge of a task's range is added up with its other parts by digest.
+edge of a task's range is added up with its other parts by digest. Whole texts would be no safe
+splitters, as these pass through the driver.
 """
 
 from __future__ import annotations
@@ -105,11 +106,13 @@ def equal_documents(docs: DataFrame, keep: str = "largest",
 
     runs = stored(map_arrow(ordered, neighbours, schema), "exact-dedup")
     pick = F.max if largest else F.min
+    # At most two runs a task reach an edge, and only those that go on in another task are needed.
     edges = runs.where("_edge and _stays").groupBy("text_sha256").agg(
-        pick("_run_keep").alias("_keep"), F.sum("_run_size").alias("_size"))
+        pick("_run_keep").alias("_keep"), F.sum("_run_size").alias("_size"), F.count("*").alias("_parts")
+    ).where("_parts > 1").drop("_parts")
     keep_id = F.coalesce("_keep", "_run_keep")
     nothing = F.lit(-2**63 if largest else 2**63 - 1)
-    return runs.join(edges, "text_sha256", "left").select(
+    return runs.join(F.broadcast(edges), "text_sha256", "left").select(
         *[c for c in names if c in carried],
         F.when(keep_id != nothing, keep_id).alias("keep_id"),
         F.coalesce("_size", "_run_size").alias("group_size"),
