@@ -28,6 +28,7 @@ from climatelake.llm.text_arrays import hashes_of, mix, ragged_index, text_bytes
 
 BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
+TASK_BYTES = 32 << 20
 END = np.uint64(0x5EED0FED0C5EED01)
 STEPS = 8  # per doubling of a ratio of two estimates, in the counts that weights are learned from
 NEVER = -9999
@@ -103,10 +104,28 @@ def _ranges(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.searchsorted(own, np.arange(parts + 1, dtype=np.uint64))
 
 
-def gram_counts(blocks: DataFrame, parts: int) -> DataFrame:
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, which a first byte tells."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def _wide(counts: bytes) -> np.ndarray:
+    """What ``_narrow`` wrote, as 64-bit numbers."""
+    return np.frombuffer(counts, f"<u{counts[0]}", offset=1).astype(np.int64)
+
+
+def _spread(df: DataFrame, size: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to one task for each ``TASK_BYTES`` of texts, where that is more than usual."""
+    tasks = size // TASK_BYTES
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if tasks > usual else df
+
+
+def gram_counts(blocks: DataFrame, parts: int, size: int = 0) -> DataFrame:
     """For each block and key range, how often its n-grams occur in all learning documents.
 
-    ``counts`` are 32-bit numbers in the order of the block's sorted distinct n-grams, and
+    ``counts`` are in the order of the block's sorted distinct n-grams (see ``_narrow``), and
     ``rest`` the same without deleted documents (for blocks of those). One row of each range
     has the sums for the whole range: tokens and distinct n-grams, with and without.
     """
@@ -119,14 +138,14 @@ def gram_counts(blocks: DataFrame, parts: int) -> DataFrame:
                 learn = np.repeat(docs.column("learn").to_numpy(zero_copy_only=False), tokens.lengths)
                 for n in (1, 2):
                     keys, at = np.unique(tokens.grams(n), return_inverse=True)
-                    counts = np.bincount(at[learn], minlength=len(keys)).astype(np.uint32)
+                    counts = np.bincount(at[learn], minlength=len(keys))
                     cuts = _ranges(keys, parts)
                     used = np.flatnonzero(np.diff(cuts))
                     yield batch({
                         "n": np.full(len(used), n, np.int32), "part": used.astype(np.int32),
                         "block": [block.as_py()] * len(used), "deleted": [deleted.as_py()] * len(used),
                         "keys": pa.array([keys[cuts[p]:cuts[p + 1]].tobytes() for p in used], pa.binary()),
-                        "counts": pa.array([counts[cuts[p]:cuts[p + 1]].tobytes() for p in used], pa.binary())})
+                        "counts": pa.array([_narrow(counts[cuts[p]:cuts[p + 1]]) for p in used], pa.binary())})
 
     asked = map_arrow(blocks, ask, "n int, part int, block string, deleted boolean, keys binary, counts binary")
 
@@ -134,22 +153,23 @@ def gram_counts(blocks: DataFrame, parts: int) -> DataFrame:
         rows = group.select(["keys", "counts", "deleted"]).to_pydict()
         keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
         distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]]).astype(np.int64)
+        counts = np.concatenate([_wide(c) for c in rows["counts"]])
         gone = np.repeat(rows["deleted"], [len(k) for k in keys])
-        total = np.bincount(at, counts, len(distinct)).astype(np.uint32)
-        rest = total - np.bincount(at[gone], counts[gone], len(distinct)).astype(np.uint32)
+        # Sums of doubles are exact up to 2**53 occurrences of one n-gram.
+        total = np.bincount(at, counts, len(distinct)).astype(np.int64)
+        rest = total - np.bincount(at[gone], counts[gone], len(distinct)).astype(np.int64)
         ends = np.cumsum([len(k) for k in keys])
         own = [at[e - len(k):e] for e, k in zip(ends, keys)]
         first = np.arange(len(keys)) == 0
         return pa.table({
             "n": group.column("n"), "part": group.column("part"), "block": group.column("block"),
             "deleted": group.column("deleted"),
-            "counts": pa.array([total[i].tobytes() for i in own], pa.binary()),
-            "rest": pa.array([rest[i].tobytes() if d else None for i, d in zip(own, rows["deleted"])], pa.binary()),
-            "tokens": first * int(total.sum(dtype=np.int64)), "distinct": first * int((total > 0).sum()),
-            "rest_tokens": first * int(rest.sum(dtype=np.int64)), "rest_distinct": first * int((rest > 0).sum())})
+            "counts": pa.array([_narrow(total[i]) for i in own], pa.binary()),
+            "rest": pa.array([_narrow(rest[i]) if d else None for i, d in zip(own, rows["deleted"])], pa.binary()),
+            "tokens": first * int(total.sum()), "distinct": first * int((total > 0).sum()),
+            "rest_tokens": first * int(rest.sum()), "rest_distinct": first * int((rest > 0).sum())})
 
-    return asked.groupBy("n", "part").applyInArrow(
+    return _spread(asked, size, "n", "part").groupBy("n", "part").applyInArrow(
         add_up, "n int, part int, block string, deleted boolean, counts binary, rest binary, "
                 "tokens long, distinct long, rest_tokens long, rest_distinct long")
 
@@ -164,7 +184,7 @@ def _estimates(docs: bytes, found: pa.Table, column: str, n_tokens: int,
     for n in (1, 2):
         rows = found.filter(pc.equal(found.column("n"), n)).column(column).to_pylist()
         keys, at = np.unique(tokens.grams(n), return_inverse=True)
-        own = np.frombuffer(b"".join(rows), np.uint32).astype(np.float64)
+        own = np.concatenate([np.zeros(0), *map(_wide, rows)])
         count[n] = own[at]
         if n == 1:
             # A context is a token of the same block, but for the end token's count all texts have it.
@@ -209,7 +229,7 @@ def score_documents(docs: DataFrame, learn: Column, deleted_one_in: int = 10) ->
     deleted = learn & (F.pmod(F.xxhash64("doc_id"), F.lit(deleted_one_in)) == 0)
     blocks = stored(text_blocks(docs.select("doc_id", "text", learn.alias("learn"), deleted.alias("deleted"))), "lm")
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    found = stored(gram_counts(blocks, 1 + size // RANGE_BYTES), "lm")
+    found = stored(gram_counts(blocks, 1 + size // RANGE_BYTES, size), "lm")
     n_tokens, n_distinct, rest_tokens, rest_distinct = found.where("n = 1").agg(*[
         F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "rest_tokens", "rest_distinct")]).first()
 
@@ -223,8 +243,8 @@ def score_documents(docs: DataFrame, learn: Column, deleted_one_in: int = 10) ->
         return pa.table({"class": cells[:, 0], "pair": cells[:, 1], "alone": cells[:, 2], "n": n})
 
     def by_block(only: str) -> tuple:
-        return (blocks.where(only).groupBy("block"), found.where(only).select(
-            "block", "n", "part", "counts", "rest").groupBy("block"))
+        counts = found.where(only).select("block", "n", "part", "counts", "rest")
+        return tuple(_spread(df, size, "block").groupBy("block") for df in (blocks.where(only), counts))
 
     left, right = by_block("deleted")
     cells = left.cogroup(right).applyInArrow(classed, "class long, pair long, alone long, n long")
