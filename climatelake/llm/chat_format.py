@@ -5,9 +5,8 @@ inside. It is called with ever longer beginnings of a conversation; what one out
 the one before is the newest turn. Where an output does not begin with the one before, the
 template rewrites history, and the turn is marked so.
 
-Each turn is rendered with all turns before it, as a template may use any of them. A template
-marked with ``independent_turns`` sees only the last turns of a long conversation, so each turn
-costs the same and a conversation of any length streams through its task.
+Each turn is rendered with all turns before it, as a template may use any of them. So the cost of a
+conversation grows with the square of its turns, and its texts have to fit into a task.
 """
 
 from __future__ import annotations
@@ -25,7 +24,6 @@ from climatelake.llm.frames import fields, map_arrow
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-WINDOW_TURNS = 16
 _PROBE = "\ue000"  # from the private use area
 _ESCAPES = {"\\": "\\\\", "<": "\\l", ">": "\\g"}
 _ESCAPED = {v[1]: k for k, v in _ESCAPES.items()}
@@ -40,13 +38,6 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", lambda m: _ESCAPED[m[1]], text, flags=re.DOTALL)
 
 
-def independent_turns(template: Template) -> Template:
-    """Declare that a template writes every turn the same way whatever the turns before it."""
-    template.independent_turns = True
-    return template
-
-
-@independent_turns
 def tagged_turns(turns: list[Turn]) -> str:
     """The default template: each turn between a mark with its role and an end mark."""
     return "".join(f"<{escape(role)}>\n{escape(text)}</turn>\n" for role, text in turns)
@@ -63,15 +54,11 @@ class Renderer:
 
     def __init__(self, template: Template):
         self.template = template
-        self.windowed = getattr(template, "independent_turns", False)
         self.turns: list[Turn] = []
         self.before = template([])
 
     def add(self, role: str, text: str) -> tuple[str, int | None, int | None, bool]:
         """What the turn adds, where its text begins and ends there, and whether history changed."""
-        if self.windowed and len(self.turns) >= 2 * WINDOW_TURNS:
-            self.turns = self.turns[-WINDOW_TURNS:]
-            self.before = self.template(self.turns)
         shown = self.template([*self.turns, (role, text)])
         rewritten = not shown.startswith(self.before)
         added = shown[0 if rewritten else len(self.before):]
