@@ -63,6 +63,21 @@ def fields(df: DataFrame, *names: str) -> list[StructField]:
     return [StructField(n, df.schema[n].dataType) for n in names]
 
 
+def set_aside(docs: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``doc_id`` and ``text`` with all other columns in one, ``others``, and what undoes that.
+
+    So no column of the caller can clash with those that a step adds.
+    """
+    names = [c for c in docs.columns if c not in ("doc_id", "text")]
+    others = F.struct(*[F.col(f"`{c}`") for c in names]) if names else F.lit(None)
+
+    def restored(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c) if c in ("doc_id", "text") else F.col("others").getField(c).alias(c)
+                           for c in docs.columns])
+
+    return docs.select("doc_id", "text", others.alias("others")), restored
+
+
 def schema_with(df: DataFrame, name: str, kind: DataType) -> StructType:
     """The schema with one column added at the end; an earlier one of that name gives way."""
     return StructType([f for f in df.schema if f.name != name] + [StructField(name, kind)])

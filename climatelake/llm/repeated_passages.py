@@ -7,9 +7,11 @@ such blocks are equal, one comparison settles all their windows. Where they diff
 document of each block brings its windows one by one. Passages, blocks and runs are compared by
 64-bit hashes.
 
-The first document that holds a window keeps it whole, so whatever the others cut still stands
-there. A document is its id and text together, so a repeated row is no second document. A
-passage repeated within one document only is left alone.
+A document cuts every word within a window that an earlier document holds. Where that one cuts the
+word too, a still earlier one holds it, so each word that goes still stands in some document; a
+passage whose parts stand in different earlier documents is left in these parts. A document is its
+id and text together, so a repeated row is no second document. A passage repeated within one
+document only is left alone.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from climatelake.llm.frames import map_arrow, stored
+from climatelake.llm.frames import batch, map_arrow, set_aside, stored
 from climatelake.llm.text_arrays import hashes_of, ragged_index, span_hashes, word_bounds
 
 MIN_WORDS = 50
@@ -107,7 +109,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``key`` (see ``document_key``), ``repeats``, the shared passages as
     ranges of words, and ``cuts``, those of them that an earlier document (by ``doc_id``, nulls
-    last) keeps. Null texts count as empty.
+    last) holds. Null texts count as empty; an empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("key"), "text")
     blocks = stored(_blocks(docs), "passages")
@@ -136,8 +138,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                 for a, b, kept in zip(start.tolist(), end.tolist(), first.astype(int).tolist()):
                     mask[kept, a:b] = True
                 repeats.append(_spans(mask[0] | mask[1]))
-                # What this document keeps for others stays, also where another match reaches into it.
-                cuts.append(_spans(mask[0] & ~mask[1]))
+                cuts.append(_spans(mask[0]))
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), rows.column("key"), pa.array(repeats, kind), pa.array(cuts, kind)],
@@ -152,14 +153,17 @@ def document_key():
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with every shared passage left in one document only; all rows stay.
+    """``docs`` without the words that stand in a passage of an earlier document; all rows stay.
 
-    A cut takes the words and the white space after each of them.
+    A cut takes the words and the white space after each of them. Of each passage of ``MIN_WORDS``
+    words that documents shared, one document at most keeps all words. Where two documents lose
+    different passages from the same surroundings, what is left may form a new shared passage,
+    which a second run cuts.
     """
     cuts = repeated_passages(docs).where(F.size("cuts") > 0).select("key", "cuts")
-    rows = docs.withColumn("_key", document_key()).join(cuts.withColumnRenamed("key", "_key"), "_key", "left")
-    names = docs.columns
-    schema = StructType([StructField("text", StringType()) if f.name == "text" else f for f in docs.schema])
+    aside, restored = set_aside(docs)
+    rows = aside.withColumn("key", document_key()).join(cuts, "key", "left").drop("key")
+    schema = StructType([StructField("text", StringType()) if f.name == "text" else f for f in aside.schema])
 
     def step(batches):
         for part in batches:
@@ -172,7 +176,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     for x in spans:
                         kept[starts[x["start"]]:starts[x["end"]]] = False
                     texts[i] = raw[kept].tobytes().decode()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in names], names=names)
+            yield batch({n: pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in schema.names})
 
-    return map_arrow(rows.select(*names, "cuts"), step, schema)
+    return restored(map_arrow(rows, step, schema))

@@ -8,9 +8,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -121,20 +123,18 @@ def test_shared_passages_and_their_removal(docs, nothing):
     assert repeated_passages.without_repeats(nothing).count() == 0
 
 
-def marked_words(texts: list[list[str]]) -> list[list[tuple[bool, bool]]]:
-    """By brute force, whether each word is in a window of 50 words that other texts hold too,
-    and whether its text is the first with such a window."""
+def left_words(texts: list[list[str]]) -> list[list[str]]:
+    """By brute force, the words of each text outside the windows of 50 words that an earlier text holds."""
     holders = {}
     for i, text in enumerate(texts):
         for at in range(len(text) - 49):
             holders.setdefault(tuple(text[at:at + 50]), []).append((i, at))
-    marks = [[(False, False)] * len(t) for t in texts]
+    cut = [[False] * len(t) for t in texts]
     for found in holders.values():
-        if found[0][0] != found[-1][0]:
-            for i, at in found:
-                for k in range(at, at + 50):
-                    marks[i][k] = (True, marks[i][k][1] or i == found[0][0])
-    return marks
+        for i, at in found:
+            if i != found[0][0]:
+                cut[i][at:at + 50] = [True] * 50
+    return [[w for w, gone in zip(t, c) if not gone] for t, c in zip(texts, cut)]
 
 
 def test_cut_words_stay_in_another_document(spark):
@@ -147,8 +147,9 @@ def test_cut_words_stay_in_another_document(spark):
     table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     left = {r.doc_id: r.text.split() for r in repeated_passages.without_repeats(table).collect()}
     assert {w for t in left.values() for w in t} == {w for t in texts for w in t}
-    assert left == {i: [w for w, (shared, first) in zip(texts[i], marks) if first or not shared]
-                    for i, marks in enumerate(marked_words(texts))}
+    assert left == dict(enumerate(left_words(texts)))
+    again = spark.createDataFrame([(i, " ".join(t)) for i, t in left.items()], "doc_id long, text string")
+    assert repeated_passages.repeated_passages(again).count() == 0
 
 
 def test_passages_that_end_in_a_frequent_line_are_found(spark):
@@ -162,6 +163,76 @@ def test_passages_that_end_in_a_frequent_line_are_found(spark):
     assert found == {i: [(0, 55)] for i in range(100, 140)}
 
 
+@pytest.mark.parametrize("segments, crowd", [(2, 200), (2, 3), (3, 200), (4, 2), (5, 200)])
+def test_fingerprint_links_against_all_pairs(spark, segments, crowd):
+    draw = random.Random(segments)
+    prints = [draw.getrandbits(64) for _ in range(60)]
+    for base in prints[:20]:
+        # Copies with few changed bits, some of them in different segments, and a crowd with one half alike.
+        prints += [base ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) for _ in range(8)]
+    prints += [prints[0] ^ draw.getrandbits(5) for _ in range(20)] + [0, 1 << 60 | 1 << 61, 2**64 - 1]
+    prints = sorted({p - 2**64 if p >= 2**63 else p for p in prints})
+
+    def joined(links):
+        root = {p: p for p in prints}
+
+        def find(p):
+            while root[p] != p:
+                p = root[p]
+            return p
+
+        for a, b in links:
+            root[find(a)] = find(b)
+        groups = {}
+        for p in prints:
+            groups.setdefault(find(p), set()).add(p)
+        return {frozenset(g) for g in groups.values()}
+
+    near = {(a, b) for a in prints for b in prints if a != b and ((a ^ b) & 2**64 - 1).bit_count() <= 2}
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    found = {tuple(r) for r in simhash.fingerprint_links(table, segments, crowd).collect()}
+    assert found <= near and joined(found) == joined(near)
+
+
+def plain_fingerprint(text: str) -> int:
+    words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+    shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+    hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_fingerprints_against_plain_python():
+    for text in [*(t or "" for _, t in TEXTS), "A b", "one", "É É é É"]:
+        assert simhash.fingerprint(text) == plain_fingerprint(text)
+
+
+def test_language_model_against_plain_python(spark):
+    """Scores from counts and weights that a plain loop finds; counts beyond 32 bits keep their size."""
+    large = np.array([3, 2**40 + 1])
+    assert lm_scoring._wide(lm_scoring._narrow(large)).tolist() == large.tolist()
+    texts = [words(i % 7, 5 + i) + " the the end" for i in range(40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learn = [i % 5 != 0 for i in range(40)]
+    rows = {r.doc_id: r for r in lm_scoring.score_documents(table, F.col("doc_id") % 5 != 0).collect()}
+    tokens = [[*t.split(), None] for t in texts]
+    single, pairs = {}, {}
+    for own in (t for t, known in zip(tokens, learn) if known):
+        for before, token in zip([None, *own], own):
+            single[token] = single.get(token, 0) + 1
+            pairs[before, token] = pairs.get((before, token), 0) + 1
+    n = sum(single.values())
+    for i, own in enumerate(tokens):
+        r = rows[i]
+        assert (r.held_out, r.n_tokens, r.train_tokens) == (not learn[i], len(own), n)
+        assert r.n_known == sum(t in single for t in own)
+        assert r.base_score == pytest.approx(sum(np.log10((single.get(t, 0) + 1) / (n + len(single) + 1)) for t in own))
+        # A mixture lies between the least and the largest of its three estimates.
+        estimates = [(pairs.get((b, t), 0) / max(single.get(b, 0), 1), single.get(t, 0) / n, 1 / (len(single) + 1))
+                     for b, t in zip([None, *own], own)]
+        low, high = (sum(np.log10(f(e)) for e in estimates) for f in (lambda e: max(min(e), 1e-300), max))
+        assert low <= r.score <= high
+
+
 def test_language_model_counts_and_order(docs, nothing):
     rows = lm_scoring.score_documents(docs, F.lit(True)).collect()
     assert len(rows) == len(TEXTS)

@@ -18,7 +18,9 @@ def documents(spark, data_root):
             (900003, "Plain words about a garden"), (900004, "plain WORDS about a garden"),
             (900005, f"First {PASSAGE}"), (900006, f"Another beginning, then {PASSAGE} and an end of its own")]
     odd = spark.createDataFrame(rows, "doc_id long, text string")
-    return table.unionByName(odd, allowMissingColumns=True)
+    # Columns of the caller that are named as those which steps add.
+    extra = {c: F.concat(F.lit("own "), F.col("doc_id")) for c in ("kept", "cuts", "key", "others", "text_sha256", "score")}
+    return table.unionByName(odd, allowMissingColumns=True).withColumns(extra)
 
 
 def test_stages_keep_columns_and_clean_documents(spark, data_root, documents):
@@ -30,6 +32,7 @@ def test_stages_keep_columns_and_clean_documents(spark, data_root, documents):
     for name, stage in STAGES[:-1]:
         kept = stage(spark, docs, folder)
         assert kept.columns == documents.columns, name
+        assert kept.where("kept <> concat('own ', doc_id) or cuts <> kept or key <> kept or others <> kept").count() == 0
         rows = kept.select("doc_id", "text").collect()
         if before is None:
             ids = {r.doc_id for r in rows}
