@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climatelake.llm import exact_dedup, packing, repeated_passages, simhash, toxicity
-from climatelake.llm.frames import stored
+from climatelake.llm.frames import set_aside, stored
 from climatelake.llm.queries import TOXIC, tokenizer_file
 from climatelake.sources.tables import read_table
 
@@ -19,12 +19,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents that the toxicity model, learned from all labels, does not reject."""
     labels = read_table(spark, data_dir, "labels")
     model = toxicity.fit_toxicity(docs, labels, F.lit(True))
-    return model.score(docs, "_toxicity").where(F.col("_toxicity") < TOXIC).select(*docs.columns)
+    aside, restored = set_aside(docs)
+    return restored(model.score(aside, "toxicity").where(F.col("toxicity") < TOXIC))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each text; the smallest ``doc_id`` stays."""
-    return exact_dedup.equal_documents(docs, keep="smallest").where("kept").select(*docs.columns)
+    aside, restored = set_aside(docs)
+    return restored(exact_dedup.equal_documents(aside, keep="smallest").where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, each passage that several of them share left in one; lengths follow."""
+    """All documents, without the words of passages that an earlier one holds; lengths follow."""
     cut = repeated_passages.without_repeats(docs)
     changed = {"n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     return cut.withColumns(changed).select(*docs.columns)
