@@ -118,12 +118,12 @@ def fingerprint_links(prints: DataFrame, segments: int = 2, crowd: int = CROWD)
     return met.where("b is not null").union(_links_by_value(crowded))
 
 
-def _grouped(docs: DataFrame, kept: list[str], shingle_words: int) -> DataFrame:
-    """Columns of ``docs`` with the fingerprint and the smallest fingerprint that it can reach."""
+def _grouped(docs: DataFrame, kept: list[str], shingle_words: int) -> tuple[DataFrame, DataFrame]:
+    """Columns of ``docs`` with their fingerprints, and the smallest one that each linked one can reach."""
     marked = stored(fingerprints(docs, shingle_words).select(*kept, "fingerprint"), "simhash")
     links = fingerprint_links(marked.select("fingerprint").distinct())
     roots = connected_components(links, "simhash").withColumnRenamed("node", "fingerprint")
-    return marked.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    return marked, roots
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -134,9 +134,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     ``component_id``. Rows without a ``doc_id`` take part but give no component its name.
     """
     kept = [c for c in docs.columns if c not in ("text", "fingerprint", "component_id", "root")]
-    grouped = _grouped(docs, kept, shingle_words)
-    names = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(names, "root").select(
+    marked, roots = _grouped(docs, kept, shingle_words)
+    # Documents are first reduced to one row per fingerprint, and meet their group's name in one join.
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).join(roots, "fingerprint", "left")
+    prints = prints.withColumn("root", F.coalesce("root", "fingerprint"))
+    names = prints.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    names = stored(prints.join(names, "root").select("fingerprint", "component_id"), "simhash")
+    return marked.join(names, "fingerprint").select(
         *kept, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -147,7 +151,8 @@ def first_of_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """
     key = F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), "text")))
     keyed = docs.select(key.alias("key"), "doc_id", "text", F.struct("*").alias("row"))
-    grouped = _grouped(keyed.select("key", "doc_id", "text"), ["key", "doc_id"], shingle_words)
-    order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "key")
-    first = grouped.groupBy("root").agg(F.min_by("key", order).alias("key")).select("key")
+    marked, roots = _grouped(keyed.select("key", "doc_id", "text"), ["key", "doc_id"], shingle_words)
+    order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("by"), "key")
+    least = marked.groupBy("fingerprint").agg(F.min(order).alias("least")).join(roots, "fingerprint", "left")
+    first = least.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("least")["key"].alias("key")).select("key")
     return keyed.select("key", "row").join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
