@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climatelake.functions import json_object
+from climatelake.functions import json_object, utc_date
 from climatelake.operators.sequence import number_and_next, previous_row, running_max_before
-from climatelake.schemas import SCHOOL_CODE
+from climatelake.schemas import SCHOOL_CODE, SNAPSHOT_COLUMNS
 
 TRACKED = ("school_name", "district_number", "borough")
 HISTORY_ORDER = ("updated_at", "event_ts", "kafka_partition", "kafka_offset")
@@ -88,6 +88,30 @@ def attribute_history(silver: DataFrame, materialize: Callable[[DataFrame, str],
     return number_versions(starts, key, tracked, order)
 
 
+def monthly_snapshots(silver: DataFrame, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each school as it was known at the end of every month, from its first record on.
+
+    Months are UTC months in which some school has a record. A month's row shows the latest record
+    up to its end, by the order of the school snapshot, so a later record never changes it;
+    ``record_count`` is the number of the school's different records within the month. A school
+    is first reduced to one row per month, so the running maximum sees few rows; ``materialize``
+    writes these rows and returns them read back.
+    """
+    month = F.trunc(utc_date("event_ts"), "month")
+    carried = [c for c in SNAPSHOT_COLUMNS if c != "dbn"]
+    monthly = materialize(silver.where(F.col("dbn").isNotNull()).groupBy("dbn", month.alias("month")).agg(
+        F.max(F.struct(*HISTORY_ORDER, *carried)).alias("latest"),
+        F.count_distinct(*COPY_KEY).alias("record_count")))
+    # One value for each month that the records span.
+    months = F.array(*[F.lit(r["month"]) for r in monthly.select("month").distinct().collect()]).cast("array<date>")
+    known = monthly.groupBy("dbn").agg(F.min("month").alias("first")).select(
+        "dbn", F.explode(F.filter(months, lambda m: m >= F.col("first"))).alias("month"))
+    so_far = Window.partitionBy("dbn").orderBy("month")
+    return (known.join(monthly, ["dbn", "month"], "left").withColumn("latest", F.max("latest").over(so_far))
+            .select("dbn", "month", *[f"latest.{c}" for c in carried],
+                    F.coalesce("record_count", F.lit(0)).alias("record_count")))
+
+
 # Fields whose change makes an open-data record worth publishing again, in the order they are listed.
 COMPARED_FIELDS = ("school_name", "total_parent_response_rate", "total_teacher_response_rate",
                    "total_student_response_rate")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from climatelake.functions import (
     response_rate,
 )
 from climatelake.operators.survey import utf8_text
+from climatelake.operators.tracts import THEME_COLUMNS
 from climatelake.schemas import RESPONDENT_GROUPS, SCHOOL_IDENTITY
 
 SCHOOL_COLUMNS = ("school_code", "school_name", "district_number", "borough", "code_spellings",
@@ -107,3 +109,66 @@ def school_year_facts(schools: DataFrame, scores: DataFrame, returns: DataFrame,
     return (scored.join(rated, ["school_code", "year"], "full")
             .join(schools.select("school_code", "district_number", "borough"), "school_code")
             .join(vulnerability, "tract_fips", "left").select(*FACT_COLUMNS))
+
+
+REPAIR_COLUMNS = ("topic", "partition", "offset", "raw_dbn", "school_name", "candidate_count", "school_code")
+
+
+def repaired_codes(messages: DataFrame) -> DataFrame:
+    """Records without a usable school code, with the code that their school's name points to.
+
+    A code is usable when it has a district and a borough. Names are compared without regard to
+    case and surrounding white space, against the names of all records with a usable code. A name
+    that several codes have is not guessed at: ``candidate_count`` says how many there are.
+    Repeated records count once, and values that are no JSON object are left out.
+    """
+    place = ["topic", "partition", "offset"]
+    school = json_object(utf8_text("value"), SCHOOL_IDENTITY)
+    rows = messages.select(*place, school.alias("s")).where(F.col("s").isNotNull()).select(
+        *place, F.col("s.dbn").alias("raw_dbn"), F.col("s.school_name").alias("school_name"))
+    code = clean_code("raw_dbn")
+    usable = F.coalesce(district_from_code(code).isNotNull() & borough_from_code(code).isNotNull(), F.lit(False))
+    name = F.when(has_text(F.col("school_name")), F.lower(F.regexp_replace("school_name", r"^\s+|\s+$", "")))
+    coded = rows.withColumns({"code": F.when(usable, code), "name": name})
+    # Few rows are left for each name before they move, however many records it has.
+    candidates = (coded.where("code is not null and name is not null").select("name", "code").distinct()
+                  .groupBy("name").agg(F.count("*").alias("n"), F.min("code").alias("code")))
+    broken = coded.where("code is null").drop("code").dropDuplicates(place)
+    found = broken.join(candidates, "name", "left").withColumns({
+        "candidate_count": F.coalesce("n", F.lit(0)), "school_code": F.when(F.col("n") == 1, F.col("code"))})
+    return found.select(*REPAIR_COLUMNS)
+
+
+def expected_rates(snapshot: DataFrame, school_tracts: DataFrame, tracts: DataFrame) -> DataFrame:
+    """Each school's response rates beside those that its tract's vulnerability leads to expect.
+
+    For each respondent group, the expected rate is the linear function of the tract's four themes
+    that comes closest to all schools' rates, by least squares. ``school_tracts`` names each
+    school's tract; a theme is the mean of all the tract's rows. Schools whose rate or themes are
+    missing or outside 0 to 1 have no row and no influence.
+    """
+    themes = tracts.groupBy("tract_fips").agg(*[exact_mean(t).alias(t) for t in THEME_COLUMNS])
+    groups = F.array(*[F.struct(F.lit(g).alias("respondent_group"), F.col(f"{g}_response_rate").alias("response_rate"))
+                       for g in COUNT_COLUMNS])
+    valid = " and ".join(f"{c} between 0 and 1" for c in ("response_rate", *THEME_COLUMNS))
+    rows = (snapshot.select("dbn", "district_number", F.explode(groups).alias("g"))
+            .select("dbn", "district_number", "g.*")
+            .join(school_tracts.select("dbn", "tract_fips"), "dbn").join(themes, "tract_fips").where(valid))
+    # Means and covariances are all that the least squares need: one row for each group.
+    columns = [*THEME_COLUMNS, "response_rate"]
+    pairs = [(i, j) for i in range(5) for j in range(i + 1)]
+    moments = rows.groupBy("respondent_group").agg(
+        *[F.avg(c) for c in columns], *[F.covar_pop(columns[i], columns[j]) for i, j in pairs]).collect()
+    expected = F.lit(None).cast("double")
+    for group, *values in moments:
+        means, spread = np.array(values[:5]), np.zeros((5, 5))
+        for (i, j), value in zip(pairs, values[5:]):
+            spread[i, j] = spread[j, i] = value
+        slopes = np.linalg.pinv(spread[:4, :4], rcond=1e-10, hermitian=True) @ spread[:4, 4]
+        fitted = F.lit(float(means[4]))
+        for theme, mean, slope in zip(THEME_COLUMNS, means, slopes):
+            fitted = fitted + (F.col(theme) - float(mean)) * float(slope)
+        expected = F.when(F.col("respondent_group") == group, fitted).otherwise(expected)
+    return rows.withColumn("expected_rate", expected).select(
+        "dbn", "respondent_group", "district_number", "response_rate", "expected_rate",
+        (F.col("response_rate") - F.col("expected_rate")).alias("difference"))

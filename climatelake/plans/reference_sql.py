@@ -912,6 +912,34 @@ SELECT school_code, year, d.district_number, d.borough, l.climate_score,
 FROM latest l FULL JOIN returns r USING (school_code, year) JOIN school_dimension d USING (school_code)
 LEFT JOIN area a ON a.tract_fips = l.tract_fips"""
 
+SCHOOL_CODE_REPAIR_SQL = f"""WITH {SCHOOLS_CTE}, r AS (
+  SELECT DISTINCT topic, p, o, {_text_field('$.dbn')} AS raw_dbn, {_text_field('$.school_name')} AS school_name
+  FROM messages WHERE j IS NOT NULL
+), c AS (
+  SELECT *, upper({_trimmed('raw_dbn')}) AS code, nullif(lower({_trimmed('school_name')}), '') AS name FROM r
+), u AS (
+  SELECT *, {_district('code')} IS NOT NULL AND {_borough('code')} IS NOT NULL AS usable FROM c
+), n AS (
+  SELECT name, count(DISTINCT code) AS n, min(code) AS code FROM u WHERE usable AND name IS NOT NULL GROUP BY name)
+SELECT topic, p AS partition, o AS offset, raw_dbn, school_name, coalesce(n.n, 0) AS candidate_count,
+       CASE WHEN n.n = 1 THEN n.code END AS school_code
+FROM u LEFT JOIN n USING (name) WHERE NOT coalesce(usable, false)"""
+
+MONTHLY_SCHOOL_RATES_SQL = f"""WITH {SILVER_CTE}, s AS (
+  SELECT *, CAST(date_trunc('month', event_ts) AS DATE) AS month FROM silver WHERE dbn IS NOT NULL
+), spine AS (
+  SELECT f.dbn, m.month FROM (SELECT dbn, min(month) AS first FROM s GROUP BY dbn) f
+  JOIN (SELECT DISTINCT month FROM s) m ON m.month >= f.first
+), latest AS (
+  SELECT spine.month AS at_month, s.* FROM spine JOIN s ON s.dbn = spine.dbn AND s.month <= spine.month
+  QUALIFY row_number() OVER (PARTITION BY s.dbn, spine.month ORDER BY updated_at DESC NULLS LAST,
+      event_ts DESC NULLS LAST, kafka_partition DESC, kafka_offset DESC) = 1
+), counts AS (
+  SELECT dbn, month, count(DISTINCT (kafka_partition, kafka_offset)) AS n FROM s GROUP BY dbn, month)
+SELECT l.dbn, l.at_month AS month, l.school_name, l.borough, l.district_number, l.student_response_rate,
+       l.teacher_response_rate, l.parent_response_rate, coalesce(c.n, 0) AS record_count
+FROM latest l LEFT JOIN counts c ON c.dbn = l.dbn AND c.month = l.at_month"""
+
 INDEX_DRIFT_SQL = f"""WITH corpus AS ({CORPUS_DOCUMENTS_SQL}), c AS (
   SELECT id, count(*) AS corpus_count, max(source_type) AS source_type, list(text) AS texts FROM corpus GROUP BY id)
 SELECT coalesce(c.id, v.id) AS id, coalesce(c.source_type, v.metadata.source_type) AS source_type,
@@ -1000,4 +1028,6 @@ REFERENCE_SQL = {
     "equity_mart_refresh": SCHOOL_YEAR_FACTS_SQL,
     "index_drift_report": INDEX_DRIFT_SQL,
     "open_data_changes": OPEN_DATA_CHANGES_SQL,
+    "school_code_repair": SCHOOL_CODE_REPAIR_SQL,
+    "monthly_school_rates": MONTHLY_SCHOOL_RATES_SQL,
 }

@@ -1,11 +1,11 @@
-"""Jobs on schools across all sources: the school master list, response rates, the equity mart."""
+"""Jobs on schools across all sources: master list, codes, rates over time and the equity mart."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from climatelake.operators import schools
+from climatelake.operators import history, metrics, schools
 from climatelake.plans.inputs import Inputs, new_store
 from climatelake.schemas import SCORE_TOPIC, SURVEY_TOPIC
 from climatelake.session import run_folder
@@ -35,6 +35,31 @@ def response_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return schools.response_rates(Inputs(spark, data_dir).table("response_counts"))
 
 
+def school_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without a usable school code and the code found by the school's name, as a table."""
+    messages = Inputs(spark, data_dir).records().where(F.col("topic").isin(SURVEY_TOPIC, SCORE_TOPIC))
+    return new_store(spark, "school_code_repair").write(
+        schools.repaired_codes(messages), "silver", "repaired_school_codes")
+
+
+def monthly_school_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each school's name, place and rates as known at the end of every month, as a table."""
+    store = new_store(spark, "monthly_school_rates")
+    months = history.monthly_snapshots(Inputs(spark, data_dir).silver(),
+                                       lambda df: store.write(df, "work", "school_months"))
+    return store.write(months, "gold", "monthly_school_rates")
+
+
+def expected_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schools' response rates against what their tract's vulnerability leads to expect."""
+    inputs, store = Inputs(spark, data_dir), new_store(spark, "expected_response_rates")
+    # Both are used for the fit and for the result; written once, they are parsed once.
+    snapshot = store.write(inputs.snapshot(), "work", "school_snapshot")
+    tract_rows = inputs.tracts()
+    located = store.write(metrics.school_tract_scores(inputs.yearly_scores(), tract_rows), "work", "school_tracts")
+    return schools.expected_rates(snapshot, located, tract_rows)
+
+
 def check_schools(facts: DataFrame, dimension: DataFrame) -> None:
     """Fail when a fact's school is not in the dimension, or is there twice."""
     known = dimension.groupBy("school_code").agg(F.count("*").alias("n"))

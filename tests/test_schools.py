@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from climatelake.operators import schools
@@ -93,3 +94,26 @@ def test_failed_check_leaves_the_earlier_mart(spark, scratch_dir):
         assert codes("school_dimension") == ["a", "b"] and codes("school_year_facts") == ["a", "a"]
     write(["c"], ["c"])
     assert codes("school_dimension") == codes("school_year_facts") == ["c"]
+
+
+def test_expected_rates_against_plain_least_squares(spark):
+    draw = np.random.default_rng(9)
+    themes = draw.random((40, 4)).round(3)
+    themes[:, 3] = themes[:, 0]  # two themes that always agree leave the coefficients open
+    rates = draw.random((40, 3)).round(3)
+    rates[0, 0], rates[1, 1], themes[2, 1] = float("nan"), 1.2, -0.5
+    codes = [f"01M{i:03}" for i in range(40)]
+    snapshot = spark.createDataFrame([(c, 1, *r) for c, r in zip(codes, rates.tolist())],
+                                     "dbn string, district_number int, student_response_rate double, "
+                                     "teacher_response_rate double, parent_response_rate double")
+    located = spark.createDataFrame([(c, c) for c in codes[:-1]], "dbn string, tract_fips string")
+    tracts = spark.createDataFrame([(c, *t) for c, t in zip(codes, themes.tolist())],
+                                   "tract_fips string, rpl_theme1 double, rpl_theme2 double, rpl_theme3 double, rpl_theme4 double")
+    found = {(r.dbn, r.respondent_group): r for r in schools.expected_rates(snapshot, located, tracts).collect()}
+    assert len(found) == 3 * 38 - 2
+    for k, group in enumerate(("student", "teacher", "parent")):
+        own = [i for i in range(39) if i != 2 and 0 <= rates[i, k] <= 1]
+        x = np.column_stack([np.ones(len(own)), themes[own]])
+        plain = x @ np.linalg.lstsq(x, rates[own, k], rcond=None)[0]
+        assert [found[codes[i], group].expected_rate for i in own] == pytest.approx(plain.tolist())
+        assert sum(found[codes[i], group].difference for i in own) == pytest.approx(0, abs=1e-9)
