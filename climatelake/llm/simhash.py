@@ -155,4 +155,6 @@ def first_of_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     order = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("by"), "key")
     least = marked.groupBy("fingerprint").agg(F.min(order).alias("least")).join(roots, "fingerprint", "left")
     first = least.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("least")["key"].alias("key")).select("key")
-    return keyed.select("key", "row").join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    # Both steps deal the documents by key, so these move once.
+    return keyed.select("key", "row").join(first.hint("merge"), "key", "left_semi").dropDuplicates(
+        ["key"]).select("row.*")
