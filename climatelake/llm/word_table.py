@@ -21,7 +21,7 @@ from climatelake.llm.text_arrays import ragged_index
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # One space stays with the word that follows it, other white space stands alone.
 _WORDS = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000
 
 
 def load_tokenizer(path: str) -> Tokenizer:
