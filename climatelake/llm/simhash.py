@@ -112,7 +112,8 @@ def fingerprint_links(prints: DataFrame, segments: int = 2, crowd: int = CROWD)
     counts = table.groupBy(*place).agg(F.count("*").alias("n"))
     opened = table.join(counts.where(F.col("n") <= crowd), place).select(*place, "b")
     closed = counts.where(F.col("n") > crowd).select(*place, F.lit(None).cast("long").alias("b"))
-    met = values(radius).withColumnRenamed("fingerprint", "a").join(opened.union(closed), place)
+    # Spark takes the exploded balls for as small as the fingerprints, and would broadcast them.
+    met = values(radius).withColumnRenamed("fingerprint", "a").join(opened.union(closed).hint("merge"), place)
     met = stored(met.where(F.col("b").isNull() | _near("a", "b")).select("a", "b"), "simhash")
     crowded = met.where("b is null").select(F.col("a").alias("fingerprint")).distinct()
     return met.where("b is not null").union(_links_by_value(crowded))
