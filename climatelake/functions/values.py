@@ -75,9 +75,9 @@ def json_object(text: Column, schema: StructType) -> Column:
 
 
 def json_records(text: Column) -> Column:
-    """The elements of a text that is one JSON list of objects, as maps of texts; else NULL.
+    """The elements of a text that is one JSON list, as maps of texts; any other text is NULL.
 
-    Values that are not strings are given as JSON text. A name that an object repeats comes as
+    An element that is no object is NULL. Values that are not strings are given as JSON text. A name that an object repeats comes as
     often in its map.
     """
     digest = F.hex(F.xxhash64(text))
@@ -85,7 +85,19 @@ def json_records(text: Column) -> Column:
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(',[{"end_of_text":"'), digest, F.lit('"}]]')),
                        ArrayType(records), _JSON_OPTIONS)
     alone = (F.size(pair) == 2) & (F.get(F.get(pair, F.lit(1)), F.lit(0))["end_of_text"] == digest)
-    return F.when(alone & F.forall(pair[0], lambda r: r.isNotNull()), pair[0])
+    # A list that holds other things too can't be read as maps: its elements are then read one by one.
+    mixed = F.from_json(F.concat(F.lit("["), text, F.lit(',["'), digest, F.lit('"]]')),
+                        ArrayType(ArrayType(StringType())), _JSON_OPTIONS)
+    mixed_alone = (F.size(mixed) == 2) & (F.get(F.get(mixed, F.lit(1)), F.lit(0)) == digest)
+
+    def record(element: Column) -> Column:
+        # A string that holds an object's text stands in quotes, with its own ones escaped.
+        escaped = F.replace(F.replace(element, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+        quoted = text.contains(F.concat(F.lit('"'), escaped, F.lit('"')))
+        return F.when(F.json_object_keys(element).isNotNull() & ~quoted,
+                      F.from_json(element, MapType(StringType(), StringType())))
+
+    return F.coalesce(F.when(alone, pair[0]), F.when(mixed_alone, F.transform(mixed[0], record)))
 
 
 # JSON readers write numbers anew (0.50 becomes 0.5). A number outside strings becomes a string that

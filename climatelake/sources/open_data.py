@@ -2,8 +2,8 @@
 
 A response body is either a JSON array of objects, or a ``{"meta": ..., "data": ...}``
 document whose rows are positional arrays named by ``meta.view.columns[].fieldName``.
-Anything else (an HTML error page, an error object, broken JSON, an array that holds other
-things than objects) yields no records. Each document is parsed and exploded inside its own task.
+Anything else (an HTML error page, an error object, broken JSON) yields no records, nor does an
+element of the array that is no object. Each document is parsed and exploded inside its own task.
 """
 
 from __future__ import annotations

@@ -27,7 +27,7 @@ BODIES = {
     '[{"a":"1, 2.50","a":"later \\"3.0\\""}]': [{"a": 'later "3.0"'}],
     '\n{"meta":{"view":{"columns":[{"fieldName":"p"},{"fieldName":"q"},{"fieldName":"p"}]}},"data":[[1,2.0],["x",null,"y",4]]}': [
         {"p": "1", "q": "2.0"}, {"q": None, "p": "y"}],
-    '[{"a":"b"}] and more': [], '[{"a":"b"}],[{"a":"b"}]': [], '["a","b"]': [], '[{"a":"b"},"c"]': [], '[{"a":"b"},null]': [],
+    '[{"a":"b"}] and more': [], '[{"a":"b"}],[{"a":"b"}]': [], '["a","b"]': [], '["{\\"a\\":1}"]': [], '["c",7,{"a":"b"}]': [{"a": "b"}], '[{"a":"b"},null]': [{"a": "b"}],
     "[]": [], '{"error":true}': [], "<html>": [], '{"meta":{"view":{"columns":[]}},"data":[[1]]} x': [], "": [],
 }
 
