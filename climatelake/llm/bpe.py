@@ -1,52 +1,140 @@
-"""Byte-pair encoding of whole texts, and decoding.
+"""Byte-pair encoding of whole texts, and decoding, through tables of distinct words and tokens.
+
+Texts are split into words and packed into blocks of some megabytes. A block keeps the
+positions of its words and lists each distinct word once. Every distinct word of all blocks is
+encoded once; a join brings its ids back to the blocks, which put them in the words' places.
+Decoding goes the same way, with token ids for words and a table of each token's bytes.
 
 ``encode`` adds the token ids of every text as little-endian unsigned 32-bit integers;
-``decode`` turns such ids into text. Null texts count as empty and have no ids.
+``decode`` turns such ids into text. Null texts count as empty and have no ids; an empty table
+gives no rows. Rows keep their other columns, but not their order.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from climatelake.llm.frames import map_arrow
+from climatelake.llm.frames import batch, map_arrow, spread, stored
 from climatelake.llm.text_arrays import chunks, text_bytes
-from climatelake.llm.word_table import load_tokenizer, word_table
+from climatelake.llm.word_table import Slots, load_tokenizer, word_table
 
+BLOCK_BYTES = 8 << 20
 
-def _replaced(df: DataFrame, name: str, kind) -> StructType:
-    """The schema with one column added at the end; an earlier one of that name gives way."""
-    return StructType([f for f in df.schema if f.name != name] + [StructField(name, kind)])
 
+def _packed(parts: list[pa.RecordBatch], keys: Slots, size: int) -> pa.RecordBatch:
+    """One row that holds a block of rows and its distinct keys."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        for part in parts:
+            out.write_batch(part)
+    return batch({"block": [uuid.uuid4().hex], "size": [size],
+                  "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
+                  "keys": pa.array([[k.encode() if isinstance(k, str) else k for k in keys]], pa.list_(pa.binary()))})
 
-def _with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    kept = [c for c in batch.schema.names if c != name]
-    return pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), values], [*kept, name])
 
+def _blocks(df: DataFrame, column: str, splitter: Callable[[], Callable], names: list[str]) -> DataFrame:
+    """The columns ``names`` in blocks, each row with the places of its keys in the block's list.
 
-def encode(df: DataFrame, tokenizer: str, text: str = "text", to: str = "token_ids",
-           drop_text: bool = False) -> DataFrame:
-    """Add the ids of column ``text``, without the special tokens a model would add around it."""
-    schema = _replaced(df, to, BinaryType())
-    if drop_text:
-        schema = StructType([f for f in schema if f.name != text])
+    ``splitter`` makes, once a task, the function that gives the keys of one value of ``column``.
+    """
 
     def step(batches):
-        table = word_table(tokenizer)
-        for part in batches:
-            _, offsets = text_bytes(part.column(text))
+        split = splitter()
+        parts, keys, size = [], Slots(), 0
+        for some in batches:
+            _, offsets = text_bytes(some.column(column))
             for first, last in chunks(offsets):
-                rows = part.slice(first, last - first)
-                ids, at = table.encode(pc.fill_null(rows.column(text), "").to_pylist())
-                values = pa.Array.from_buffers(pa.binary(), len(rows), [
-                    None, pa.py_buffer((at * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
-                out = _with_column(rows, to, values)
-                yield out.select(schema.names)
+                rows = some.slice(first, last - first)
+                found = [split(x) if x else [] for x in rows.column(column).to_pylist()]
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                places = np.fromiter((keys[k] for own in found for k in own), np.int32, int(ends[-1]))
+                # The places come last, whatever the other columns are called.
+                parts.append(pa.RecordBatch.from_arrays(
+                    [*(rows.column(n) for n in names), pa.ListArray.from_arrays(pa.array(ends), pa.array(places))],
+                    [*names, "places"]))
+                size += int(offsets[last] - offsets[first])
+                if size >= BLOCK_BYTES:
+                    yield _packed(parts, keys, size)
+                    parts, keys, size = [], Slots(), 0
+        if parts:
+            yield _packed(parts, keys, size)
+
+    return stored(map_arrow(df, step, "block string, size long, rows binary, keys array<binary>"), "bpe")
+
+
+def _in_places(values: pa.ChunkedArray, places: pa.ListArray, as_text: bool) -> pa.Array:
+    """For each row, the values in its places, one after the other."""
+    values = pc.fill_null(values, b"").combine_chunks()
+    raw, at = text_bytes(values.take(places.flatten()))
+    ends = at[np.concatenate([[0], np.cumsum(pc.list_value_length(places).to_numpy())]).astype(np.int64)]
+    joined = pa.Array.from_buffers(pa.binary(), len(places), [
+        None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(raw))])
+    if as_text:
+        return pa.array([x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
+    return joined
+
+
+def _looked_up(blocks: DataFrame, table: DataFrame, schema: StructType, names: list[str]) -> DataFrame:
+    """The rows of all blocks with columns added at the end: what ``table`` has for their keys."""
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    added = schema.fields[len(names):]
+    found = (blocks.select(F.col("block").alias("of"), F.posexplode("keys").alias("slot", "key")).join(table, "key", "left")
+             .select("of", "slot", *[F.col(f"value{i}") for i in range(len(added))]))
+
+    def place(block: pa.Table, values: pa.Table) -> pa.Table:
+        rows = pa.ipc.open_stream(block.column("rows")[0].as_py()).read_all().combine_chunks()
+        *columns, places = rows.columns
+        values = values.sort_by("slot")
+        new = [_in_places(values.column(f"value{i}"), places.combine_chunks(), isinstance(f.dataType, StringType))
+               for i, f in enumerate(added)]
+        return pa.Table.from_arrays([*columns, *new], schema.names)
+
+    left = spread(blocks.select("block", "rows"), size, "block").groupBy("block")
+    return left.cogroup(spread(found, size, "of").groupBy("of")).applyInArrow(place, schema)
+
+
+def _word_ids(blocks: DataFrame, tokenizer: str) -> DataFrame:
+    """Every distinct word of all blocks (``key``) with its ids (``value0``)."""
+
+    def step(batches):
+        table = word_table(tokenizer)
+        for rows in batches:
+            words = rows.column("key").to_pylist()
+            found = table.ids_of(words if table.folds else [w.decode() for w in words])
+            yield batch({"key": rows.column("key"),
+                         "value0": pa.array([np.array(ids, "<u4").tobytes() for ids in found], pa.binary())})
+
+    return map_arrow(blocks.select(F.explode("keys").alias("key")).distinct(), step, "key binary, value0 binary")
+
+
+def encode(df: DataFrame, tokenizer: str, text: str = "text", to: str = "token_ids",
+           drop_text: bool = False, decoded: str | None = None) -> DataFrame:
+    """Add the ids of column ``text``, without the special tokens a model would add around it.
+
+    With ``decoded``, also add a column of that name with the text that the ids decode to (a
+    byte-level vocabulary); each distinct word's ids are decoded once. Earlier columns with the
+    names of added ones give way.
+    """
+    new = [StructField(to, BinaryType())] + ([StructField(decoded, StringType())] if decoded else [])
+    kept = [f for f in df.schema if f.name not in (to, decoded) and not (drop_text and f.name == text)]
 
-    return map_arrow(df, step, schema)
+    def splitter():
+        return word_table(tokenizer).split
+
+    names = [f.name for f in kept]
+    blocks = _blocks(df, text, splitter, names)
+    table = _word_ids(blocks, tokenizer)
+    if decoded:
+        table = _decoded(table, tokenizer, "value0", StructField("value1", BinaryType()))
+    return _looked_up(blocks, table, StructType(kept + new), names)
 
 
 def token_bytes(tokenizer: str) -> list[bytes]:
@@ -66,14 +154,25 @@ def token_bytes(tokenizer: str) -> list[bytes]:
     return pieces
 
 
-def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
-    """Add the text of column ``ids`` (a byte-level vocabulary); special tokens appear as written."""
+def _decoded(df: DataFrame, tokenizer: str, ids: str, to: StructField) -> DataFrame:
+    """``df`` with what the ids stand for, through a join of ids with the vocabulary's tokens."""
+    kept = [f for f in df.schema if f.name != to.name]
+    names = [f.name for f in kept]
+    found = token_bytes(tokenizer)
+    # As many rows as the vocabulary has tokens, whatever the size of the data.
+    pieces = df.sparkSession.createDataFrame(pa.table({
+        "key": pa.array([i.to_bytes(4, "little") for i in range(len(found))], pa.binary()),
+        "value0": pa.array(found, pa.binary())}))
 
-    def step(batches):
-        pieces = token_bytes(tokenizer)
-        for part in batches:
-            texts = [b"".join(map(pieces.__getitem__, np.frombuffer(x or b"", "<u4").tolist()))
-                     .decode("utf-8", "replace") for x in part.column(ids).to_pylist()]
-            yield _with_column(part, to, pa.array(texts, pa.string()))
+    def splitter():
+        return lambda x: np.frombuffer(x, "V4").tolist()
 
-    return map_arrow(df, step, _replaced(df, to, StringType()))
+    return _looked_up(_blocks(df, ids, splitter, names), F.broadcast(pieces), StructType(kept + [to]), names)
+
+
+def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
+    """Add the text of column ``ids`` (a byte-level vocabulary).
+
+    Special tokens appear as written; ids outside the vocabulary and null ids give no text.
+    """
+    return _decoded(df, tokenizer, ids, StructField(to, StringType()))

@@ -12,6 +12,8 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from climatelake.session import run_folder, ship_package
 
+TASK_BYTES = 32 << 20
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write a result once to the run's shared folder and read it back.
@@ -24,6 +26,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame, size: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to one task for each ``TASK_BYTES`` of texts, where that is more than usual."""
+    tasks = size // TASK_BYTES
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if tasks > usual else df
+
+
 def id_remainder(id_column: str, parts: int) -> Column:
     """CRC-32 of the id written as text, modulo ``parts``: a fixed split of the documents."""
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % parts

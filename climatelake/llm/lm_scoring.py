@@ -23,12 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
-from climatelake.llm.frames import batch, fields, id_remainder, map_arrow, stored
+from climatelake.llm.frames import batch, fields, id_remainder, map_arrow, spread, stored
 from climatelake.llm.text_arrays import hashes_of, mix, ragged_index, text_bytes
 
 BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
-TASK_BYTES = 32 << 20
 END = np.uint64(0x5EED0FED0C5EED01)
 STEPS = 8  # per doubling of a ratio of two estimates, in the counts that weights are learned from
 NEVER = -9999
@@ -115,13 +114,6 @@ def _wide(counts: bytes) -> np.ndarray:
     return np.frombuffer(counts, f"<u{counts[0]}", offset=1).astype(np.int64)
 
 
-def _spread(df: DataFrame, size: int, *keys: str) -> DataFrame:
-    """``df`` dealt by ``keys`` to one task for each ``TASK_BYTES`` of texts, where that is more than usual."""
-    tasks = size // TASK_BYTES
-    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(tasks, *keys) if tasks > usual else df
-
-
 def gram_counts(blocks: DataFrame, parts: int, size: int = 0) -> DataFrame:
     """For each block and key range, how often its n-grams occur in all learning documents.
 
@@ -169,7 +161,7 @@ def gram_counts(blocks: DataFrame, parts: int, size: int = 0) -> DataFrame:
             "tokens": first * int(total.sum()), "distinct": first * int((total > 0).sum()),
             "rest_tokens": first * int(rest.sum()), "rest_distinct": first * int((rest > 0).sum())})
 
-    return _spread(asked, size, "n", "part").groupBy("n", "part").applyInArrow(
+    return spread(asked, size, "n", "part").groupBy("n", "part").applyInArrow(
         add_up, "n int, part int, block string, deleted boolean, counts binary, rest binary, "
                 "tokens long, distinct long, rest_tokens long, rest_distinct long")
 
@@ -244,7 +236,7 @@ def score_documents(docs: DataFrame, learn: Column, deleted_one_in: int = 10) ->
 
     def by_block(only: str) -> tuple:
         counts = found.where(only).select("block", "n", "part", "counts", "rest")
-        return tuple(_spread(df, size, "block").groupBy("block") for df in (blocks.where(only), counts))
+        return tuple(spread(df, size, "block").groupBy("block") for df in (blocks.where(only), counts))
 
     left, right = by_block("deleted")
     cells = left.cogroup(right).applyInArrow(classed, "class long, pair long, alone long, n long")

@@ -67,8 +67,14 @@ class WordTable:
         self.ids = np.zeros(0, np.uint32)
         self.starts = self.lengths = np.zeros(0, np.int64)
 
-    def _encode_new(self) -> None:
-        new, self.slots.new = self.slots.new, []
+    def split(self, text: str) -> list[str | bytes]:
+        """The words of a text; a text that holds a mark is one word."""
+        if self.marks is not None and "<" in text and self.marks.search(text):
+            return [text]
+        return text.encode().lower().split() if self.folds else _WORDS.findall(text)
+
+    def ids_of(self, new: list[str | bytes]) -> list[list[int]]:
+        """The ids of each of some words that ``split`` gave."""
         found: list[list[int]] = [[]] * len(new)
         mixed = []
         for i, word in enumerate(new):
@@ -82,6 +88,11 @@ class WordTable:
             texts = [new[i].decode() if isinstance(new[i], bytes) else new[i] for i in some]
             for i, e in zip(some, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
                 found[i] = e.ids
+        return found
+
+    def _encode_new(self) -> None:
+        new, self.slots.new = self.slots.new, []
+        found = self.ids_of(new)
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         ends = len(self.ids) + np.cumsum(lengths)
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
@@ -94,13 +105,7 @@ class WordTable:
             self._clear()
         rows = []
         for text in texts:
-            whole = self.marks is not None and "<" in text and self.marks.search(text)
-            if whole:
-                words = [text]
-            elif self.folds:
-                words = text.encode().lower().split()
-            else:
-                words = _WORDS.findall(text)
+            words = self.split(text)
             rows.append(np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words)))
         if self.slots.new:
             self._encode_new()

@@ -56,6 +56,33 @@ def test_encoding_equals_the_library_and_decodes(docs, nothing):
         assert np.frombuffer(r.token_ids, "<u4").tolist() == ids
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
     assert bpe.encode(nothing, BYTE_BPE).count() == 0
+    assert bpe.decode(bpe.encode(nothing, BYTE_BPE), BYTE_BPE).count() == 0
+
+
+def test_words_are_encoded_and_decoded_across_blocks(docs, monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 1)
+    one = bpe.encode(docs.coalesce(1), BYTE_BPE, to="kept", decoded="root", drop_text=True)
+    assert one.columns == ["doc_id", "token_ids", "kept", "root"]
+    library = Tokenizer.from_file(BYTE_BPE)
+    expected = [(i, "extra", library.encode(t or "", add_special_tokens=False).ids) for i, t in TEXTS]
+    rows = [(r.doc_id, r.token_ids, np.frombuffer(r.kept, "<u4").tolist()) for r in one.collect()]
+    assert sorted(rows, key=str) == sorted(expected, key=str)
+    assert sorted(r.root for r in one.collect()) == sorted(
+        library.decode(ids, skip_special_tokens=False) for _, _, ids in expected)
+
+
+def test_encoding_without_case_or_spaces_equals_the_library(docs):
+    library = Tokenizer.from_file(WORD_BPE)
+    for r in bpe.encode(docs, WORD_BPE).collect():
+        assert np.frombuffer(r.token_ids, "<u4").tolist() == library.encode(r.text or "", add_special_tokens=False).ids
+
+
+def test_ids_that_are_cut_or_unknown_decode_without_failing(spark):
+    library = Tokenizer.from_file(BYTE_BPE)
+    half = library.encode("\U0001f600", add_special_tokens=False).ids[:1]
+    ids = [np.array(x, "<u4").tobytes() for x in (half, [10**9], [])] + [None]
+    rows = bpe.decode(spark.createDataFrame(list(enumerate(ids)), "n int, token_ids binary"), BYTE_BPE).collect()
+    assert {r.n: r.decoded for r in rows} == {0: library.decode(half), 1: "", 2: "", 3: ""}
 
 
 def test_packing_places_every_token_once(docs, nothing):
