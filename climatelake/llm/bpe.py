@@ -1,9 +1,9 @@
-"""Byte-pair encoding of whole texts, and decoding, through tables of distinct words and tokens.
+"""Byte-pair encoding of whole texts through a table of distinct words, and decoding.
 
-Texts are split into words and packed into blocks of some megabytes. A block keeps the
-positions of its words and lists each distinct word once. Every distinct word of all blocks is
-encoded once; a join brings its ids back to the blocks, which put them in the words' places.
-Decoding goes the same way, with token ids for words and a table of each token's bytes.
+Texts are split into words and packed into blocks of some megabytes. A block keeps the places of
+its words and lists each distinct word once. It sends the list, cut by the words' key ranges, to
+the tasks that encode each distinct word of all blocks once; the ids come back to the block, which
+puts them in the words' places. So a frequent word costs one entry a block.
 
 ``encode`` adds the token ids of every text as little-endian unsigned 32-bit integers;
 ``decode`` turns such ids into text. Null texts count as empty and have no ids; an empty table
@@ -13,7 +13,7 @@ gives no rows. Rows keep their other columns, but not their order.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,119 +22,127 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from climatelake.llm.frames import batch, map_arrow, spread, stored
+from climatelake.llm.frames import batch, map_arrow, schema_with, spread, stored, with_column
 from climatelake.llm.text_arrays import chunks, text_bytes
 from climatelake.llm.word_table import Slots, load_tokenizer, word_table
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
+RANGE_BYTES = 16 << 20
 
 
-def _packed(parts: list[pa.RecordBatch], keys: Slots, size: int) -> pa.RecordBatch:
-    """One row that holds a block of rows and its distinct keys."""
+def _packed(parts: list[pa.RecordBatch]) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         for part in parts:
             out.write_batch(part)
-    return batch({"block": [uuid.uuid4().hex], "size": [size],
-                  "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary()),
-                  "keys": pa.array([[k.encode() if isinstance(k, str) else k for k in keys]], pa.list_(pa.binary()))})
+    return sink.getvalue().to_pybytes()
 
 
-def _blocks(df: DataFrame, column: str, splitter: Callable[[], Callable], names: list[str]) -> DataFrame:
-    """The columns ``names`` in blocks, each row with the places of its keys in the block's list.
+def _unpacked(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
 
-    ``splitter`` makes, once a task, the function that gives the keys of one value of ``column``.
-    """
+
+def _binary(values: list[bytes]) -> pa.Array:
+    return pa.array(values, pa.binary())
+
+
+def _block(parts: list[pa.RecordBatch], words: Slots, size: int) -> pa.RecordBatch:
+    listed = _binary([w.encode() if isinstance(w, str) else w for w in words])
+    return batch({"block": [uuid.uuid4().hex], "size": [size], "rows": _binary([_packed(parts)]),
+                  "words": _binary([_packed([batch({"word": listed})])])})
+
+
+def _text_blocks(df: DataFrame, tokenizer: str, text: str, names: list[str]) -> DataFrame:
+    """The columns ``names`` in blocks, each row with the places of its words in the block's list."""
 
     def step(batches):
-        split = splitter()
-        parts, keys, size = [], Slots(), 0
+        split = word_table(tokenizer).split
+        parts, words, size = [], Slots(), 0
         for some in batches:
-            _, offsets = text_bytes(some.column(column))
+            _, offsets = text_bytes(some.column(text))
             for first, last in chunks(offsets):
                 rows = some.slice(first, last - first)
-                found = [split(x) if x else [] for x in rows.column(column).to_pylist()]
+                found = [np.fromiter(map(words.__getitem__, own), np.int32, len(own))
+                         for own in map(split, pc.fill_null(rows.column(text), "").to_pylist())]
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                places = np.fromiter((keys[k] for own in found for k in own), np.int32, int(ends[-1]))
+                places = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 # The places come last, whatever the other columns are called.
-                parts.append(pa.RecordBatch.from_arrays(
-                    [*(rows.column(n) for n in names), pa.ListArray.from_arrays(pa.array(ends), pa.array(places))],
-                    [*names, "places"]))
+                parts.append(pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), places],
+                                                        [*names, "places"]))
                 size += int(offsets[last] - offsets[first])
                 if size >= BLOCK_BYTES:
-                    yield _packed(parts, keys, size)
-                    parts, keys, size = [], Slots(), 0
+                    yield _block(parts, words, size)
+                    parts, words, size = [], Slots(), 0
         if parts:
-            yield _packed(parts, keys, size)
-
-    return stored(map_arrow(df, step, "block string, size long, rows binary, keys array<binary>"), "bpe")
+            yield _block(parts, words, size)
 
+    return stored(map_arrow(df, step, "block string, size long, rows binary, words binary"), "bpe")
 
-def _in_places(values: pa.ChunkedArray, places: pa.ListArray, as_text: bool) -> pa.Array:
-    """For each row, the values in its places, one after the other."""
-    values = pc.fill_null(values, b"").combine_chunks()
-    raw, at = text_bytes(values.take(places.flatten()))
-    ends = at[np.concatenate([[0], np.cumsum(pc.list_value_length(places).to_numpy())]).astype(np.int64)]
-    joined = pa.Array.from_buffers(pa.binary(), len(places), [
-        None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(raw))])
-    if as_text:
-        return pa.array([x.decode("utf-8", "replace") for x in joined.to_pylist()], pa.string())
-    return joined
 
+def _word_ids(blocks: DataFrame, tokenizer: str, size: int) -> DataFrame:
+    """For each block and key range, the ids of the block's words in that range."""
+    parts = 1 + size // RANGE_BYTES
 
-def _looked_up(blocks: DataFrame, table: DataFrame, schema: StructType, names: list[str]) -> DataFrame:
-    """The rows of all blocks with columns added at the end: what ``table`` has for their keys."""
-    size = blocks.agg(F.sum("size")).first()[0] or 0
-    added = schema.fields[len(names):]
-    found = (blocks.select(F.col("block").alias("of"), F.posexplode("keys").alias("slot", "key")).join(table, "key", "left")
-             .select("of", "slot", *[F.col(f"value{i}") for i in range(len(added))]))
-
-    def place(block: pa.Table, values: pa.Table) -> pa.Table:
-        rows = pa.ipc.open_stream(block.column("rows")[0].as_py()).read_all().combine_chunks()
-        *columns, places = rows.columns
-        values = values.sort_by("slot")
-        new = [_in_places(values.column(f"value{i}"), places.combine_chunks(), isinstance(f.dataType, StringType))
-               for i, f in enumerate(added)]
-        return pa.Table.from_arrays([*columns, *new], schema.names)
-
-    left = spread(blocks.select("block", "rows"), size, "block").groupBy("block")
-    return left.cogroup(spread(found, size, "of").groupBy("of")).applyInArrow(place, schema)
-
+    def ask(batches):
+        for rows in batches:
+            for block, words in zip(rows.column("block").to_pylist(), rows.column("words").to_pylist()):
+                words = _unpacked(words).combine_chunks().column("word").combine_chunks()
+                own = np.fromiter(map(crc32, words.to_pylist()), np.int64, len(words)) % parts
+                slots = np.argsort(own, kind="stable").astype(np.int32)
+                cuts = np.searchsorted(own[slots], np.arange(parts + 1))
+                for part in np.flatnonzero(np.diff(cuts)):
+                    some = slots[cuts[part]:cuts[part + 1]]
+                    yield batch({"part": [int(part)], "of": [block],
+                                 "words": _binary([_packed([batch({"slot": some, "word": words.take(some)})])])})
+
+    def encode_range(group: pa.Table) -> pa.Table:
+        table = word_table(tokenizer)
+        asked = [_unpacked(x) for x in group.column("words").to_pylist()]
+        words = pa.concat_tables(asked).column("word").combine_chunks().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        found = table.ids_of(distinct if table.folds else [w.decode() for w in distinct])
+        ids = _binary([np.array(x, "<u4").tobytes() for x in found])
+        ends = np.cumsum([0, *map(len, asked)])
+        back = [_packed([batch({"slot": x.column("slot").combine_chunks(),
+                                "ids": ids.take(words.indices.slice(first, len(x)))})])
+                for x, first in zip(asked, ends)]
+        return pa.table({"of": group.column("of"), "ids": _binary(back)})
 
-def _word_ids(blocks: DataFrame, tokenizer: str) -> DataFrame:
-    """Every distinct word of all blocks (``key``) with its ids (``value0``)."""
+    asked = map_arrow(blocks.select("block", "words"), ask, "part long, of string, words binary")
+    return spread(asked, size, "part").groupBy("part").applyInArrow(encode_range, "of string, ids binary")
 
-    def step(batches):
-        table = word_table(tokenizer)
-        for rows in batches:
-            words = rows.column("key").to_pylist()
-            found = table.ids_of(words if table.folds else [w.decode() for w in words])
-            yield batch({"key": rows.column("key"),
-                         "value0": pa.array([np.array(ids, "<u4").tobytes() for ids in found], pa.binary())})
 
-    return map_arrow(blocks.select(F.explode("keys").alias("key")).distinct(), step, "key binary, value0 binary")
+def _in_places(values: pa.Array, places: pa.Array, ends: np.ndarray) -> pa.Array:
+    """The values in some places one after the other, cut where each row's places end."""
+    raw, at = text_bytes(values.take(places))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+        None, pa.py_buffer(at[ends].astype(np.int32)), pa.py_buffer(np.ascontiguousarray(raw))])
 
 
 def encode(df: DataFrame, tokenizer: str, text: str = "text", to: str = "token_ids",
-           drop_text: bool = False, decoded: str | None = None) -> DataFrame:
+           drop_text: bool = False) -> DataFrame:
     """Add the ids of column ``text``, without the special tokens a model would add around it.
 
-    With ``decoded``, also add a column of that name with the text that the ids decode to (a
-    byte-level vocabulary); each distinct word's ids are decoded once. Earlier columns with the
-    names of added ones give way.
+    An earlier column of the name ``to`` gives way.
     """
-    new = [StructField(to, BinaryType())] + ([StructField(decoded, StringType())] if decoded else [])
-    kept = [f for f in df.schema if f.name not in (to, decoded) and not (drop_text and f.name == text)]
+    kept = [f for f in df.schema if f.name != to and not (drop_text and f.name == text)]
+    schema = StructType(kept + [StructField(to, BinaryType())])
+    blocks = _text_blocks(df, tokenizer, text, [f.name for f in kept])
+    size = blocks.agg(F.sum("size")).first()[0] or 0
 
-    def splitter():
-        return word_table(tokenizer).split
+    def place(block: pa.Table, found: pa.Table) -> pa.Table:
+        *columns, places = _unpacked(block.column("rows")[0].as_py()).combine_chunks().columns
+        places = places.combine_chunks()
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(places).to_numpy())]).astype(np.int64)
+        ids = _binary([])
+        if len(found):
+            ids = pa.concat_tables(map(_unpacked, found.column("ids").to_pylist())).sort_by("slot")
+            ids = ids.column("ids").combine_chunks()
+        return pa.Table.from_arrays([*columns, _in_places(ids, places.flatten(), ends)], schema.names)
 
-    names = [f.name for f in kept]
-    blocks = _blocks(df, text, splitter, names)
-    table = _word_ids(blocks, tokenizer)
-    if decoded:
-        table = _decoded(table, tokenizer, "value0", StructField("value1", BinaryType()))
-    return _looked_up(blocks, table, StructType(kept + new), names)
+    left = spread(blocks.select("block", "rows"), size, "block").groupBy("block")
+    right = spread(_word_ids(blocks, tokenizer, size), size, "of").groupBy("of")
+    return left.cogroup(right).applyInArrow(place, schema)
 
 
 def token_bytes(tokenizer: str) -> list[bytes]:
@@ -154,25 +162,23 @@ def token_bytes(tokenizer: str) -> list[bytes]:
     return pieces
 
 
-def _decoded(df: DataFrame, tokenizer: str, ids: str, to: StructField) -> DataFrame:
-    """``df`` with what the ids stand for, through a join of ids with the vocabulary's tokens."""
-    kept = [f for f in df.schema if f.name != to.name]
-    names = [f.name for f in kept]
-    found = token_bytes(tokenizer)
-    # As many rows as the vocabulary has tokens, whatever the size of the data.
-    pieces = df.sparkSession.createDataFrame(pa.table({
-        "key": pa.array([i.to_bytes(4, "little") for i in range(len(found))], pa.binary()),
-        "value0": pa.array(found, pa.binary())}))
-
-    def splitter():
-        return lambda x: np.frombuffer(x, "V4").tolist()
-
-    return _looked_up(_blocks(df, ids, splitter, names), F.broadcast(pieces), StructType(kept + [to]), names)
-
-
 def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add the text of column ``ids`` (a byte-level vocabulary).
 
-    Special tokens appear as written; ids outside the vocabulary and null ids give no text.
+    The table of each id's piece is as small as the vocabulary, so every task joins its rows with
+    a whole copy. Special tokens appear as written; ids outside the vocabulary give no text.
     """
-    return _decoded(df, tokenizer, ids, StructField(to, StringType()))
+
+    def step(batches):
+        pieces = _binary([*token_bytes(tokenizer), b""])
+        for some in batches:
+            _, offsets = text_bytes(some.column(ids))
+            for first, last in chunks(offsets):
+                rows = some.slice(first, last - first)
+                raw, at = text_bytes(rows.column(ids))
+                places = np.minimum(np.frombuffer(raw.tobytes(), "<u4"), len(pieces) - 1)
+                joined = _in_places(pieces, pa.array(places), at // 4)
+                texts = [x.decode("utf-8", "replace") for x in joined.to_pylist()]
+                yield with_column(rows, to, pa.array(texts, pa.string()))
+
+    return map_arrow(df, step, schema_with(df, to, StringType()))

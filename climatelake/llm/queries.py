@@ -54,7 +54,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """The token ids of each document and the text they decode to, as digests."""
     path = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.encode(docs, path, drop_text=True, decoded="decoded").select(
+    return bpe.decode(bpe.encode(docs, path, drop_text=True), path).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -61,13 +61,15 @@ def test_encoding_equals_the_library_and_decodes(docs, nothing):
 
 def test_words_are_encoded_and_decoded_across_blocks(docs, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_BYTES", 1)
-    one = bpe.encode(docs.coalesce(1), BYTE_BPE, to="kept", decoded="root", drop_text=True)
+    monkeypatch.setattr(bpe, "RANGE_BYTES", 1000)
+    one = bpe.decode(bpe.encode(docs.coalesce(1), BYTE_BPE, to="kept", drop_text=True), BYTE_BPE, "kept", "root")
     assert one.columns == ["doc_id", "token_ids", "kept", "root"]
     library = Tokenizer.from_file(BYTE_BPE)
     expected = [(i, "extra", library.encode(t or "", add_special_tokens=False).ids) for i, t in TEXTS]
-    rows = [(r.doc_id, r.token_ids, np.frombuffer(r.kept, "<u4").tolist()) for r in one.collect()]
+    found = one.collect()
+    rows = [(r.doc_id, r.token_ids, np.frombuffer(r.kept, "<u4").tolist()) for r in found]
     assert sorted(rows, key=str) == sorted(expected, key=str)
-    assert sorted(r.root for r in one.collect()) == sorted(
+    assert sorted(r.root for r in found) == sorted(
         library.decode(ids, skip_special_tokens=False) for _, _, ids in expected)
 
 
