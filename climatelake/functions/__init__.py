@@ -10,6 +10,7 @@ from climatelake.functions.codes import (
 from climatelake.functions.values import (
     audit_timestamp,
     band,
+    computed_once,
     decimal_text,
     epoch_to_timestamp,
     exact_mean,
@@ -29,7 +30,7 @@ from climatelake.functions.values import (
 
 __all__ = [
     "BOROUGH_BY_LETTER", "audit_timestamp", "band", "borough_from_code", "clean_code",
-    "decimal_text", "district_from_code", "epoch_to_timestamp", "exact_mean", "json_object",
+    "computed_once", "decimal_text", "district_from_code", "epoch_to_timestamp", "exact_mean", "json_object",
     "json_records", "mark_json_numbers", "mask_suppressed", "pad_tract_code", "parse_rate", "response_rate", "score_bucket", "score_text",
     "shortest_decimal_text", "unmark_json_numbers", "utc_date", "utc_hour",
 ]
