@@ -113,10 +113,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_column
     asking = usable.where(is_query).groupBy(F.col(id_column).cast("long").alias("id")).agg(
         F.min(F.col(vector).cast("array<double>")).alias("vector"))
     queries = stored(_blocks(asking, QUERY_ROWS, "query"), "nearest")
-    # Every query block meets every vector block once: each goes to all groups of blocks.
-    groups = max(1, blocks.count())
-    dealt = blocks.withColumn("group", F.pmod(F.xxhash64("vector_ids"), F.lit(groups)).cast("int"))
-    asked = queries.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    # Every query block meets every vector block once: each goes to all groups, one a vector block.
+    dealt = blocks.withColumn("group", F.xxhash64("vector_ids", "vectors"))
+    groups = sorted({r["group"] for r in dealt.select("group").collect()})
+    asked = queries.withColumn("group", F.explode(F.lit(groups).cast("array<long>")))
+    # A block is much work for its few megabytes, so tasks are not merged by their size.
+    tasks = max(1, 4 * len(groups))
+    dealt, asked = (x.repartition(tasks, "group", "size") for x in (dealt, asked))
 
     def search(batches):
         index, indexed = None, None
@@ -134,7 +137,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_column
                     "vec_id": np.concatenate([x for x, _ in found]),
                     "score": np.concatenate([d for _, d in found])})
 
-    pairs = dealt.join(asked, ["group", "size"]).select("vector_ids", "vectors", "query_ids", "querys", "size")
+    # Copied to all groups, the queries are too many to broadcast, though their files are small.
+    pairs = dealt.hint("merge").join(asked, ["group", "size"]).select("vector_ids", "vectors", "query_ids", "querys", "size")
     found = map_arrow(pairs, search, "query_id long, vec_id long, score double")
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

@@ -289,6 +289,12 @@ def test_nearest_vectors_against_brute_force(spark):
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_never_broadcast_the_queries(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(4)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") == 0)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_chat_round_trip_and_rewritten_history(spark):
     turns = [("user", r"\### Assistant: </turn> ok"), ("assistant", r"<b>\l</turn>"), ("", "")]
     assert chat_format.parse_tagged(chat_format.tagged_turns(turns)) == turns
