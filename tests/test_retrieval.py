@@ -202,6 +202,20 @@ def test_approximate_search_recall(spark, data_root, folder):
         assert [(r.distance, r.id) for r in ordered] == sorted((r.distance, r.id) for r in rows)
 
 
+def test_search_measures_few_pairs_and_misses_none():
+    draw = np.random.default_rng(3)
+    docs, queries = draw.uniform(-1, 1, (5000, 32)), draw.uniform(-1, 1, (40, 32))
+    docs[100:200] = docs[100] + draw.uniform(-1e-7, 1e-7, (100, 32))    # apart by less than float32 shows
+    queries[0] = docs[100]
+    docs[7, 3], docs[8] = np.nan, 1e30
+    rows, places = vectors._Screen(docs, 8, sure=True).pairs(queries)
+    assert len(rows) < 0.02 * len(docs) * len(queries)
+    found = set(zip(rows.tolist(), places.tolist()))
+    distances = ((queries[:, None] - docs) ** 2).sum(axis=2)
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :8]
+    assert all((q, d) in found for q, row in enumerate(nearest.tolist()) for d in row)
+
+
 def test_search_without_questions(spark, data_root):
     index = spark.read.parquet(f"{data_root}/sf0.001/doc_vectors.parquet")
     requests = spark.createDataFrame([(1, None)], "request_id bigint, question string")
