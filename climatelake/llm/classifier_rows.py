@@ -24,17 +24,14 @@ def byte_table(characters: str) -> np.ndarray:
     return table
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame, label: str, learn: Column, most: int) -> DataFrame:
-    """Different texts with their labels, at most about ``most``, chosen by a hash of the text.
+def learning_rows(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
+    """All different texts with their labels.
 
     Rows without a label and documents where ``learn`` is not true are left out, and copies of
     a text count once, with the larger label.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
-    share = most / max(known.count(), most)
-    # An exact row count is not needed, so no rows have to be sorted to choose among them.
-    drawn = F.pmod(F.xxhash64(F.lit(label), "text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
-    rows = docs.where(learn & drawn).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.where(learn).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.join(known, "doc_id").groupBy(F.xxhash64("text").alias("key")).agg(
         F.max_by("text", "doc_id").alias("text"), F.max("label").alias("label"))
     return stored(rows, f"{label}-labels")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from climatelake.llm.classifier_rows import byte_table, learning_rows, with_features
@@ -21,6 +21,8 @@ from climatelake.llm.frames import stored
 from climatelake.llm.text_arrays import sums_by_text, word_bounds, word_hashes
 
 GOOD = 0.7
+# Texts of the rarer class in a slot, on average: so many that hardly a slot lacks a class.
+SLOT_TEXTS = 32
 _CLASSES = [byte_table(x) for x in (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "!", "#$%&*+=@^~\\", "|<>{}[]_/", ".,;:?", "\n")]
 
@@ -68,31 +70,44 @@ def _worth(weights: list[float]) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, most_rows: int = 20_000,
-                pairs_each: int = 8) -> QualityRanking:
-    """Learn from at most about ``most_rows`` labelled texts; copies of a text count once.
+def _quantile(rows: DataFrame, value: Column, share: float) -> float:
+    """The exact quantile, between two neighbours in proportion, found by a distributed sort."""
+    place = share * (rows.count() - 1)
+    first = int(place)
+    ordered = rows.select(value.alias("value")).sort("value").rdd.zipWithIndex()
+    near = sorted(ordered.filter(lambda x: first <= x[1] <= first + 1).map(lambda x: x[0][0]).collect())
+    return near[0] + (near[-1] - near[0]) * (place - first)
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, learn: Column, pairs_each: int = 8) -> QualityRanking:
+    """Learn from all labelled texts; copies of a text count once.
 
     Each text is paired with up to ``pairs_each`` texts of the other class. Where the labels do
     not show both classes, all texts are alike, and good unless all labelled ones are poor.
     """
-    rows = learning_rows(docs, labels, "quality", learn, most_rows)
-    ready = stored(with_features(rows, quality_features, "_features").drop("text").coalesce(4), "quality-features")
+    rows = learning_rows(docs, labels, "quality", learn)
+    ready = stored(with_features(rows, quality_features, "_features").drop("text"), "quality-features")
     good, poor = ready.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     size = len(quality_features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0])
     if not good or not poor:
         return QualityRanking([0.0] * size, 1.0 if poor else 0.0)
-    # Both classes are dealt to the numbers below the smaller one's size, in a new order each round.
-    slots = int(min(good, poor))
-    dealt = ready.withColumn("round", F.explode(F.sequence(F.lit(1), F.lit(pairs_each)))).withColumn(
-        "slot", F.pmod(F.xxhash64("key", "round"), F.lit(slots)))
-    some = dealt.groupBy("round", "slot", "label").agg(F.min_by("_features", "key").alias("x"))
-    pairs = some.where("label = 1").join(some.where("label = 0").withColumnRenamed("x", "y"), ["round", "slot"])
-    ahead = F.zip_with("x", "y", lambda a, b: a - b)
-    # Each pair counts from both sides, as the loss without an intercept is the same for both.
-    turned = pairs.select(F.col("round"), F.when(F.col("slot") % 2 == 0, ahead).otherwise(
-        F.transform(ahead, lambda v: -v)).alias("difference"), (F.col("slot") % 2 == 0).cast("double").alias("first"))
-    model = LogisticRegression(featuresCol="vector", labelCol="first", fitIntercept=False, regParam=1e-4,
-                               maxIter=60).fit(turned.coalesce(4).withColumn("vector", array_to_vector("difference")))
+    pairs = _pairs(ready, max(1, int(min(good, poor)) // SLOT_TEXTS), pairs_each)
+    # A pair counts the same from both sides, as the loss has no intercept.
+    model = LogisticRegression(featuresCol="vector", labelCol="label", fitIntercept=False, regParam=1e-4,
+                               maxIter=60).fit(pairs.select("label", array_to_vector("difference").alias("vector")))
     weights = [float(w) for w in model.coefficients]
-    threshold = ready.select(F.percentile(_worth(weights), F.lit(poor / (good + poor)))).first()[0]
-    return QualityRanking(weights, threshold)
+    return QualityRanking(weights, _quantile(ready, _worth(weights), poor / (good + poor)))
+
+
+def _pairs(ready: DataFrame, slots: int, pairs_each: int) -> DataFrame:
+    """Every text's label and how its features differ from those of texts of the other class.
+
+    Texts are dealt to slots, each with some of both classes. The first ``pairs_each`` of a class
+    in a slot are the partners of all texts of the other class there.
+    """
+    dealt = ready.select("key", "label", "_features", F.pmod(F.xxhash64("key"), F.lit(slots)).alias("slot"))
+    place = F.row_number().over(Window.partitionBy("slot", "label").orderBy("key"))
+    partners = dealt.withColumn("place", place).where(F.col("place") <= pairs_each).select(
+        "slot", (1 - F.col("label")).alias("label"), F.col("_features").alias("_other"))
+    return dealt.join(partners, ["slot", "label"]).select(
+        "key", "label", F.zip_with("_features", "_other", lambda x, y: x - y).alias("difference"))

@@ -135,15 +135,15 @@ def _margin(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("_margin", vector_to_array("_probability")[1]).drop("_vector", "_raw", "_probability", "_class")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, most_rows: int = 20_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column,
                  lexicon_size: int = 500) -> ToxicityModel:
-    """Learn from at most about ``most_rows`` labelled texts; copies of a text count once.
+    """Learn from all labelled texts; copies of a text count once.
 
     Three quarters of them grow the trees and the rest calibrates. Where the labels do not
     show both classes, every text scores the share of toxic ones.
     Label some hundreds of toxic texts: with a dozen, texts without any abusive word may score high.
     """
-    rows = learning_rows(docs, labels, "toxic", learn, most_rows)
+    rows = learning_rows(docs, labels, "toxic", learn)
     part = F.pmod("key", F.lit(4))
     classes = rows.groupBy((part == 0).alias("calibrates")).agg(F.countDistinct("label").alias("n")).collect()
     if [r["n"] for r in classes] != [2, 2]:
@@ -151,7 +151,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, most_rows: i
         return ToxicityModel(np.zeros(0, np.uint64), None, None, rate or 0.0)
     lexicon = learned_lexicon(rows.where(part != 0), lexicon_size)
     ready = stored(with_features(rows.select("text", "label", "key"), toxicity_features(lexicon), "_features")
-                   .drop("text").coalesce(4), "toxic-features")
+                   .drop("text"), "toxic-features")
     learner = GBTClassifier(featuresCol="_vector", labelCol="label", predictionCol="_class", maxIter=20, maxDepth=4,
                             stepSize=0.2, seed=7).setRawPredictionCol("_raw").setProbabilityCol("_probability")
     trees = learner.fit(ready.where(part != 0).withColumn("_vector", array_to_vector("_features")))

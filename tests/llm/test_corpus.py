@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from climatelake.llm import (bpe, chat_format, exact_dedup, lm_scoring, neighbours, packing, quality_ranking,
+from climatelake.llm import (bpe, chat_format, classifier_rows, exact_dedup, lm_scoring, neighbours, packing, quality_ranking,
                              repeated_passages, simhash, toxicity)
 from climatelake.llm.frames import id_remainder
 
@@ -342,3 +342,15 @@ def test_classifiers_on_held_out_labels(spark, data_root, docs, fit, label, part
     assert all(0 <= r.score <= 1 for r in model.score(docs).collect())
     # Without labels every text gets one score.
     assert fit(table, labels.limit(0), F.lit(True)).score(docs).select("score").distinct().count() == 1
+
+
+def test_classifiers_learn_from_every_labelled_text(spark):
+    table = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = table.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("quality"))
+    rows = classifier_rows.learning_rows(table, labels, "quality", F.lit(True))
+    assert rows.count() == 30_000
+    ready = rows.withColumn("_features", F.array("label"))
+    pairs = quality_ranking._pairs(ready, 10_000 // quality_ranking.SLOT_TEXTS, 2)
+    each = pairs.groupBy("key").agg(F.count("*").alias("n"), F.min(F.abs(F.col("difference")[0])).alias("apart"))
+    assert each.where("n = 2 and apart = 1").count() == 30_000
+    assert quality_ranking._quantile(table, F.col("doc_id").cast("double"), 0.25) == 7499.75
