@@ -216,6 +216,29 @@ def test_search_measures_few_pairs_and_misses_none():
     assert all((q, d) in found for q, row in enumerate(nearest.tolist()) for d in row)
 
 
+def test_search_halves_the_products_of_hash_vectors():
+    draw = np.random.default_rng(5)
+    docs, digests = draw.normal(size=(2 * vectors.TILE + 9, 64)), draw.uniform(-1, 1, (30, 32))
+    docs[[5, vectors.TILE + 3, 2 * vectors.TILE + 8]] = docs[70]    # equal ones in every tile and in the rest
+    docs[11, 40] = np.inf
+    queries = np.hstack([digests, digests])
+    queries[0] = np.tile(docs[70, :32] + docs[70, 32:], 2) / 2
+    screen = vectors._Screen(docs, 8, sure=True, folds=True)
+    assert screen.docs.shape[1] == 33
+    rows, places = screen.pairs(queries)
+    found = set(zip(rows.tolist(), places.tolist()))
+    assert len(found) == len(rows) < 20 * len(queries)
+    nearest = np.argsort(((queries[:, None] - docs) ** 2).sum(axis=2), axis=1, kind="stable")[:, :8]
+    assert all((q, d) in found for q, row in enumerate(nearest.tolist()) for d in row)
+
+
+def test_questions_of_one_file_are_embedded_by_several_tasks(spark):
+    requests = spark.range(50).selectExpr("id AS request_id", "concat('Question ', id) AS question").coalesce(1)
+    asked = vectors.question_vectors(requests)
+    assert sum(1 for rows in asked.rdd.glom().collect() if rows) > 1
+    assert {r.request_id: r.vector for r in asked.collect()}[7] == _hash_vector("Question 7").tolist()
+
+
 def test_search_without_questions(spark, data_root):
     index = spark.read.parquet(f"{data_root}/sf0.001/doc_vectors.parquet")
     requests = spark.createDataFrame([(1, None)], "request_id bigint, question string")
