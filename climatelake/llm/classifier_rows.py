@@ -25,16 +25,25 @@ def byte_table(characters: str) -> np.ndarray:
 
 
 def learning_rows(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
-    """All different texts with their labels.
+    """All different texts with their labels, written once."""
+    return stored(different_texts(docs, labels, label, learn), f"{label}-labels")
+
+
+def different_texts(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
+    """The hash, the text and the label of all different labelled texts.
 
     Rows without a label and documents where ``learn`` is not true are left out, and copies of
-    a text count once, with the larger label.
+    a text count once, with the larger label. One document is chosen for each text by its hash,
+    so texts move once, and neither they nor the labels are broadcast, however few.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("label"))
-    rows = docs.where(learn).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.join(known, "doc_id").groupBy(F.xxhash64("text").alias("key")).agg(
-        F.max_by("text", "doc_id").alias("text"), F.max("label").alias("label"))
-    return stored(rows, f"{label}-labels")
+    rows = docs.where(learn).select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "key", F.xxhash64("text"))
+    chosen = rows.select("doc_id", "key").join(known.hint("merge"), "doc_id").groupBy("key").agg(
+        F.max("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    # Rows that repeat both id and text are together after the join.
+    return rows.join(chosen.hint("merge"), ["key", "doc_id"]).groupBy("key", "doc_id").agg(
+        F.first("text").alias("text"), F.first("label").alias("label")).drop("doc_id")
 
 
 def with_features(df: DataFrame, features: Features, to: str = "features") -> DataFrame:

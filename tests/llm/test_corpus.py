@@ -344,6 +344,20 @@ def test_classifiers_on_held_out_labels(spark, data_root, docs, fit, label, part
     assert fit(table, labels.limit(0), F.lit(True)).score(docs).select("score").distinct().count() == 1
 
 
+def test_labelled_texts_move_once(spark):
+    table = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a"), (3, None), (4, ""), (5, "c"), (None, "d")],
+                                  "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (2, None), (3, 0), (4, 0), (6, 1), (None, 1)],
+                                   "doc_id long, quality int")
+    rows = classifier_rows.different_texts(table, labels, "quality", F.lit(True))
+    plan = rows._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moves = [part for part in plan.split("\n\n") if re.match(r"\(\d+\) (Broadcast)?Exchange", part)]
+    assert sum("text#" in part.split("Arguments")[0] for part in moves) == 1
+    assert not any("BroadcastExchange" in part for part in moves)
+    assert sorted((r.text, r.label) for r in rows.collect()) == [("", 0.0), ("a", 1.0), ("b", 0.0)]
+
+
 def test_classifiers_learn_from_every_labelled_text(spark):
     table = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
     labels = table.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("quality"))
