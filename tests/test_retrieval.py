@@ -232,6 +232,15 @@ def test_search_halves_the_products_of_hash_vectors():
     assert all((q, d) in found for q, row in enumerate(nearest.tolist()) for d in row)
 
 
+@pytest.mark.parametrize("n", [1, 8, 20, 63, 70])
+def test_search_keeps_enough_of_few_documents(n):
+    draw = np.random.default_rng(n)
+    docs, queries = draw.normal(size=(n, 6)), draw.normal(size=(9, 6))
+    found = set(zip(*(x.tolist() for x in vectors._Screen(docs, 8, sure=True).pairs(queries))))
+    nearest = np.argsort(((queries[:, None] - docs) ** 2).sum(axis=2), axis=1)[:, :8]
+    assert all((q, d) in found for q, row in enumerate(nearest.tolist()) for d in row)
+
+
 def test_questions_of_one_file_are_embedded_by_several_tasks(spark):
     requests = spark.range(50).selectExpr("id AS request_id", "concat('Question ', id) AS question").coalesce(1)
     asked = vectors.question_vectors(requests)
