@@ -248,6 +248,16 @@ def test_questions_of_one_file_are_embedded_by_several_tasks(spark):
     assert {r.request_id: r.vector for r in asked.collect()}[7] == _hash_vector("Question 7").tolist()
 
 
+def test_search_gives_each_block_and_group_a_task(spark, data_root):
+    index = spark.read.parquet(f"{data_root}/sf0.01/doc_vectors.parquet")
+    asked = vectors.question_vectors(spark.read.parquet(f"{data_root}/sf0.01/rag_requests.parquet"))
+    found = vectors.nearest_ids(index, asked, questions_per_block=20, documents_per_group=60)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    scored = plan[plan.index("FlatMapCoGroupsInPandas"):plan.index("Initial Plan")]
+    assert "ShuffleQueryStage" in scored and "AQEShuffleRead" not in scored
+
+
 def test_search_without_questions(spark, data_root):
     index = spark.read.parquet(f"{data_root}/sf0.001/doc_vectors.parquet")
     requests = spark.createDataFrame([(1, None)], "request_id bigint, question string")
