@@ -63,6 +63,14 @@ def test_snapshot_aggregates_before_shuffle(spark, data_root):
         plan.count("SortAggregate") >= 2
 
 
+def test_snapshot_reads_rates_once_a_school(spark, data_root):
+    inputs = Inputs(spark, f"{data_root}/odd")
+    plan = _plan(inputs.snapshot())
+    assert "RLIKE" in plan and "RLIKE" not in plan[plan.rindex("Exchange"):]
+    found, expected = inputs.snapshot(), survey.school_snapshot(inputs.silver())
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+
+
 def test_snapshot_is_idempotent_under_repeats(spark, data_root):
     inputs = Inputs(spark, f"{data_root}/odd")
     records = inputs.records("survey-responses")
