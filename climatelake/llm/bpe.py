@@ -3,7 +3,9 @@
 Texts are split into words and packed into blocks of some megabytes. A block keeps the places of
 its words and lists each distinct word once. It sends the list, cut by the words' key ranges, to
 the tasks that encode each distinct word of all blocks once; the ids come back to the block, which
-puts them in the words' places. So a frequent word costs one entry a block.
+puts them in the words' places. So a frequent word costs one entry a block. A block numbers its
+words by how often they occur, and those that occur equally often by their bytes: small numbers
+and words that begin alike take little room on their way between the tasks.
 
 ``encode`` adds the token ids of every text as little-endian unsigned 32-bit integers;
 ``decode`` turns such ids into text. Null texts count as empty and have no ids; an empty table
@@ -18,6 +20,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
@@ -27,56 +30,78 @@ from climatelake.llm.text_arrays import chunks, text_bytes
 from climatelake.llm.word_table import Slots, load_tokenizer, word_table
 
 BLOCK_BYTES = 16 << 20
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 64 << 20
+# How Parquet writes what travels: words and ids by what they share with the one before, slots by
+# their steps, and places byte by byte, as their upper bytes are mostly zero.
+ENCODINGS = {"word": "DELTA_BYTE_ARRAY", "ids": "DELTA_BYTE_ARRAY", "slot": "DELTA_BINARY_PACKED",
+             "places": "BYTE_STREAM_SPLIT"}
 
 
-def _packed(parts: list[pa.RecordBatch]) -> bytes:
+def _packed(**columns: pa.Array | np.ndarray) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        for part in parts:
-            out.write_batch(part)
+    pq.write_table(pa.table(columns), sink, compression="zstd", compression_level=9, use_dictionary=False,
+                   column_encoding={name: ENCODINGS[name] for name in columns}, write_statistics=False,
+                   store_schema=False)
     return sink.getvalue().to_pybytes()
 
 
 def _unpacked(data: bytes) -> pa.Table:
-    return pa.ipc.open_stream(data).read_all()
+    return pq.ParquetFile(pa.BufferReader(data)).read(use_threads=False)
+
+
+def _packed_rows(parts: list[pa.RecordBatch]) -> bytes:
+    """Rows with columns of any type."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        for part in parts:
+            out.write_batch(part)
+    return sink.getvalue().to_pybytes()
 
 
 def _binary(values: list[bytes]) -> pa.Array:
     return pa.array(values, pa.binary())
 
 
-def _block(parts: list[pa.RecordBatch], words: Slots, size: int) -> pa.RecordBatch:
+def _block(parts: list[pa.RecordBatch], found: list[np.ndarray], words: Slots, size: int) -> pa.RecordBatch:
+    """One row with the rows of a block, the places of their words and the words in their order."""
     listed = _binary([w.encode() if isinstance(w, str) else w for w in words])
-    return batch({"block": [uuid.uuid4().hex], "size": [size], "rows": _binary([_packed(parts)]),
-                  "words": _binary([_packed([batch({"word": listed})])])})
+    slots = np.concatenate(found)
+    counted = pa.table({"count": np.bincount(slots, minlength=len(listed)), "word": listed})
+    order = pc.sort_indices(counted, [("count", "descending"), ("word", "ascending")])
+    rank = np.empty(len(listed), np.int32)
+    rank[order.to_numpy()] = np.arange(len(listed), dtype=np.int32)
+    return batch({"block": [uuid.uuid4().hex], "size": [size], "rows": _binary([_packed_rows(parts)]),
+                  "places": _binary([_packed(places=rank[slots])]),
+                  "words": _binary([_packed(word=listed.take(order))])})
 
 
 def _text_blocks(df: DataFrame, tokenizer: str, text: str, names: list[str]) -> DataFrame:
-    """The columns ``names`` in blocks, each row with the places of its words in the block's list."""
+    """The columns ``names`` and the number of words of each row in blocks, with the places of all
+    their words in the block's list."""
 
     def step(batches):
         split = word_table(tokenizer).split
-        parts, words, size = [], Slots(), 0
+        parts, places, words, size = [], [], Slots(), 0
         for some in batches:
             _, offsets = text_bytes(some.column(text))
             for first, last in chunks(offsets):
                 rows = some.slice(first, last - first)
                 found = [np.fromiter(map(words.__getitem__, own), np.int32, len(own))
                          for own in map(split, pc.fill_null(rows.column(text), "").to_pylist())]
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                places = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
-                # The places come last, whatever the other columns are called.
-                parts.append(pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), places],
-                                                        [*names, "places"]))
+                places.append(np.concatenate(found))
+                # The numbers of words come last, whatever the other columns are called.
+                parts.append(pa.RecordBatch.from_arrays(
+                    [*(rows.column(n) for n in names), pa.array(list(map(len, found)), pa.int32())],
+                    [*names, "n_words"]))
                 size += int(offsets[last] - offsets[first])
                 if size >= BLOCK_BYTES:
-                    yield _block(parts, words, size)
-                    parts, words, size = [], Slots(), 0
+                    yield _block(parts, places, words, size)
+                    parts, places, words, size = [], [], Slots(), 0
         if parts:
-            yield _block(parts, words, size)
+            yield _block(parts, places, words, size)
 
-    return stored(map_arrow(df, step, "block string, size long, rows binary, words binary"), "bpe")
+    schema = "block string, size long, rows binary, places binary, words binary"
+    return stored(map_arrow(df, step, schema), "bpe")
 
 
 def _word_ids(blocks: DataFrame, tokenizer: str, size: int) -> DataFrame:
@@ -86,14 +111,14 @@ def _word_ids(blocks: DataFrame, tokenizer: str, size: int) -> DataFrame:
     def ask(batches):
         for rows in batches:
             for block, words in zip(rows.column("block").to_pylist(), rows.column("words").to_pylist()):
-                words = _unpacked(words).combine_chunks().column("word").combine_chunks()
+                words = _unpacked(words).column("word").combine_chunks()
                 own = np.fromiter(map(crc32, words.to_pylist()), np.int64, len(words)) % parts
                 slots = np.argsort(own, kind="stable").astype(np.int32)
                 cuts = np.searchsorted(own[slots], np.arange(parts + 1))
                 for part in np.flatnonzero(np.diff(cuts)):
                     some = slots[cuts[part]:cuts[part + 1]]
                     yield batch({"part": [int(part)], "of": [block],
-                                 "words": _binary([_packed([batch({"slot": some, "word": words.take(some)})])])})
+                                 "words": _binary([_packed(slot=some, word=words.take(pa.array(some)))])})
 
     def encode_range(group: pa.Table) -> pa.Table:
         table = word_table(tokenizer)
@@ -103,8 +128,7 @@ def _word_ids(blocks: DataFrame, tokenizer: str, size: int) -> DataFrame:
         found = table.ids_of(distinct if table.folds else [w.decode() for w in distinct])
         ids = _binary([np.array(x, "<u4").tobytes() for x in found])
         ends = np.cumsum([0, *map(len, asked)])
-        back = [_packed([batch({"slot": x.column("slot").combine_chunks(),
-                                "ids": ids.take(words.indices.slice(first, len(x)))})])
+        back = [_packed(slot=x.column("slot").combine_chunks(), ids=ids.take(words.indices.slice(first, len(x))))
                 for x, first in zip(asked, ends)]
         return pa.table({"of": group.column("of"), "ids": _binary(back)})
 
@@ -131,16 +155,16 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", to: str = "token_i
     size = blocks.agg(F.sum("size")).first()[0] or 0
 
     def place(block: pa.Table, found: pa.Table) -> pa.Table:
-        *columns, places = _unpacked(block.column("rows")[0].as_py()).combine_chunks().columns
-        places = places.combine_chunks()
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(places).to_numpy())]).astype(np.int64)
+        *columns, n_words = pa.ipc.open_stream(block.column("rows")[0].as_py()).read_all().columns
+        places = _unpacked(block.column("places")[0].as_py()).column("places").combine_chunks()
+        ends = np.concatenate([[0], np.cumsum(n_words.to_numpy())]).astype(np.int64)
         ids = _binary([])
         if len(found):
             ids = pa.concat_tables(map(_unpacked, found.column("ids").to_pylist())).sort_by("slot")
             ids = ids.column("ids").combine_chunks()
-        return pa.Table.from_arrays([*columns, _in_places(ids, places.flatten(), ends)], schema.names)
+        return pa.Table.from_arrays([*columns, _in_places(ids, places, ends)], schema.names)
 
-    left = spread(blocks.select("block", "rows"), size, "block").groupBy("block")
+    left = spread(blocks.select("block", "rows", "places"), size, "block").groupBy("block")
     right = spread(_word_ids(blocks, tokenizer, size), size, "of").groupBy("of")
     return left.cogroup(right).applyInArrow(place, schema)
 

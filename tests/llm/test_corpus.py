@@ -59,6 +59,18 @@ def test_encoding_equals_the_library_and_decodes(docs, nothing):
     assert bpe.decode(bpe.encode(nothing, BYTE_BPE), BYTE_BPE).count() == 0
 
 
+def test_words_and_their_places_travel_in_little_room(spark):
+    rng = np.random.default_rng(1)
+    words = ["".join(map(chr, w)) for w in rng.integers(97, 103, (20_000, 8))]
+    # Made up for the test: few words are frequent and most are rare.
+    drawn = (len(words) ** rng.random((200, 1000))).astype(int) - 1
+    rows = [(i, " ".join(words[w] for w in own)) for i, own in enumerate(drawn)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    block = bpe._text_blocks(texts, BYTE_BPE, "text", ["doc_id"]).first()
+    packed = sum(len(block[c]) for c in block.__fields__ if c not in ("block", "size"))
+    assert packed < 0.24 * block["size"]
+
+
 def test_words_are_encoded_and_decoded_across_blocks(docs, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_BYTES", 1)
     monkeypatch.setattr(bpe, "RANGE_BYTES", 1000)
