@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 
@@ -63,12 +64,20 @@ def test_snapshot_aggregates_before_shuffle(spark, data_root):
         plan.count("SortAggregate") >= 2
 
 
-def test_snapshot_reads_rates_once_a_school(spark, data_root):
-    inputs = Inputs(spark, f"{data_root}/odd")
-    plan = _plan(inputs.snapshot())
+def test_snapshot_reads_rates_once_a_school(spark, scratch_dir):
+    # Made up for the test: the first school's latest record is known by its time, the second's by its offset.
+    sent = [("01M001", 5, "0.5", 0), ("01M001", 9, " 0.75 ", 1), ("01M001", None, "1.0", 2),
+            ("02K002", 7, "0.25", 3), ("02K002", 7, "N/A", 4), (None, 8, "0.5", 5)]
+    records = [(json.dumps({"dbn": dbn, ":updated_at": at, "total_parent_response_rate": rate}).encode(),
+                "survey-responses", 0, offset) for dbn, at, rate, offset in sent]
+    (spark.createDataFrame(records, "value binary, topic string, partition int, offset long")
+     .selectExpr("binary(null) as key", "*", "timestamp_seconds(0) as timestamp", "0 as timestampType")
+     .write.parquet(f"{scratch_dir}/survey_messages.parquet"))
+    snapshot = Inputs(spark, scratch_dir).snapshot()
+    plan = _plan(snapshot)
     assert "RLIKE" in plan and "RLIKE" not in plan[plan.rindex("Exchange"):]
-    found, expected = inputs.snapshot(), survey.school_snapshot(inputs.silver())
-    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    found = {r.dbn: (r.parent_response_rate, r.district_number, r.borough) for r in snapshot.collect()}
+    assert found == {"01M001": (0.75, 1, "Manhattan"), "02K002": (None, 2, "Brooklyn")}
 
 
 def test_snapshot_is_idempotent_under_repeats(spark, data_root):
