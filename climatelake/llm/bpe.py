@@ -31,6 +31,7 @@ from climatelake.llm.word_table import Slots, load_tokenizer, word_table
 
 BLOCK_BYTES = 16 << 20
 RANGE_BYTES = 64 << 20
+WORDS_AT_ONCE = 20_000
 # How Parquet writes what travels: words and ids by what they share with the one before, slots by
 # their steps, and places byte by byte, as their upper bytes are mostly zero.
 ENCODINGS = {"word": "DELTA_BYTE_ARRAY", "ids": "DELTA_BYTE_ARRAY", "slot": "DELTA_BINARY_PACKED",
@@ -125,8 +126,13 @@ def _word_ids(blocks: DataFrame, tokenizer: str, size: int) -> DataFrame:
         asked = [_unpacked(x) for x in group.column("words").to_pylist()]
         words = pa.concat_tables(asked).column("word").combine_chunks().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        found = table.ids_of(distinct if table.folds else [w.decode() for w in distinct])
-        ids = _binary([np.array(x, "<u4").tobytes() for x in found])
+        # Lists of ids take many times the room of their bytes, so only some words' lists are held at once.
+        coded = []
+        for k in range(0, len(distinct), WORDS_AT_ONCE):
+            some = distinct[k:k + WORDS_AT_ONCE]
+            found = table.ids_of(some if table.folds else [w.decode() for w in some])
+            coded.append(_binary([np.array(x, "<u4").tobytes() for x in found]))
+        ids = pa.chunked_array(coded, pa.binary()).combine_chunks()
         ends = np.cumsum([0, *map(len, asked)])
         back = [_packed(slot=x.column("slot").combine_chunks(), ids=ids.take(words.indices.slice(first, len(x))))
                 for x, first in zip(asked, ends)]

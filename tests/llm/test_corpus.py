@@ -74,6 +74,7 @@ def test_words_and_their_places_travel_in_little_room(spark):
 def test_words_are_encoded_and_decoded_across_blocks(docs, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_BYTES", 1)
     monkeypatch.setattr(bpe, "RANGE_BYTES", 1000)
+    monkeypatch.setattr(bpe, "WORDS_AT_ONCE", 3)
     one = bpe.decode(bpe.encode(docs.coalesce(1), BYTE_BPE, to="kept", drop_text=True), BYTE_BPE, "kept", "root")
     assert one.columns == ["doc_id", "token_ids", "kept", "root"]
     library = Tokenizer.from_file(BYTE_BPE)
