@@ -64,6 +64,12 @@ def test_snapshot_aggregates_before_shuffle(spark, data_root):
         plan.count("SortAggregate") >= 2
 
 
+def test_snapshot_deals_and_sorts_schools_once(spark, data_root):
+    plan = _plan(Inputs(spark, f"{data_root}/sf0.001").snapshot())
+    # One sort before and one after the only exchange.
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [dbn") == 2
+
+
 def test_snapshot_reads_rates_once_a_school(spark, scratch_dir):
     # Made up for the test: the first school's latest record is known by its time, the second's by its offset.
     sent = [("01M001", 5, "0.5", 0), ("01M001", 9, " 0.75 ", 1), ("01M001", None, "1.0", 2),
