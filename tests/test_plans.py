@@ -86,6 +86,22 @@ def test_snapshot_reads_rates_once_a_school(spark, scratch_dir):
     assert found == {"01M001": (0.75, 1, "Manhattan"), "02K002": (None, 2, "Brooklyn")}
 
 
+def test_latest_payload_sends_each_value_once_and_settles_ties(spark):
+    # Made up for the test: nothing but the payloads tells the first three records apart.
+    sent = [("01M001", 5, "A", "0.5"), ("01M001", 5, "B", "0.1"), ("01M001", 5, "B", "0.25"), ("02K002", None, None, None),
+            (None, 9, "C", "1.0")]
+    texts = [json.dumps({"dbn": dbn, ":updated_at": at, "school_name": name, "total_parent_response_rate": rate}).encode()
+             for dbn, at, name, rate in sent]
+    records = spark.createDataFrame([(text, "t", None, None, None) for text in [*texts, b"no object", None]],
+                                    "value binary, topic string, partition int, offset long, timestamp timestamp")
+    latest = survey.latest_payloads(records)
+    packed = re.search(r"partial_max\((.*)", _plan(latest)).group(1)
+    assert [len(re.findall(f", {c}#", packed)) for c in ("updated_at", "timestamp", "partition", "offset")] == [1] * 4
+    found = {r.payload.dbn: (r.payload[":updated_at"], r.payload.school_name, r.payload.total_parent_response_rate, r.offset)
+             for r in latest.collect()}
+    assert found == {"01M001": (5, "B", "0.25", None), "02K002": (None, None, None, None)}
+
+
 def test_snapshot_is_idempotent_under_repeats(spark, data_root):
     inputs = Inputs(spark, f"{data_root}/odd")
     records = inputs.records("survey-responses")
