op4_nearest_embeddings: look up the windows of many queries at once

Symptom: The search for near vectors took most of the CPU seconds, all of them in Python.
Evidence: Each query looked up its window in every projection anew at each width, some 800 single lookups; it copied the measured vectors three times, and sorted all of them to return ten.
Fix: The windows of 128 queries are looked up together, measured vectors are copied once, and only those that can be among the nearest are sorted. Windows, measured vectors and distances are the same as before, to the last bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 268 -> 215 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7251 -> 3991 s, shuffle 0.66 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.90 GB, longest task 264 -> 150 s, peak JVM execution memory of a task 134 -> 109 MB; with hot keys, at 0.6 GB of input CPU 225 -> 211 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -10,7 +10,8 @@ windows, or when the windows hold the whole block.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Callable
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from climatelake.llm.frames import batch, map_arrow, stored
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 1_024
+SEARCHED_ROWS = 128
 PROJECTIONS = 40
 THRESHOLD = 0.5
 WIDEN = 1.5
@@ -39,32 +41,50 @@ class CollisionIndex:
         self.ids, self.vectors = ids, vectors.astype(np.float64)
         self.directions = _directions(vectors.shape[1], projections)
         values = (self.vectors @ self.directions).T
-        self.order = np.argsort(values, axis=1)
-        self.sorted = np.take_along_axis(values, self.order, axis=1)
+        self.order = list(np.argsort(values, axis=1))
+        self.sorted = [x[o] for x, o in zip(values, self.order)]
         self.needed = int(np.ceil(THRESHOLD * projections))
+        self.copies = int(np.unique(self.ids, return_counts=True)[1].max())
         # The first half width: a small part of the spread that the projections show.
         self.least = max(float(np.subtract(*np.quantile(self.sorted, [0.9, 0.1]))) / 64, 1e-12)
 
-    def nearest(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and distances of the nearest vectors with other ids, ties to the smaller id."""
-        at, n, m = query @ self.directions, len(self.ids), len(self.sorted)
-        low = np.array([np.searchsorted(s, x) for s, x in zip(self.sorted, at)])
-        high, hits = low.copy(), np.zeros(n, np.int64)
-        distance = np.full(n, np.inf)
+    def nearest(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and distances of the nearest vectors with other ids, ties to the smaller id."""
+        # One product a query: a product of all of them may round otherwise.
+        at = np.array([query @ self.directions for query in queries]).T
+
+        @cache
+        def windows(width: float) -> tuple[np.ndarray, np.ndarray]:
+            """Where the windows of this half width begin and end, for all queries at once."""
+            begin = [s.searchsorted(x - width) for s, x in zip(self.sorted, at)]
+            end = [s.searchsorted(x + width, "right") for s, x in zip(self.sorted, at)]
+            return np.transpose(begin), np.transpose(end)
+
+        return [self._search(i, query, own_id, k, windows) for i, (query, own_id) in enumerate(zip(queries, own_ids))]
+
+    def _search(self, i: int, query: np.ndarray, own_id: int, k: int, windows: Callable) -> tuple[np.ndarray, np.ndarray]:
+        n, m = len(self.ids), len(self.sorted)
+        hits, distance = np.zeros(n, np.int64), np.full(n, np.inf)
         width = self.least
+        low = high = windows(width)[0][i].tolist()
         while True:
-            new_low = [np.searchsorted(s, x - width) for s, x in zip(self.sorted, at)]
-            new_high = [np.searchsorted(s, x + width, "right") for s, x in zip(self.sorted, at)]
+            new_low, new_high = (ends[i].tolist() for ends in windows(width))
             hits += np.bincount(np.concatenate(
                 [o[a:b] for o, a, b in zip(self.order, new_low, low)]
                 + [o[a:b] for o, a, b in zip(self.order, high, new_high)]), minlength=n)
-            low, high = np.minimum(low, new_low), np.maximum(high, new_high)
+            low, high = new_low, new_high
             fresh = np.flatnonzero((hits >= self.needed) & np.isinf(distance))
             if len(fresh):
-                distance[fresh] = np.sqrt(((self.vectors[fresh] - query) ** 2).sum(axis=1))
+                apart = self.vectors.take(fresh, axis=0)
+                apart -= query
+                apart *= apart
+                distance[fresh] = np.sqrt(apart.sum(axis=1))
             found = np.flatnonzero(np.isfinite(distance) & (self.ids != own_id))
-            whole = int((high - low).sum()) == n * m
+            whole = sum(high) - sum(low) == n * m
             if whole or len(found) >= k and np.partition(distance[found], k - 1)[k - 1] <= width:
+                # No id has more rows than ``copies``, so the k nearest ids are among so many rows.
+                if len(found) > (most := k * self.copies):
+                    found = found[distance[found] <= np.partition(distance[found], most - 1)[most - 1]]
                 found = found[np.lexsort((self.ids[found], distance[found]))]
                 _, first = np.unique(self.ids[found], return_index=True)
                 if whole or len(first) >= k:
@@ -131,7 +151,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_column
                     index, indexed = CollisionIndex(np.frombuffer(ids, np.int64), values.reshape(-1, size)), ids
                 asked_ids = np.frombuffer(part.column("query_ids")[i].as_py(), np.int64)
                 points = np.frombuffer(part.column("querys")[i].as_py(), np.float64).reshape(-1, size)
-                found = [index.nearest(q, own, k) for own, q in zip(asked_ids, points)]
+                found = [x for j in range(0, len(points), SEARCHED_ROWS)
+                         for x in index.nearest(points[j:j + SEARCHED_ROWS], asked_ids[j:j + SEARCHED_ROWS], k)]
                 yield batch({
                     "query_id": np.repeat(asked_ids, [len(x) for x, _ in found]),
                     "vec_id": np.concatenate([x for x, _ in found]),

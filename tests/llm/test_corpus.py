@@ -302,6 +302,21 @@ def test_nearest_vectors_against_brute_force(spark):
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("ids, k", [(np.arange(300), 5), (np.arange(300) // 40, 5), (np.arange(300) % 2, 3)])
+def test_queries_searched_together_find_what_each_finds_alone(ids, k):
+    values = np.random.default_rng(2).standard_normal((300, 6))
+    values[100:140] = values[0]
+    index = neighbours.CollisionIndex(ids, values)
+    found = index.nearest(values[::20], ids[::20], k)
+    for query, own, (near, distance) in zip(values[::20], ids[::20], found):
+        (alone, _), = index.nearest(query[None], np.array([own]), k)
+        assert near.tolist() == alone.tolist() and own not in near
+        assert len(near) == len(set(near)) == min(k, len(set(ids)) - 1)
+        apart = np.sqrt(((values - query) ** 2).sum(axis=1))
+        assert sorted(zip(distance, near)) == list(zip(distance, near))
+        assert all(d == apart[ids == i].min() for i, d in zip(near, distance))
+
+
 def test_nearest_vectors_never_broadcast_the_queries(spark):
     table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(4)], "vec_id long, embedding array<double>")
     found = neighbours.nearest_vectors(table, F.col("vec_id") == 0)
