op4_nearest_embeddings: keep single-precision vectors in their own size

Symptom: The search for near vectors wrote and shuffled more bytes than the table of vectors holds.
Evidence: Vectors of single-precision numbers were stored and sent as double-precision ones, twice as long.
Fix: They are stored and sent as they came, and become double-precision numbers only for the arithmetic, so windows and distances stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 268 -> 215 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7251 -> 3991 s, shuffle 0.66 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 0.90 GB, longest task 264 -> 150 s, peak JVM execution memory of a task 134 -> 109 MB; with hot keys, at 0.6 GB of input CPU 225 -> 211 s, shuffle 0.03 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.08 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -100,8 +100,8 @@ def _usable(vectors: DataFrame, vector: str) -> DataFrame:
     return vectors.where(F.coalesce(finite, F.lit(False)) & F.exists(x, lambda v: v != 0))
 
 
-def _blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
-    """Vectors (id, vector) of one length each as rows of up to ``rows`` vectors."""
+def _blocks(vectors: DataFrame, rows: int, prefix: str, number: type) -> DataFrame:
+    """Vectors (id, vector) of one length each as rows of up to ``rows`` vectors, kept as that kind of number."""
 
     def step(batches):
         for part in batches:
@@ -112,7 +112,7 @@ def _blocks(vectors: DataFrame, rows: int, prefix: str) -> DataFrame:
                     some = own.slice(i, rows)
                     values = pc.list_flatten(some.column("vector")).to_numpy()
                     yield batch({f"{prefix}_ids": [some.column("id").to_numpy().tobytes()],
-                                 f"{prefix}s": [values.astype(np.float64).tobytes()], "size": np.array([size], np.int32)})
+                                 f"{prefix}s": [values.astype(number).tobytes()], "size": np.array([size], np.int32)})
 
     return map_arrow(vectors, step, f"{prefix}_ids binary, {prefix}s binary, size int")
 
@@ -126,13 +126,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_column
     another length never meet. Returns query_id, rank (from 1), vec_id and score, ties to the
     smaller id; no rows where there is no candidate.
     """
+    # Single precision stays so where vectors are kept and sent; all arithmetic is in double precision.
+    number = np.float32 if dict(vectors.select(F.col(vector).alias("x")).dtypes)["x"] == "array<float>" else np.float64
     usable = _usable(vectors, vector).where(F.col(id_column).isNotNull())
     rows = usable.select(F.col(id_column).cast("long").alias("id"),
                          F.col(vector).cast("array<double>").alias("vector"))
-    blocks = stored(_blocks(rows, BLOCK_ROWS, "vector"), "nearest")
+    blocks = stored(_blocks(rows, BLOCK_ROWS, "vector", number), "nearest")
     asking = usable.where(is_query).groupBy(F.col(id_column).cast("long").alias("id")).agg(
         F.min(F.col(vector).cast("array<double>")).alias("vector"))
-    queries = stored(_blocks(asking, QUERY_ROWS, "query"), "nearest")
+    queries = stored(_blocks(asking, QUERY_ROWS, "query", number), "nearest")
     # Every query block meets every vector block once: each goes to all groups, one a vector block.
     dealt = blocks.withColumn("group", F.xxhash64("vector_ids", "vectors"))
     groups = sorted({r["group"] for r in dealt.select("group").collect()})
@@ -147,10 +149,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_column
             for i in range(len(part)):
                 size = part.column("size")[i].as_py()
                 if indexed != (ids := part.column("vector_ids")[i].as_py()):
-                    values = np.frombuffer(part.column("vectors")[i].as_py(), np.float64)
+                    values = np.frombuffer(part.column("vectors")[i].as_py(), number)
                     index, indexed = CollisionIndex(np.frombuffer(ids, np.int64), values.reshape(-1, size)), ids
                 asked_ids = np.frombuffer(part.column("query_ids")[i].as_py(), np.int64)
-                points = np.frombuffer(part.column("querys")[i].as_py(), np.float64).reshape(-1, size)
+                points = np.frombuffer(part.column("querys")[i].as_py(), number).reshape(-1, size).astype(np.float64)
                 found = [x for j in range(0, len(points), SEARCHED_ROWS)
                          for x in index.nearest(points[j:j + SEARCHED_ROWS], asked_ids[j:j + SEARCHED_ROWS], k)]
                 yield batch({

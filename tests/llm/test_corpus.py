@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from climatelake.llm import (bpe, chat_format, classifier_rows, exact_dedup, lm_scoring, neighbours, packing, quality_ranking,
                              repeated_passages, simhash, toxicity)
-from climatelake.llm.frames import id_remainder
+from climatelake.llm.frames import id_remainder, stored
 
 SCHEMA = "doc_id long, text string, kept string, root string, token_ids string"
 BYTE_BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -317,6 +317,22 @@ def test_queries_searched_together_find_what_each_finds_alone(ids, k):
         assert all(d == apart[ids == i].min() for i, d in zip(near, distance))
 
 
+def test_single_precision_vectors_are_kept_in_their_own_size(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(neighbours, "stored", lambda df, job: kept.append(stored(df, job)) or kept[-1])
+    values = np.random.default_rng(4).standard_normal((60, 6)).astype(np.float32).tolist()
+    rows = [*enumerate(values), (7, values[8]), (None, values[0]), (90, None), (91, [None] * 6), (92, [float("inf")] * 6),
+            (93, [0.0] * 6), (94, []), (95, [1.0, 2.0])]
+    found = {}
+    for kind in ("float", "double"):
+        table = spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")
+        found[kind] = sorted(neighbours.nearest_vectors(table, F.col("vec_id") % 7 == 0, k=4).collect())
+    sizes = [df.selectExpr(f"sum(octet_length({name})) / sum(octet_length({ids}) / 8 * size)").first()[0]
+             for df, (name, ids) in zip(kept, [("vectors", "vector_ids"), ("querys", "query_ids")] * 2)]
+    assert sizes == [4, 4, 8, 8]
+    assert found["float"] == found["double"] and {r.query_id for r in found["float"]} == set(range(0, 60, 7))
+
+
 def test_nearest_vectors_never_broadcast_the_queries(spark):
     table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(4)], "vec_id long, embedding array<double>")
     found = neighbours.nearest_vectors(table, F.col("vec_id") == 0)
